@@ -1,15 +1,20 @@
 """Strict JSON shape checks compiled to Spark SQL over VARIANT values.
 
-A body is parsed once with try_parse_json. A spec then states, per field,
-whether it is required and which JSON type it must have; the compiled
-expressions tell whether a required field is missing and whether a present,
-non-null field has another type. Integers are JSON integer literals within
+A body is parsed once with try_parse_json. A spec states, per field, whether
+it is required and which JSON type it must have. Each declared object is cast
+once to a struct whose fields are VARIANT values (absent -> NULL, JSON null ->
+variant null, not an object -> NULL struct), so every check afterwards is a
+cheap struct-field test. Whole numbers are JSON integer literals within
 0..4294967295 (the wire's unsigned 32-bit counters).
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from itertools import count
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 UINT_MAX = 4294967295
 
@@ -37,90 +42,124 @@ class Arr:
     required: bool = False
 
 
-def _absent(x: str) -> str:
-    return f"({x} IS NULL OR is_variant_null({x}))"
-
-
-def is_object(x: str) -> str:
-    return f"(try_variant_get({x}, '$', 'map<string,variant>') IS NOT NULL)"
+def _ddl(spec: Obj) -> str:
+    return "struct<" + ", ".join(f"`{name}`: variant" for name in spec.fields) + ">"
 
 
-def _as_array(x: str) -> str:
-    return f"try_variant_get({x}, '$', 'array<variant>')"
+def _cast_object(x: str, spec: Obj) -> str:
+    return f"try_variant_get({x}, '$', '{_ddl(spec)}')"
 
 
-def _child(x: str, name: str) -> str:
-    return f"variant_get({x}, '$.{name}')"
-
-
-def _children(x: str, spec: Obj, depth: int, which: str) -> list[str]:
-    out = []
-    for name, sub in spec.fields.items():
-        out.append(_compile(_child(x, name), sub, depth, which))
-    return out
+def _absent(x: str) -> str:
+    return f"({x} IS NULL OR is_variant_null({x}))"
 
 
 def _any(parts: list[str]) -> str:
-    parts = [p for p in parts if p != "false"]
+    parts = [p for p in parts if p and p != "false"]
     return "(" + " OR ".join(parts) + ")" if parts else "false"
 
 
-def _compile(x: str, spec, depth: int, which: str) -> str:
-    """SQL boolean: 'missing' -> a required field is absent or null; 'wrong' -> a type mismatch."""
-    if which == "missing":
-        own = _absent(x) if spec.required else "false"
-        if isinstance(spec, Obj):
-            inner = _any(_children(x, spec, depth, which))
-            return _any([own, f"(coalesce({is_object(x)}, false) AND {inner})" if inner != "false" else "false"])
-        if isinstance(spec, Arr) and spec.element is not None:
-            e = f"e{depth}"
-            inner = _any(_children(e, spec.element, depth + 1, which))
-            if inner == "false":
-                return own
-            elem = f"exists({_as_array(x)}, {e} -> {is_object(e)} AND {inner})"
-            return _any([own, f"coalesce({elem}, false)"])
-        return own
+def _scalar_wrong(x: str, spec) -> str:
     present = f"NOT {_absent(x)}"
     if isinstance(spec, Str):
         return f"({present} AND schema_of_variant({x}) <> 'STRING')"
-    if isinstance(spec, UInt):
-        value = f"try_variant_get({x}, '$', 'bigint')"
-        ok = f"(schema_of_variant({x}) = 'BIGINT' AND {value} BETWEEN 0 AND {UINT_MAX})"
-        return f"({present} AND NOT {ok})"
-    if isinstance(spec, Obj):
-        inner = _any(_children(x, spec, depth, which))
-        return f"({present} AND (NOT {is_object(x)} OR {inner}))"
-    if isinstance(spec, Arr):
-        if spec.element is None:
-            return f"({present} AND {_as_array(x)} IS NULL)"
-        e = f"e{depth}"
-        inner = _any(_children(e, spec.element, depth + 1, which))
-        elem = f"exists({_as_array(x)}, {e} -> NOT {is_object(e)} OR {inner})"
-        return f"({present} AND ({_as_array(x)} IS NULL OR {elem}))"
-    raise TypeError(spec)
-
-
-def missing_expr(root: str, spec: Obj) -> str:
-    """SQL: some required field of the top-level object (at any depth) is absent or null."""
-    return _any(_children(root, spec, 0, "missing"))
-
-
-def wrong_type_expr(root: str, spec: Obj) -> str:
-    """SQL: some present, non-null field has another JSON type than declared."""
-    return _any(_children(root, spec, 0, "wrong"))
-
-
-def reason_expr(body: str, parsed: str, spec: Obj, null_reason: str | None = None) -> str:
-    """SQL text giving the first failing reason, or NULL when the body is accepted.
+    value = f"try_variant_get({x}, '$', 'bigint')"
+    ok = f"(schema_of_variant({x}) = 'BIGINT' AND {value} BETWEEN 0 AND {UINT_MAX})"
+    return f"({present} AND NOT {ok})"
+
+
+class _Compiler:
+    """Turns a spec into helper columns plus two SQL predicates: missing and wrong."""
+
+    def __init__(self, prefix: str):
+        self.prefix = prefix
+        self.columns: list[tuple[str, str]] = []
+        self._ids = count()
+
+    def _new(self, sql: str) -> str:
+        name = f"{self.prefix}{next(self._ids)}"
+        self.columns.append((name, sql))
+        return name
+
+    def obj(self, struct_col: str, spec: Obj) -> tuple[str, str]:
+        """Predicates for the fields of an object already cast to struct_col."""
+        missing, wrong = [], []
+        for name, sub in spec.fields.items():
+            x = f"{struct_col}.`{name}`"
+            if sub.required:
+                missing.append(_absent(x))
+            if isinstance(sub, (Str, UInt)):
+                wrong.append(_scalar_wrong(x, sub))
+            elif isinstance(sub, Obj):
+                inner = self._new(_cast_object(x, sub))
+                m, w = self.obj(inner, sub)
+                wrong.append(f"(NOT {_absent(x)} AND {inner} IS NULL)")
+                missing.append(f"({inner} IS NOT NULL AND {m})" if m != "false" else "false")
+                wrong.append(f"({inner} IS NOT NULL AND {w})" if w != "false" else "false")
+            elif isinstance(sub, Arr):
+                arr = f"try_variant_get({x}, '$', 'array<variant>')"
+                if sub.element is None:
+                    wrong.append(f"(NOT {_absent(x)} AND {arr} IS NULL)")
+                    continue
+                items = self._new(f"transform({arr}, e -> {_cast_object('e', sub.element)})")
+                m, w = self.element(sub.element)
+                wrong.append(f"(NOT {_absent(x)} AND {items} IS NULL)")
+                wrong.append(f"coalesce(exists({items}, i -> i IS NULL OR {w}), false)")
+                if m != "false":
+                    missing.append(f"coalesce(exists({items}, i -> i IS NOT NULL AND {m}), false)")
+        return _any(missing), _any(wrong)
+
+    def element(self, spec: Obj) -> tuple[str, str]:
+        """Predicates on one array element i (a struct of variants); nested objects inline."""
+        missing, wrong = [], []
+        for name, sub in spec.fields.items():
+            x = f"i.`{name}`"
+            if sub.required:
+                missing.append(_absent(x))
+            if isinstance(sub, (Str, UInt)):
+                wrong.append(_scalar_wrong(x, sub))
+            elif isinstance(sub, Obj):
+                inner = _cast_object(x, sub)
+                sub_missing = _any([_absent(f"{inner}.`{n}`") for n, s in sub.fields.items()
+                                    if s.required])
+                sub_wrong = _any([_scalar_wrong(f"{inner}.`{n}`", s) for n, s in sub.fields.items()])
+                wrong.append(f"(NOT {_absent(x)} AND ({inner} IS NULL OR {sub_wrong}))")
+                if sub_missing != "false":
+                    missing.append(f"(NOT {_absent(x)} AND {inner} IS NOT NULL AND {sub_missing})")
+            elif isinstance(sub, Arr):
+                arr = f"try_variant_get({x}, '$', 'array<variant>')"
+                wrong.append(f"(NOT {_absent(x)} AND {arr} IS NULL)")
+        return _any(missing), _any(wrong)
+
+
+def with_reason(df: DataFrame, body: str, parsed: str, spec: Obj, prefix: str,
+                null_reason: str | None = None) -> DataFrame:
+    """Adds `reason`: the first failing check, or NULL when the body is accepted.
 
     Reasons, in order: failed_fetch (NULL body, when null_reason is given),
     bad_json (not exactly one JSON object), missing_field, wrong_type.
+    Helper columns start with prefix and are dropped again.
     """
+    comp = _Compiler(prefix)
+    top = comp._new(_cast_object(parsed, spec))
+    missing, wrong = comp.obj(top, spec)
+    for name, sql in comp.columns:
+        df = df.withColumn(name, F.expr(sql))
     whole_object = f"({body} RLIKE '\\\\}}[ \\\\t\\\\n\\\\r]*\\\\z')"
     cases = []
     if null_reason:
         cases.append(f"WHEN {body} IS NULL THEN '{null_reason}'")
-    cases.append(f"WHEN {parsed} IS NULL OR NOT {is_object(parsed)} OR NOT {whole_object} THEN 'bad_json'")
-    cases.append(f"WHEN {missing_expr(parsed, spec)} THEN 'missing_field'")
-    cases.append(f"WHEN {wrong_type_expr(parsed, spec)} THEN 'wrong_type'")
-    return "CASE " + " ".join(cases) + " END"
+    cases.append(f"WHEN {parsed} IS NULL OR {top} IS NULL OR NOT {whole_object} THEN 'bad_json'")
+    cases.append(f"WHEN {missing} THEN 'missing_field'")
+    cases.append(f"WHEN {wrong} THEN 'wrong_type'")
+    df = df.withColumn("reason", F.expr("CASE " + " ".join(cases) + " END"))
+    return evaluated_once(df.drop(*[name for name, _ in comp.columns]))
+
+
+def evaluated_once(df: DataFrame) -> DataFrame:
+    """The same rows behind a Generate node.
+
+    Filters on the columns above it are not pushed below it, so the optimizer
+    cannot copy the check expressions into a filter and evaluate them twice.
+    """
+    return df.select(F.inline(F.array(F.struct(*[F.col(f"`{c}`") for c in df.columns]))))

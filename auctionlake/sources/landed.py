@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from auctionlake import schemas
-from auctionlake.sources.jsonspec import Arr, Obj, Str, UInt, reason_expr
+from auctionlake.sources.jsonspec import Arr, Obj, Str, UInt, with_reason
 
 PAGE_KEY = ["run_id", "scope_seq", "page"]
 RESPONSE_KEY = ["run_id", "seq"]
@@ -61,8 +61,7 @@ def assess_catalog_pages(pages: DataFrame) -> DataFrame:
     records array; rejected pages carry only the reason.
     """
     once = pages.dropDuplicates(PAGE_KEY)
-    checked = once.withColumn("_v", _parsed()).withColumn(
-        "reason", F.expr(reason_expr("body", "_v", CATALOG_PAGE_SPEC)))
+    checked = with_reason(once.withColumn("_v", _parsed()), "body", "_v", CATALOG_PAGE_SPEC, "_cp")
     ok = F.col("reason").isNull()
     return checked.select(
         *PAGE_KEY, "province_id", "categories", "landed_at", "reason",
@@ -104,8 +103,8 @@ def catalog_rejects(assessed: DataFrame) -> DataFrame:
 def assess_detail_responses(responses: DataFrame) -> DataFrame:
     """One row per (run_id, seq) with its reject reason and, when accepted, the document."""
     once = responses.dropDuplicates(RESPONSE_KEY)
-    checked = once.withColumn("_v", _parsed()).withColumn(
-        "reason", F.expr(reason_expr("body", "_v", DETAIL_RESPONSE_SPEC, "failed_fetch")))
+    checked = with_reason(once.withColumn("_v", _parsed()), "body", "_v", DETAIL_RESPONSE_SPEC,
+                          "_dr", "failed_fetch")
     ok = F.col("reason").isNull()
     return checked.select(*RESPONSE_KEY, "requested_lot_id", "fetched_at", "reason",
                           F.when(ok, _extract("$.data", schemas.DETAIL_DOC)).alias("doc"))
@@ -140,8 +139,8 @@ def decode_detail_responses(responses: DataFrame) -> DataFrame:
 
 def decode_provinces(responses: DataFrame) -> DataFrame:
     """Distinct (id, name, code) over every accepted province lookup response."""
-    checked = responses.withColumn("_v", _parsed()).withColumn(
-        "reason", F.expr(reason_expr("body", "_v", PROVINCE_RESPONSE_SPEC)))
+    checked = with_reason(responses.withColumn("_v", _parsed()), "body", "_v",
+                          PROVINCE_RESPONSE_SPEC, "_pr")
     rows = (checked.filter(F.col("reason").isNull())
             .select(F.explode(_extract("$.data", ArrayType(schemas.PROVINCE))).alias("p")))
     return (rows.select(F.col("p.id").alias("id"), F.col("p.nama").alias("name"),
