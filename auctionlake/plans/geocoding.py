@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from auctionlake.operators import details as det
 from auctionlake.operators import geocoding as geo
 from auctionlake.sources import landed
+from auctionlake.sources.store import stage
 from auctionlake.sources.tables import read_table
 
 
@@ -24,9 +25,14 @@ class GeocodeRun:
     admitted: DataFrame
 
 
-def geocode_run(spark: SparkSession, data_dir: str, quota: int = geo.DEFAULT_QUOTA) -> GeocodeRun:
+def geocode_run(spark: SparkSession, data_dir: str, quota: int = geo.DEFAULT_QUOTA,
+                staging: str | None = None) -> GeocodeRun:
+    """All geocoding tables of one pass; with a staging folder the decoded batch and the
+    admission result are written once and read back, so several outputs share them."""
     responses = read_table(spark, data_dir, "detail_responses")
     assessed = landed.assess_detail_responses(responses)
+    if staging:
+        assessed = stage(assessed, f"{staging}/assessed")
     documents = landed.accepted_documents(assessed)
     candidates = det.geocode_candidates(documents)
     runs = geo.stamp_run(responses)
@@ -34,6 +40,8 @@ def geocode_run(spark: SparkSession, data_dir: str, quota: int = geo.DEFAULT_QUO
         landed.decode_geocodes(read_table(spark, data_dir, "geocode_responses")))
     ledger = read_table(spark, data_dir, "geocode_stats")
     admitted = geo.admit_by_quota(candidates, runs, answers, ledger, quota)
+    if staging:
+        admitted = stage(admitted, f"{staging}/admitted")
     return GeocodeRun(assessed, documents, candidates, runs, answers, ledger, admitted)
 
 
