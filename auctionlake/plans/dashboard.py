@@ -100,3 +100,75 @@ def price_quantiles_by_province(spark: SparkSession, data_dir: str) -> DataFrame
 
 def distinct_sellers_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.distinct_sellers_approx(read_table(spark, data_dir, "lot_details"))
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names) stating what
+# the jobs above return with their default parameters.
+_ADDRESS_SQL = ("CASE WHEN json_valid(d.items_json) AND json_type(d.items_json, '$[0].alamat') = 'VARCHAR' "
+                "THEN json_extract_string(d.items_json, '$[0].alamat') ELSE c.location END")
+
+LOCATED_LOTS_SQL = f"""
+SELECT c.lot_id, c.title, c.price, c.status, {_ADDRESS_SQL} AS address,
+       d.latitude AS lat, d.longitude AS lng
+FROM catalog_lots c JOIN lot_details d ON c.lot_id = d.lot_id
+WHERE d.latitude IS NOT NULL AND d.longitude IS NOT NULL
+"""
+
+LISTING_ADDRESS_SQL = f"""
+SELECT c.id, d.id AS detail_id, {_ADDRESS_SQL} AS address
+FROM catalog_lots c JOIN lot_details d ON c.lot_id = d.lot_id
+"""
+
+KEYWORD_FILTER_SQL = "SELECT id, title FROM catalog_lots"
+PRICE_RANGE_FILTER_SQL = "SELECT id, price FROM catalog_lots"
+SELLER_LOCATION_FILTER_SQL = "SELECT id, lot_id, seller_province, seller_city FROM lot_details"
+
+_PRICE_LABEL_SQL = "'Rp ' || replace(format('{:,}', price), ',', '.')"
+
+FORMAT_PRICES_SQL = f"SELECT id, price, {_PRICE_LABEL_SQL} AS price_label FROM catalog_lots"
+
+STATUS_BREAKDOWN_SQL = """
+SELECT status, count(*) AS lots,
+       CAST(row_number() OVER (ORDER BY count(*) DESC, status) AS INTEGER) AS rank
+FROM catalog_lots GROUP BY status
+"""
+
+LOCATION_FACETS_SQL = """
+WITH v AS (
+  SELECT DISTINCT 'province' AS facet, seller_province AS value FROM lot_details
+  WHERE seller_province IS NOT NULL AND seller_province <> ''
+  UNION ALL
+  SELECT DISTINCT 'city', seller_city FROM lot_details WHERE seller_city IS NOT NULL AND seller_city <> '')
+SELECT facet, value, CAST(row_number() OVER (PARTITION BY facet ORDER BY value) AS INTEGER) AS rank FROM v
+"""
+
+ROW_COUNTS_SQL = f"""
+SELECT 'catalog' AS name, count(*) AS rows FROM catalog_lots
+UNION ALL SELECT 'details', count(*) FROM lot_details
+UNION ALL SELECT 'located', count(*) FROM ({LOCATED_LOTS_SQL})
+"""
+
+STORE_STATS_SQL = """
+SELECT 'table' AS section, 'catalog' AS label, count(*) AS n, CAST(NULL AS INTEGER) AS rank FROM catalog_lots
+UNION ALL SELECT 'table', 'details', count(*), NULL FROM lot_details
+UNION ALL SELECT 'status', status, count(*),
+       CAST(row_number() OVER (ORDER BY count(*) DESC, status) AS INTEGER) FROM catalog_lots GROUP BY status
+"""
+
+OFFICE_ACTIVITY_SQL = """
+WITH f AS (SELECT lot_id, max(CASE WHEN latitude IS NOT NULL AND longitude IS NOT NULL THEN 1 ELSE 0 END) AS located
+           FROM lot_details GROUP BY lot_id)
+SELECT c.office_id, count(*) AS lots, count(*) FILTER (WHERE c.price > 0) AS priced_lots,
+       coalesce(sum(c.price) FILTER (WHERE c.price > 0), 0) AS total_price, max(c.price) AS max_price,
+       count(f.lot_id) AS detailed_lots, count(*) FILTER (WHERE f.located = 1) AS located_lots
+FROM catalog_lots c LEFT JOIN f ON c.lot_id = f.lot_id GROUP BY c.office_id
+"""
+
+LISTING_CARDS_SQL = f"""
+SELECT lot_id, title,
+       CASE WHEN status IS NULL OR status = '' THEN 'UNKNOWN' ELSE status END AS status_label,
+       CASE WHEN address IS NULL OR address = '' THEN 'No Address' ELSE address END AS address_label,
+       'Rp ' || replace(format('{{:,}}', price), ',', '.') AS price_label,
+       '{DEFAULT_BASE_URL}' || lot_id AS detail_url
+FROM ({LOCATED_LOTS_SQL})
+"""

@@ -211,3 +211,16 @@ def attach_detail_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 def stuck_lots(spark: SparkSession, data_dir: str) -> DataFrame:
     assessed = landed.assess_detail_responses(read_table(spark, data_dir, "detail_responses"))
     return merge.stuck_lots(assessed, read_table(spark, data_dir, "lot_details"))
+
+
+# Reference SQL (DuckDB dialect) for the worklist jobs.
+PENDING_LOTS_SQL = """
+SELECT c.id, c.lot_id, c.title, c.scraped_at FROM catalog_lots c
+WHERE NOT EXISTS (SELECT 1 FROM lot_details d WHERE d.lot_id = c.lot_id)
+"""
+
+DETAIL_WORKLIST_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY scraped_at DESC, run_id DESC, scope_seq DESC, page DESC,
+                                 pos DESC, id) AS INTEGER) AS position, lot_id, id
+FROM catalog_lots c WHERE NOT EXISTS (SELECT 1 FROM lot_details d WHERE d.lot_id = c.lot_id)
+"""
