@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from auctionlake.operators import details as det
 from auctionlake.operators import geocoding as geo
 from auctionlake.sources import landed
+from auctionlake.session import reliable
 from auctionlake.sources.store import stage
 from auctionlake.sources.tables import read_table
 
@@ -33,6 +34,8 @@ def geocode_run(spark: SparkSession, data_dir: str, quota: int = geo.DEFAULT_QUO
     assessed = landed.assess_detail_responses(responses)
     if staging:
         assessed = stage(assessed, f"{staging}/assessed")
+    else:
+        assessed = reliable(landed.slim_assessment(assessed))
     documents = landed.accepted_documents(assessed)
     candidates = det.geocode_candidates(documents)
     runs = geo.stamp_run(responses)

@@ -62,3 +62,13 @@ def store_root(spark: SparkSession) -> str:
 def new_folder(spark: SparkSession, table: str) -> str:
     """A folder path that no earlier run has used, for writing the next version of a table."""
     return f"{store_root(spark)}/{table}/{uuid.uuid4().hex}"
+
+
+def reliable(df):
+    """Compute df once into the shared checkpoint folder and continue from the files.
+
+    For small projections that several branches of one plan read: the costly
+    work below runs once, and a lost executor re-reads files, not lineage.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -110,6 +110,18 @@ def assess_detail_responses(responses: DataFrame) -> DataFrame:
                           F.when(ok, _extract("$.data", schemas.DETAIL_DOC)).alias("doc"))
 
 
+def slim_assessment(assessed: DataFrame) -> DataFrame:
+    """The assessment with only the document fields the geocoding and report jobs read."""
+    d = F.col("doc")
+    first = F.get(d["content"]["barangs"], 0)
+    doc = F.when(d.isNotNull(), F.struct(
+        d["id"].alias("id"), d["lotLelangId"].alias("lotLelangId"),
+        d["namaLokasi"].alias("namaLokasi"),
+        F.struct(F.when(first.isNotNull(), F.array(F.struct(first["alamat"].alias("alamat"))))
+                 .alias("barangs")).alias("content")))
+    return assessed.select(*RESPONSE_KEY, "requested_lot_id", "fetched_at", "reason", doc.alias("doc"))
+
+
 def accepted_documents(assessed: DataFrame) -> DataFrame:
     return assessed.filter(F.col("reason").isNull()).drop("reason")
 
