@@ -117,10 +117,11 @@ def stuck_lots(assessed: DataFrame, details: DataFrame) -> DataFrame:
     return stuck.join(lots, stuck["requested_lot_id"] == lots["_lot"], "left_anti")
 
 
-def upsert_properties(current: DataFrame, extracted: DataFrame) -> DataFrame:
+def upsert_properties(current: DataFrame, extracted: DataFrame,
+                      columns: list[str] | None = None) -> DataFrame:
     """Merge new property records by id: the latest fetch wins among new rows (ties: larger
     page_id); for an id in both, each field is the new value when not NULL, else the stored one."""
-    values = [c for c in PROPERTY_COLUMNS if c != "id"]
+    values = [c for c in (columns or PROPERTY_COLUMNS) if c != "id"]
     newest = extracted.groupBy("id").agg(
         F.max_by(F.struct(*values), F.struct("fetched_at", "page_id")).alias("_n"))
     new = newest.select("id", *[F.col(f"_n.{c}").alias(f"_new_{c}") for c in values])
