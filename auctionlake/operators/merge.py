@@ -36,11 +36,14 @@ def upsert_catalog(current: DataFrame, normalized: DataFrame, run_ts: dt.datetim
 
 
 def upsert_details(current: DataFrame, flat: DataFrame, run_ts: dt.datetime,
-                   coordinates: DataFrame | None = None) -> DataFrame:
+                   coordinates: DataFrame | None = None,
+                   keep_coordinates: bool = False) -> DataFrame:
     """Insert or replace detail rows by id; the greatest (run_id, seq) wins.
 
     Refreshed rows take their coordinates from `coordinates` (run_id, seq,
-    latitude, longitude) and are NULL without it, erasing stored ones.
+    latitude, longitude) and are NULL without it, erasing stored ones, as the
+    tool always did. With keep_coordinates, a refreshed row that got no
+    coordinates keeps the stored pair instead.
     """
     rows = flat
     if coordinates is not None:
@@ -51,6 +54,13 @@ def upsert_details(current: DataFrame, flat: DataFrame, run_ts: dt.datetime,
             .withColumn("longitude", F.lit(None).cast("double"))
     winners = last_arrival(rows, "id", ["run_id", "seq"])
     winners = winners.withColumn("scraped_at", F.lit(run_ts).cast("timestamp_ntz"))
+    if keep_coordinates:
+        stored = current.select("id", F.col("latitude").alias("_lat"), F.col("longitude").alias("_lng"))
+        winners = winners.join(stored, "id", "left")
+        missing = F.col("latitude").isNull() | F.col("longitude").isNull()
+        winners = (winners.withColumn("latitude", F.when(missing, F.col("_lat")).otherwise(F.col("latitude")))
+                   .withColumn("longitude", F.when(missing, F.col("_lng")).otherwise(F.col("longitude")))
+                   .drop("_lat", "_lng"))
     return upsert(current, winners, "id", DETAIL_COLUMNS)
 
 

@@ -57,23 +57,42 @@ def next_catalog(pages: DataFrame, current: DataFrame, run_ts: dt.datetime,
 
 
 def write_catalog(spark: SparkSession, table: DataFrame, rejects: DataFrame,
-                  name: str = "catalog") -> DataFrame:
-    """Gate on key_violations, then write the catalog and quarantine to a new folder."""
+                  name: str = "catalog", fail_on_violation: bool = True) -> DataFrame:
+    """Gate on key_violations, then commit the catalog and quarantine in a new folder.
+
+    The table is staged first, so the key check and the commit read the same
+    files. With violations nothing is committed: the job fails, or, with
+    fail_on_violation=False, returns the staged table uncommitted.
+    """
     folder = new_folder(spark, name)
     staged = f"{folder}/_staged"
     write_table(table, staged)
     written = read_with_schema(spark, staged, schemas.CATALOG)
     if not merge.key_violations(written).isEmpty():
-        raise KeyViolationError("the next catalog holds NULL or repeated ids, or a lot id under two ids")
+        if fail_on_violation:
+            raise KeyViolationError(
+                "the next catalog holds NULL or repeated ids, or a lot id under two ids")
+        log.warning("key violations in %s: the table is not committed", staged)
+        return written
     commit_group(spark, folder, {"catalog": written, "quarantine": rejects})
     return read_committed(spark, folder, "catalog", schemas.CATALOG)
 
 
-def catalog_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every landed catalog page merged into the stored catalog (pages cut per scope)."""
+class RejectedPagesError(RuntimeError):
+    """A strict catalog refresh met rejected pages; nothing was written."""
+
+
+def catalog_refresh(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """Every landed catalog page merged into the stored catalog (pages cut per scope).
+
+    Rejected pages are quarantined; with strict, any rejected page fails the run
+    before anything is written, as one bad page aborted the original tool.
+    """
     table, rejects = next_catalog(read_table(spark, data_dir, "catalog_pages"),
                                   read_table(spark, data_dir, "catalog_lots"), load_time(),
                                   staging=new_folder(spark, "staging"))
+    if strict and not rejects.isEmpty():
+        raise RejectedPagesError("landed catalog pages were rejected; see landing_quarantine")
     return write_catalog(spark, table, rejects)
 
 
@@ -82,7 +101,7 @@ def upsert_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     table, rejects = next_catalog(read_table(spark, data_dir, "catalog_pages"),
                                   read_table(spark, data_dir, "catalog_lots"), load_time(),
                                   cut=False, staging=new_folder(spark, "staging"))
-    return write_catalog(spark, table, rejects)
+    return write_catalog(spark, table, rejects, fail_on_violation=False)
 
 
 def key_violations(spark: SparkSession, data_dir: str) -> DataFrame:

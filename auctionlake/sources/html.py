@@ -276,7 +276,13 @@ def page_kinds(pages: DataFrame) -> DataFrame:
 
 def extract_raw(pages: DataFrame) -> DataFrame:
     """Raw pieces of every detail and index page (page_id, has_essential, ..., links)."""
-    ship_package(pages.sparkSession)
+    spark = pages.sparkSession
+    ship_package(spark)
     wanted = page_kinds(pages).filter(F.col("page_kind").isNotNull()).select(
         "page_id", "url", "html", "fetched_at")
+    slots = spark.sparkContext.defaultParallelism
+    if wanted.rdd.getNumPartitions() < slots:
+        # Few large files: spread the Python parsing over every task slot.
+        # With enough input splits (the usual case at scale) no shuffle is added.
+        wanted = wanted.repartition(slots)
     return wanted.mapInArrow(_raw_batches, RAW_DDL)

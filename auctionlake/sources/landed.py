@@ -173,6 +173,7 @@ def decode_geocodes(responses: DataFrame) -> DataFrame:
     results = "try_variant_get(_v, '$.results', 'array<variant>')"
     status_ok = (
         "try_variant_get(_v, '$', 'map<string,variant>') IS NOT NULL "
+        "AND body RLIKE '\\}[ \\t\\n\\r]*\\z' "
         "AND schema_of_variant(variant_get(_v, '$.status')) = 'STRING' "
         f"AND {results} IS NOT NULL AND forall({results}, g -> coalesce({good_elem}, false))")
     status = F.expr(f"CASE WHEN {status_ok} THEN variant_get(_v, '$.status', 'string') END")

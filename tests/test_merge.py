@@ -164,3 +164,18 @@ def test_upsert_properties_keeps_stored_values(spark):
     props = merge.upsert_properties(current, new, cols)
     got = {r.id: tuple(r) for r in props.collect()}
     assert got == {"1": ("1", "u1b", "old", "5"), "2": ("2", "u2", "keep", "9"), "3": ("3", "u3", "t3", None)}
+
+
+def test_refresh_erases_or_keeps_coordinates(spark):
+    cols = [f.name for f in schemas.DETAILS.fields]
+    stored = spark.createDataFrame([("D1", "L1", "", 0, "", "", "", "", "", "", "", "", "", "", "[]", 1.0, 2.0, None),
+                                    ("D2", "L2", "", 0, "", "", "", "", "", "", "", "", "", "", "[]", 3.0, 4.0, None)],
+                                   schemas.DETAILS)
+    flat_cols = [c for c in cols if c not in ("latitude", "longitude", "scraped_at")]
+    flat = stored.filter("id = 'D1'").select(F.lit(1).cast("bigint").alias("run_id"), F.lit(1).alias("seq"),
+                                             *flat_cols)
+    erased = {r.id: (r.latitude, r.longitude) for r in merge.upsert_details(stored, flat, RUN_TS).collect()}
+    assert erased == {"D1": (None, None), "D2": (3.0, 4.0)}
+    kept = {r.id: (r.latitude, r.longitude)
+            for r in merge.upsert_details(stored, flat, RUN_TS, keep_coordinates=True).collect()}
+    assert kept == {"D1": (1.0, 2.0), "D2": (3.0, 4.0)}
