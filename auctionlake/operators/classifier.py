@@ -22,10 +22,16 @@ def kind_labels(documents: DataFrame) -> DataFrame:
     return latest.filter(F.col("kind").isNotNull()).select("lot_id", "kind", "doc_title")
 
 
-def held_out_flag(lot_id, fraction: float) -> object:
-    """Deterministic split by a hash of the lot id: the same lot is always on the same side."""
-    buckets = 1000
-    return F.pmod(F.xxhash64(lot_id), F.lit(buckets)) < F.lit(int(fraction * buckets))
+def held_out_threshold(catalog: DataFrame, labels: DataFrame, fraction: float) -> int | None:
+    """The lot-id hash at the `fraction` quantile of the catalog's labelled lots.
+
+    Lots hashing at or below it are held out, so at least that share of the
+    labelled catalog lots (and about that share of all labelled lots) never
+    reaches training. One scalar comes back to the driver.
+    """
+    lots = catalog.select("lot_id").distinct().join(labels.select("lot_id"), "lot_id")
+    h = F.xxhash64("lot_id")
+    return lots.agg(F.percentile_approx(h, fraction, 1_000_000)).first()[0]
 
 
 def lot_kind_classifier(catalog: DataFrame, labels: DataFrame, held_out_fraction: float = 0.25,
@@ -37,7 +43,9 @@ def lot_kind_classifier(catalog: DataFrame, labels: DataFrame, held_out_fraction
     sparse vector and a multinomial Naive Bayes model is fitted with Spark ML:
     one distributed aggregation pass, then scoring is a per-row map.
     """
-    flagged = labels.withColumn("held_out", held_out_flag(F.col("lot_id"), held_out_fraction))
+    threshold = held_out_threshold(catalog, labels, held_out_fraction)
+    limit = F.lit(threshold if threshold is not None else -(1 << 63)).cast("bigint")
+    flagged = labels.withColumn("held_out", F.xxhash64("lot_id") <= limit)
     train = flagged.filter(~F.col("held_out")).select(
         F.coalesce(F.col("doc_title"), F.lit("")).alias("title"), "kind")
     rows = catalog.select("id", "lot_id", F.coalesce(F.col("title"), F.lit("")).alias("title"))
