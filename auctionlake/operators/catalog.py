@@ -196,3 +196,13 @@ def late_landings(pages: DataFrame, bucket_seconds: int = 86400) -> DataFrame:
     hit = j.filter(inside & (F.col("best") > F.col("run_id")))
     return hit.select("run_id", "scope_seq", "page", "landed_at",
                       F.col("best").alias("overtaken_by"))
+
+
+def status_transitions(normalized: DataFrame) -> DataFrame:
+    """Per lot: each run whose last listed status differs from the lot's previous run's."""
+    per_run = normalized.groupBy("lot_id", "run_id").agg(
+        F.max_by("status", F.struct("scope_seq", "page", "pos")).alias("status"))
+    prev = F.lag("status").over(Window.partitionBy("lot_id").orderBy("run_id"))
+    out = per_run.withColumn("previous_status", prev)
+    return out.filter(F.col("previous_status").isNotNull() & (F.col("previous_status") != F.col("status"))) \
+        .select("lot_id", "run_id", "previous_status", "status")

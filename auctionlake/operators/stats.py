@@ -142,3 +142,33 @@ def distinct_sellers_approx(details: DataFrame, rsd: float = 0.01) -> DataFrame:
     return rows.groupBy(F.col("seller_province").alias("province")).agg(
         F.count(F.lit(1)).alias("details"),
         F.approx_count_distinct(name, rsd).alias("sellers"))
+
+
+def seller_activity(catalog: DataFrame, details: DataFrame) -> DataFrame:
+    """Per non-empty seller organisation: detail rows, distinct lots, located details and
+    the total limit price of its distinct lots (each lot counted once)."""
+    d = details.filter(F.col("seller_org") != "")
+    located = F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
+    per_org = d.groupBy("seller_org").agg(
+        F.count(F.lit(1)).alias("details"), F.countDistinct("lot_id").alias("lots"),
+        F.count(F.when(located, 1)).alias("located_details"))
+    lots = d.select("seller_org", "lot_id").distinct()
+    priced = lots.join(catalog.select("lot_id", "price"), "lot_id").groupBy("seller_org").agg(
+        F.sum("price").alias("total_price"))
+    out = per_org.join(priced, "seller_org", "left")
+    return out.select("seller_org", "details", "lots", "located_details",
+                      F.coalesce(F.col("total_price"), F.lit(0)).cast("bigint").alias("total_price"))
+
+
+def deposit_ratio_check(catalog: DataFrame, low: float = 0.05, high: float = 0.5) -> DataFrame:
+    """Catalog lots whose deposit is not a plausible share of the limit price.
+
+    issue is 'no_price' (price <= 0), 'no_deposit' (deposit <= 0), 'low' or 'high'
+    (deposit / price outside [low, high]); other lots are not listed.
+    """
+    ratio = F.when(F.col("price") > 0, F.col("deposit") / F.col("price"))
+    issue = (F.when(F.col("price") <= 0, F.lit("no_price"))
+             .when(F.col("deposit") <= 0, F.lit("no_deposit"))
+             .when(ratio < F.lit(low), F.lit("low")).when(ratio > F.lit(high), F.lit("high")))
+    rows = catalog.select("id", "lot_id", "price", "deposit", ratio.alias("ratio"), issue.alias("issue"))
+    return rows.filter(F.col("issue").isNotNull())

@@ -102,6 +102,17 @@ def distinct_sellers_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.distinct_sellers_approx(read_table(spark, data_dir, "lot_details"))
 
 
+def seller_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per seller organisation: details, lots, located details and total limit price."""
+    return stats.seller_activity(*_store(spark, data_dir))
+
+
+def deposit_ratio_check(spark: SparkSession, data_dir: str, low: float = 0.05,
+                        high: float = 0.5) -> DataFrame:
+    """Catalog lots whose deposit is not a plausible share of the limit price."""
+    return stats.deposit_ratio_check(read_table(spark, data_dir, "catalog_lots"), low, high)
+
+
 # Reference SQL (DuckDB dialect, tables as views under their names) stating what
 # the jobs above return with their default parameters.
 _ADDRESS_SQL = ("CASE WHEN json_valid(d.items_json) AND json_type(d.items_json, '$[0].alamat') = 'VARCHAR' "
@@ -172,3 +183,22 @@ SELECT lot_id, title,
        '{DEFAULT_BASE_URL}' || lot_id AS detail_url
 FROM ({LOCATED_LOTS_SQL})
 """
+
+SELLER_ACTIVITY_SQL = """
+WITH d AS (SELECT * FROM lot_details WHERE seller_org <> ''),
+p AS (SELECT l.seller_org, sum(c.price) AS total_price
+      FROM (SELECT DISTINCT seller_org, lot_id FROM d) l JOIN catalog_lots c ON c.lot_id = l.lot_id
+      GROUP BY l.seller_org)
+SELECT d.seller_org, count(*) AS details, count(DISTINCT d.lot_id) AS lots,
+       count(*) FILTER (WHERE latitude IS NOT NULL AND longitude IS NOT NULL) AS located_details,
+       CAST(coalesce(max(p.total_price), 0) AS BIGINT) AS total_price
+FROM d LEFT JOIN p ON d.seller_org = p.seller_org GROUP BY d.seller_org
+"""
+
+DEPOSIT_RATIO_CHECK_SQL = """
+SELECT * FROM (
+  SELECT id, lot_id, price, deposit, CASE WHEN price > 0 THEN deposit / price END AS ratio,
+         CASE WHEN price <= 0 THEN 'no_price' WHEN deposit <= 0 THEN 'no_deposit'
+              WHEN deposit / price < 0.05 THEN 'low' WHEN deposit / price > 0.5 THEN 'high' END AS issue
+  FROM catalog_lots) WHERE issue IS NOT NULL
+"""

@@ -100,6 +100,11 @@ def catalog_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return cat.catalog_change_feed(normalized, read_table(spark, data_dir, "catalog_lots"))
 
 
+def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per lot, the runs in which its listed status changed, with the previous status."""
+    return cat.status_transitions(cat.normalize_catalog(catalog_records(spark, data_dir)))
+
+
 def lot_version_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
     return cat.lot_version_regressions(catalog_records(spark, data_dir))
 

@@ -25,6 +25,8 @@ CASES = {
     "listing_cards": (dashboard.listing_cards, dashboard.LISTING_CARDS_SQL),
     "pending_lots": (refresh.pending_lots, refresh.PENDING_LOTS_SQL),
     "detail_worklist": (refresh.detail_worklist, refresh.DETAIL_WORKLIST_SQL),
+    "seller_activity": (dashboard.seller_activity, dashboard.SELLER_ACTIVITY_SQL),
+    "deposit_ratio_check": (dashboard.deposit_ratio_check, dashboard.DEPOSIT_RATIO_CHECK_SQL),
 }
 
 
