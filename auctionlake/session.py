@@ -72,3 +72,16 @@ def reliable(df):
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def spread(df):
+    """df over at least as many partitions as the cluster has task slots.
+
+    CPU-heavy per-row work (JSON checks, HTML parsing) on a few large input
+    files would otherwise run in a few tasks. With enough input splits, the
+    usual case at scale, df is returned unchanged and no shuffle is added.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df

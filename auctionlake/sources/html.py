@@ -20,6 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from auctionlake.session import spread
+
 # Paths of the listing website: the lot index, and lot detail pages below it.
 LOT_INDEX_PATH = "/lot-lelang"
 LOT_DETAIL_PREFIX = "/lot-lelang/detail/"
@@ -280,9 +282,4 @@ def extract_raw(pages: DataFrame) -> DataFrame:
     ship_package(spark)
     wanted = page_kinds(pages).filter(F.col("page_kind").isNotNull()).select(
         "page_id", "url", "html", "fetched_at")
-    slots = spark.sparkContext.defaultParallelism
-    if wanted.rdd.getNumPartitions() < slots:
-        # Few large files: spread the Python parsing over every task slot.
-        # With enough input splits (the usual case at scale) no shuffle is added.
-        wanted = wanted.repartition(slots)
-    return wanted.mapInArrow(_raw_batches, RAW_DDL)
+    return spread(wanted).mapInArrow(_raw_batches, RAW_DDL)

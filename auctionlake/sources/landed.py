@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from auctionlake import schemas
+from auctionlake.session import spread
 from auctionlake.sources.jsonspec import Arr, Obj, Str, UInt, with_reason
 
 PAGE_KEY = ["run_id", "scope_seq", "page"]
@@ -58,17 +59,20 @@ def assess_catalog_pages(pages: DataFrame) -> DataFrame:
     """One row per landed page (identical repeats once) with its reject reason.
 
     Accepted pages (reason NULL) carry total_page, total_item and the decoded
-    records array; rejected pages carry only the reason.
+    records array; rejected pages carry only the reason. Bodies are decoded
+    where they are read and repeats are dropped afterwards, so the shuffle
+    moves decoded records (no photos, no raw text), never the raw JSON.
     """
-    once = pages.dropDuplicates(PAGE_KEY)
-    checked = with_reason(once.withColumn("_v", _parsed()), "body", "_v", CATALOG_PAGE_SPEC, "_cp")
+    checked = with_reason(spread(pages).withColumn("_v", _parsed()), "body", "_v",
+                          CATALOG_PAGE_SPEC, "_cp")
     ok = F.col("reason").isNull()
-    return checked.select(
+    decoded = checked.select(
         *PAGE_KEY, "province_id", "categories", "landed_at", "reason",
         F.when(ok, _extract("$.totalPage", schemas.L)).alias("total_page"),
         F.when(ok, _extract("$.totalItem", schemas.L)).alias("total_item"),
         F.when(ok, _extract("$.data", ArrayType(schemas.CATALOG_RECORD))).alias("records"),
     )
+    return decoded.dropDuplicates(PAGE_KEY)
 
 
 _RECORD_COLUMNS = {
@@ -101,13 +105,17 @@ def catalog_rejects(assessed: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- detail responses
 
 def assess_detail_responses(responses: DataFrame) -> DataFrame:
-    """One row per (run_id, seq) with its reject reason and, when accepted, the document."""
-    once = responses.dropDuplicates(RESPONSE_KEY)
-    checked = with_reason(once.withColumn("_v", _parsed()), "body", "_v", DETAIL_RESPONSE_SPEC,
-                          "_dr", "failed_fetch")
+    """One row per (run_id, seq) with its reject reason and, when accepted, the document.
+
+    As for pages, repeats are dropped after decoding: attachments, undeclared
+    item fields and the raw text never reach the shuffle.
+    """
+    checked = with_reason(spread(responses).withColumn("_v", _parsed()), "body", "_v",
+                          DETAIL_RESPONSE_SPEC, "_dr", "failed_fetch")
     ok = F.col("reason").isNull()
-    return checked.select(*RESPONSE_KEY, "requested_lot_id", "fetched_at", "reason",
-                          F.when(ok, _extract("$.data", schemas.DETAIL_DOC)).alias("doc"))
+    decoded = checked.select(*RESPONSE_KEY, "requested_lot_id", "fetched_at", "reason",
+                             F.when(ok, _extract("$.data", schemas.DETAIL_DOC)).alias("doc"))
+    return decoded.dropDuplicates(RESPONSE_KEY)
 
 
 def slim_assessment(assessed: DataFrame) -> DataFrame:
@@ -173,13 +181,14 @@ def decode_geocodes(responses: DataFrame) -> DataFrame:
     results = "try_variant_get(_v, '$.results', 'array<variant>')"
     status_ok = (
         "try_variant_get(_v, '$', 'map<string,variant>') IS NOT NULL "
-        "AND body RLIKE '\\}[ \\t\\n\\r]*\\z' "
         "AND schema_of_variant(variant_get(_v, '$.status')) = 'STRING' "
         f"AND {results} IS NOT NULL AND forall({results}, g -> coalesce({good_elem}, false))")
     status = F.expr(f"CASE WHEN {status_ok} THEN variant_get(_v, '$.status', 'string') END")
     first = F.expr(f"get({results}, 0)")
     parsed = responses.withColumn("_v", F.expr("try_parse_json(body)"))
-    out = parsed.select("address", "fetched_at", status.alias("status"), first.alias("_g"))
+    whole = F.col("body").rlike(r"\}[ \t\n\r]*\z")
+    out = parsed.select("address", "fetched_at", F.when(whole, status).alias("status"),
+                        first.alias("_g"))
     located = (F.col("status") == "OK") & F.col("_g").isNotNull()
     return out.select(
         "address", "fetched_at", "status",
