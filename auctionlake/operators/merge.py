@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from auctionlake import schemas
-from auctionlake.operators.ordering import global_position
+from auctionlake.operators.ordering import sorted_position
 
 CATALOG_COLUMNS = [f.name for f in schemas.CATALOG.fields]
 DETAIL_COLUMNS = [f.name for f in schemas.DETAILS.fields]
@@ -99,9 +99,9 @@ def detail_worklist(catalog: DataFrame, details: DataFrame, refresh_all: bool =
     """Lots to fetch, newest first: by scraped_at, then arrival descending, then id."""
     lots = catalog if refresh_all else pending_lots(catalog, details)
     lots = lots.select("id", "lot_id", "scraped_at", "run_id", "scope_seq", "page", "pos")
-    ranked = global_position(
-        lots, [("scraped_at", True), ("run_id", True), ("scope_seq", True), ("page", True)],
-        [F.col("pos").desc(), F.col("id").asc()])
+    ranked = sorted_position(lots, [F.col("scraped_at").desc(), F.col("run_id").desc(),
+                                    F.col("scope_seq").desc(), F.col("page").desc(),
+                                    F.col("pos").desc(), F.col("id").asc()])
     return ranked.select("position", "lot_id", "id")
 
 

@@ -42,3 +42,28 @@ def global_position(df: DataFrame, levels: list[tuple[str, bool]],
     total = sum((F.col(f"_off{i}") for i in range(len(levels))), F.lit(0))
     out = out.withColumn(name, (total + F.row_number().over(inner)).cast("int"))
     return out.drop(*[f"_off{i}" for i in range(len(levels))])
+
+
+def sorted_position(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
+    """Adds a 1-based position by a total order, for keys with no coarse level to group on.
+
+    The rows are range-partitioned by a global sort (sampled boundaries, so no
+    partition holds more than its share) and checkpointed, so partition
+    contents stay fixed. One count per partition comes back to the driver; a
+    row's position is its partition's offset plus its index inside the partition.
+    """
+    from auctionlake.session import reliable
+
+    numbered = reliable(df.orderBy(*order).withColumn("_pid", F.spark_partition_id())
+                        .withColumn("_mid", F.monotonically_increasing_id()))
+    counts = dict(numbered.groupBy("_pid").agg(F.count(F.lit(1)).alias("n")).collect())
+    offsets, total = [], 0
+    for pid in range(max(counts, default=-1) + 1):
+        offsets.append(total)
+        total += counts.get(pid, 0)
+    if not offsets:
+        return numbered.drop("_pid", "_mid").withColumn(name, F.lit(None).cast("int"))
+    offset = F.element_at(F.array(*[F.lit(o) for o in offsets]).cast("array<bigint>"),
+                          F.col("_pid") + 1)
+    local = F.col("_mid") - F.col("_pid").cast("bigint") * F.lit(1 << 33)
+    return numbered.withColumn(name, (offset + local + 1).cast("int")).drop("_pid", "_mid")

@@ -179,3 +179,19 @@ def test_refresh_erases_or_keeps_coordinates(spark):
     kept = {r.id: (r.latitude, r.longitude)
             for r in merge.upsert_details(stored, flat, RUN_TS, keep_coordinates=True).collect()}
     assert kept == {"D1": (1.0, 2.0), "D2": (3.0, 4.0)}
+
+
+def test_sorted_position_across_partitions(spark):
+    from auctionlake.operators.ordering import sorted_position
+    import random
+    rnd = random.Random(3)
+    rows = [(i, rnd.randint(0, 50), rnd.choice([None, "a", "b", "c"])) for i in range(3000)]
+    df = spark.createDataFrame(rows, "id int, k int, s string")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = {r.id: r.position for r in sorted_position(
+            df, [F.col("k").desc(), F.col("s").asc(), F.col("id").asc()]).collect()}
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    order = sorted(rows, key=lambda r: (-r[1], (r[2] is not None, r[2] or ""), r[0]))
+    assert got == {r[0]: i + 1 for i, r in enumerate(order)}
