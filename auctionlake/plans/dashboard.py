@@ -10,7 +10,8 @@ from auctionlake.operators import search, stats
 from auctionlake.sources.tables import read_table
 
 DEFAULT_WORDS = ("tanah", "rumah", "ruko")
-DEFAULT_BASE_URL = "https://lelang.example/lot/"
+# Link base of the dashboard's pop-ups: the public auction portal's lot detail path.
+DEFAULT_BASE_URL = "https://lelang.go.id/lot-lelang/detail/"
 
 
 def _store(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
