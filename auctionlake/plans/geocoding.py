@@ -38,9 +38,9 @@ def geocode_run(spark: SparkSession, data_dir: str, quota: int = geo.DEFAULT_QUO
         assessed = reliable(landed.slim_assessment(assessed))
     documents = landed.accepted_documents(assessed)
     candidates = det.geocode_candidates(documents)
-    runs = geo.stamp_run(responses)
-    answers = geo.latest_geocode_answers(
-        landed.decode_geocodes(read_table(spark, data_dir, "geocode_responses")))
+    runs = geo.stamp_run(assessed)
+    answers = reliable(geo.latest_geocode_answers(
+        landed.decode_geocodes(read_table(spark, data_dir, "geocode_responses"))))
     ledger = read_table(spark, data_dir, "geocode_stats")
     admitted = geo.admit_by_quota(candidates, runs, answers, ledger, quota)
     if staging:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from auctionlake.operators import catalog as cat
 from auctionlake.operators import details as det
 from auctionlake.operators.provinces import inputs_frame, resolve_provinces as resolve
+from auctionlake.session import reliable
 from auctionlake.sources import landed
 from auctionlake.sources.tables import read_table
 
@@ -56,8 +57,13 @@ def normalize_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return cat.normalize_catalog(catalog_records(spark, data_dir))
 
 
+def page_outline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Assessed pages with record ids only, checkpointed: read by several branches of a plan."""
+    return reliable(landed.page_outline(assessed_pages(spark, data_dir)))
+
+
 def combine_landed_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cat.combine_landed_batches(assessed_pages(spark, data_dir))
+    return cat.combine_landed_batches(page_outline(spark, data_dir))
 
 
 def scope_pages(spark: SparkSession, data_dir: str,
@@ -67,7 +73,7 @@ def scope_pages(spark: SparkSession, data_dir: str,
 
 
 def cut_pages(spark: SparkSession, data_dir: str, max_pages: int = 0) -> DataFrame:
-    return cat.cut_pages(assessed_pages(spark, data_dir), max_pages).select(
+    return cat.cut_pages(page_outline(spark, data_dir), max_pages).select(
         "run_id", "scope_seq", "page", "stops")
 
 

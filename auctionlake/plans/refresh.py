@@ -107,7 +107,8 @@ def upsert_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 def key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Key violations of the catalog that upsert_catalog would write."""
     table, _ = next_catalog(read_table(spark, data_dir, "catalog_pages"),
-                            read_table(spark, data_dir, "catalog_lots"), load_time(), cut=False)
+                            read_table(spark, data_dir, "catalog_lots"), load_time(), cut=False,
+                            staging=new_folder(spark, "staging"))
     return merge.key_violations(table)
 
 

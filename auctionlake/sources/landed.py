@@ -98,6 +98,11 @@ def decode_catalog_pages(pages: DataFrame) -> DataFrame:
     return explode_records(assess_catalog_pages(pages))
 
 
+def page_outline(assessed: DataFrame) -> DataFrame:
+    """Assessed pages with records reduced to their ids: enough for paging and ranks."""
+    return assessed.withColumn("records", F.transform("records", lambda r: F.struct(r["id"].alias("id"))))
+
+
 def catalog_rejects(assessed: DataFrame) -> DataFrame:
     return assessed.filter(F.col("reason").isNotNull()).select(*PAGE_KEY, "reason")
 
