@@ -130,7 +130,8 @@ class PageParser(HTMLParser):
                 self.title_pieces = []
             if tag == "tr":
                 self.tr_count += 1
-                in_table = any(e.tag == "table" and "table" in e.classes for e in self.stack)
+                inside = self.stack[self.stack.index(self.essential) + 1:]
+                in_table = any(e.tag == "table" and "table" in e.classes for e in inside)
                 el.row = {"row": self.tr_count, "in_table": in_table, "cells": []}
                 self.rows.append(el.row)
             if tag == "td" and self._open_row() is not None:

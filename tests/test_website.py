@@ -42,6 +42,13 @@ def test_parser_pieces():
     assert r["rows"][5]["cells"] == ["Penyelenggara", "Office\xa01"]
 
 
+def test_table_must_lie_inside_the_block():
+    html = ("<table class='table'><tr><td><div class='product-essential'><table>"
+            "<tr><td>Jaminan</td><td>Rp 1</td></tr></table></div></td></tr></table>")
+    rows = parse_page(HOST + "/lot-lelang/detail/1/x/", html)["rows"]
+    assert [(r["row"], r["in_table"]) for r in rows] == [(1, False)]
+
+
 def test_property_records(spark):
     items = [
         (HOST + "/lot-lelang/detail/0012/rumah/", detail(GOOD_ROWS)),                       # 0 accepted
