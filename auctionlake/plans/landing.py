@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from auctionlake.operators import catalog as cat
 from auctionlake.operators import details as det
 from auctionlake.operators.provinces import inputs_frame, resolve_provinces as resolve
-from auctionlake.session import reliable
+from auctionlake.session import new_folder, reliable
 from auctionlake.sources import landed
+from auctionlake.sources.store import commit_group, stage
 from auctionlake.sources.tables import read_table
 
 
@@ -130,8 +131,24 @@ def quarantine(assessed_catalog: DataFrame, assessed_details: DataFrame) -> Data
     return pages.unionByName(responses)
 
 
+QUARANTINE = ("source string, run_id bigint, scope_seq int, page int, seq int, reason string")
+
+
 def landing_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quarantine(assessed_pages(spark, data_dir), assessed_responses(spark, data_dir))
+    """Rejected pages and responses, committed in one folder with the accepted rows.
+
+    Both landings are decoded once (staged), then the quarantine, the accepted
+    catalog records and the accepted detail rows are written together.
+    """
+    folder = new_folder(spark, "landing")
+    pages = stage(assessed_pages(spark, data_dir), f"{folder}/_pages")
+    responses = stage(assessed_responses(spark, data_dir), f"{folder}/_responses")
+    commit_group(spark, folder, {
+        "quarantine": quarantine(pages, responses),
+        "catalog_records": landed.explode_records(pages).select(*landed.RECORD_COLUMNS),
+        "detail_rows": det.flatten_details(landed.accepted_documents(responses)),
+    })
+    return spark.read.schema(QUARANTINE).parquet(f"{folder}/quarantine")
 
 
 def items_json(spark: SparkSession, data_dir: str) -> DataFrame:
