@@ -136,13 +136,13 @@ def next_details(spark: SparkSession, data_dir: str, run_ts: dt.datetime,
 
 
 def write_details(spark: SparkSession, refresh: DetailRefresh) -> dict[str, str]:
-    """Details, ledger and quarantine land in one committed folder; counts are logged."""
+    """Details, ledger and quarantine land in one committed folder; run counts are printed."""
     folder = new_folder(spark, "details")
     paths = commit_group(spark, folder, {"details": refresh.details, "ledger": refresh.ledger,
                                          "quarantine": refresh.quarantine})
     for row in refresh.report.orderBy("run_id").toLocalIterator():
-        log.info("run %s: %s saved, %s failed, %s geocoded", row.run_id, row.saved, row.failed,
-                 row.geocoded)
+        print(f"run {row.run_id}: {row.saved} saved, {row.failed} failed, {row.geocoded} geocoded",
+              flush=True)
     paths["folder"] = folder
     return paths
 
