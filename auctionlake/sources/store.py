@@ -21,14 +21,18 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def write_table(df: DataFrame, path: str) -> None:
+def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Write df as Parquet to a folder that must not exist yet."""
     if path_exists(df.sparkSession, path):
         raise FileExistsError(f"refusing to overwrite {path}")
-    df.write.mode("errorifexists").parquet(path)
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
 
 
-def commit_group(spark: SparkSession, folder: str, tables: dict[str, DataFrame]) -> dict[str, str]:
+def commit_group(spark: SparkSession, folder: str, tables: dict[str, DataFrame],
+                 partition_by: dict[str, list[str]] | None = None) -> dict[str, str]:
     """Write several tables under one new folder, then mark the folder committed.
 
     Readers use a group only when its marker exists, so tables written together
@@ -37,7 +41,7 @@ def commit_group(spark: SparkSession, folder: str, tables: dict[str, DataFrame])
     paths = {}
     for name, df in tables.items():
         paths[name] = f"{folder}/{name}"
-        write_table(df, paths[name])
+        write_table(df, paths[name], (partition_by or {}).get(name))
     fs, marker = _fs(spark, f"{folder}/{COMMIT_MARKER}")
     fs.create(marker, False).close()
     return paths
