@@ -48,9 +48,9 @@ def with_arrival_offsets(pages: DataFrame) -> DataFrame:
     pages = pages.withColumn("_n", F.size("records").cast("bigint"))
     scopes = pages.groupBy(*SCOPE).agg(F.sum("_n").alias("_scope_n"))
     runs = scopes.groupBy("run_id").agg(F.sum("_scope_n").alias("_run_n"))
-    run_off = runs.withColumn(
-        "_run_off", F.sum("_run_n").over(Window.orderBy("run_id").rowsBetween(
-            Window.unboundedPreceding, -1))).select("run_id", F.coalesce("_run_off", F.lit(0)).alias("_run_off"))
+    before_run = Window.orderBy("run_id").rowsBetween(Window.unboundedPreceding, -1)
+    run_off = runs.select("run_id", F.coalesce(F.sum("_run_n").over(before_run), F.lit(0))
+                          .alias("_run_off"))
     scope_off = scopes.withColumn(
         "_scope_off", F.sum("_scope_n").over(Window.partitionBy("run_id").orderBy("scope_seq")
                                              .rowsBetween(Window.unboundedPreceding, -1)))

@@ -8,9 +8,6 @@ from pyspark.sql import functions as F
 from auctionlake import schemas
 from auctionlake.functions.text import has_visible_char, signed_int32
 
-DETAIL_COLUMNS = [f.name for f in schemas.DETAILS.fields]
-
-
 def items_json(doc: Column) -> Column:
     """Stored items text: '[]' without content, 'null' without barangs, else the item array.
 

@@ -10,13 +10,11 @@ from pyspark.sql import functions as F
 
 from auctionlake.functions.text import price_label
 
-LOCATED_COLUMNS = ["lot_id", "title", "price", "status", "address", "lat", "lng"]
-
-
 def _first_item_address_sql(col_name: str) -> str:
     """SQL: alamat of the first element of an items JSON array when it is a string, else NULL."""
-    a = f"variant_get(try_parse_json({col_name}), '$[0].alamat')"
-    return f"CASE WHEN schema_of_variant({a}) = 'STRING' THEN variant_get(try_parse_json({col_name}), '$[0].alamat', 'string') END"
+    first = f"variant_get(try_parse_json({col_name}), '$[0].alamat')"
+    return (f"CASE WHEN schema_of_variant({first}) = 'STRING' "
+            f"THEN variant_get(try_parse_json({col_name}), '$[0].alamat', 'string') END")
 
 
 def keyword_condition(title: Column, words: Sequence[str] | None) -> Column | None:

@@ -31,7 +31,8 @@ LOT_CONTAINER_ID = "container-lot-lelang"
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param",
         "source", "track", "wbr"}
 
-RAW_DDL = ("page_id bigint, url string, fetched_at timestamp_ntz, has_essential boolean, title_pieces array<string>, "
+RAW_DDL = ("page_id bigint, url string, fetched_at timestamp_ntz, has_essential boolean, "
+           "title_pieces array<string>, "
            "price_texts array<string>, "
            "rows array<struct<row:int,in_table:boolean,cells:array<string>>>, "
            "links array<struct<kind:string,target:string>>")
@@ -217,8 +218,8 @@ def _raw_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     schema = None
     for batch in batches:
         cols = batch.to_pydict()
-        out = {"page_id": [], "url": [], "fetched_at": [], "has_essential": [], "title_pieces": [], "price_texts": [],
-               "rows": [], "links": []}
+        out = {name: [] for name in ("page_id", "url", "fetched_at", "has_essential", "title_pieces",
+                                     "price_texts", "rows", "links")}
         for page_id, url, html, fetched_at in zip(cols["page_id"], cols["url"], cols["html"],
                                                   cols["fetched_at"]):
             r = parse_page(url, html)

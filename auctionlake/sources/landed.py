@@ -175,7 +175,8 @@ def decode_provinces(responses: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- geocodes
 
-_NUMERIC = "(schema_of_variant({x}) IN ('BIGINT', 'DOUBLE', 'FLOAT') OR schema_of_variant({x}) LIKE 'DECIMAL%')"
+_NUMERIC = ("(schema_of_variant({x}) IN ('BIGINT', 'DOUBLE', 'FLOAT') "
+            "OR schema_of_variant({x}) LIKE 'DECIMAL%')")
 
 
 def decode_geocodes(responses: DataFrame) -> DataFrame:
