@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,7 @@ from auctionlake.operators import catalog as cat
 from auctionlake.operators import details as det
 from auctionlake.operators import geocoding as geo
 from auctionlake.operators import merge, stats
+from auctionlake.operators.provinces import inputs_frame, resolve_provinces
 from auctionlake.plans.geocoding import geocode_run
 from auctionlake.session import new_folder
 from auctionlake.sources import landed
@@ -41,16 +43,18 @@ def load_time() -> dt.datetime:
 # ---------------------------------------------------------------- catalog
 
 def next_catalog(pages: DataFrame, current: DataFrame, run_ts: dt.datetime,
-                 cut: bool = True, staging: str | None = None) -> tuple[DataFrame, DataFrame]:
+                 cut: bool = True, staging: str | None = None,
+                 max_pages: int = 0) -> tuple[DataFrame, DataFrame]:
     """The next catalog table from landed pages, and the rejected pages.
 
     Pages are decoded with the explicit schema, cut per scope at the first
-    stopping page (when cut), normalized and merged by id, latest arrival winning.
+    stopping page (when cut; max_pages > 0 caps each scope as the fetcher's
+    page limit did), normalized and merged by id, latest arrival winning.
     """
     assessed = landed.assess_catalog_pages(pages)
     if staging:
         assessed = stage(assessed, f"{staging}/pages")
-    kept = cat.cut_pages(assessed) if cut else cat.accepted_pages(assessed)
+    kept = cat.cut_pages(assessed, max_pages) if cut else cat.accepted_pages(assessed)
     records = landed.explode_records(kept)
     normalized = cat.normalize_catalog(records)
     return merge.upsert_catalog(current, normalized, run_ts), landed.catalog_rejects(assessed)
@@ -82,20 +86,37 @@ class RejectedPagesError(RuntimeError):
     """A strict catalog refresh met rejected pages; nothing was written."""
 
 
-def catalog_refresh(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+def catalog_refresh(spark: SparkSession, data_dir: str, strict: bool = False,
+                    categories: Sequence[str] | None = None,
+                    provinces: Sequence[str] | None = None, max_pages: int = 0) -> DataFrame:
     """Every landed catalog page merged into the stored catalog (pages cut per scope).
 
     Rejected pages are quarantined; with strict, any rejected page fails the run
     before anything is written, as one bad page aborted the original tool.
+    With categories or provinces (names or ids, resolved against the landed
+    province lookups) only pages requested for that scope are merged.
     """
-    table, rejects = next_catalog(read_table(spark, data_dir, "catalog_pages"),
-                                  read_table(spark, data_dir, "catalog_lots"), load_time(),
-                                  staging=new_folder(spark, "staging"))
+    pages = read_table(spark, data_dir, "catalog_pages")
+    if categories is not None or provinces:
+        ids = resolved_province_ids(spark, data_dir, provinces) if provinces else ()
+        pages = cat.scope_pages(pages, cat.DEFAULT_CATEGORIES if categories is None else categories, ids)
+    table, rejects = next_catalog(pages, read_table(spark, data_dir, "catalog_lots"), load_time(),
+                                  staging=new_folder(spark, "staging"), max_pages=max_pages)
     if strict and not rejects.isEmpty():
         raise RejectedPagesError("landed catalog pages were rejected; see landing_quarantine")
     return write_catalog(spark, table, rejects)
 
 
+def resolved_province_ids(spark: SparkSession, data_dir: str, inputs: Sequence[str]) -> list[str]:
+    """Province ids for user inputs; an unknown or ambiguous input fails the run."""
+    provinces = landed.decode_provinces(read_table(spark, data_dir, "province_responses"))
+    rows = resolve_provinces(inputs_frame(spark, inputs), provinces.select("id", "name")).collect()
+    bad = [r.input for r in rows if r.status not in ("id", "resolved")]
+    if bad:
+        raise ValueError(f"province inputs not resolved to one province: {bad}")
+    return [r.province_id for r in sorted(rows, key=lambda r: r.position)]
+
+
 def upsert_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """All accepted landed records (no page cut) merged into the stored catalog by id."""
     table, rejects = next_catalog(read_table(spark, data_dir, "catalog_pages"),
@@ -123,13 +144,14 @@ class DetailRefresh:
 
 
 def next_details(spark: SparkSession, data_dir: str, run_ts: dt.datetime,
-                 quota: int = geo.DEFAULT_QUOTA, current: DataFrame | None = None) -> DetailRefresh:
+                 quota: int = geo.DEFAULT_QUOTA, current: DataFrame | None = None,
+                 keep_coordinates: bool = False) -> DetailRefresh:
     """Decode, geocode under the quota, and merge every landed detail response."""
     g = geocode_run(spark, data_dir, quota, staging=new_folder(spark, "staging"))
     coords = geo.enrich_coordinates(g.documents, g.candidates, g.admitted, g.answers)
     flat = det.flatten_details(g.documents)
     stored = read_table(spark, data_dir, "lot_details") if current is None else current
-    table = merge.upsert_details(stored, flat, run_ts, coords)
+    table = merge.upsert_details(stored, flat, run_ts, coords, keep_coordinates)
     ledger = geo.add_geocode_usage(g.ledger, g.admitted)
     return DetailRefresh(table, ledger, geo.run_report(g.assessed, g.admitted),
                          landed.detail_rejects(g.assessed))
@@ -147,9 +169,15 @@ def write_details(spark: SparkSession, refresh: DetailRefresh) -> dict[str, str]
     return paths
 
 
-def detail_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Detail run over all landed responses; returns the next details table."""
-    paths = write_details(spark, next_details(spark, data_dir, load_time()))
+def detail_refresh(spark: SparkSession, data_dir: str, quota: int = geo.DEFAULT_QUOTA,
+                   keep_coordinates: bool = False) -> DataFrame:
+    """Detail run over all landed responses; returns the next details table.
+
+    Refreshed rows without a located geocode lose stored coordinates, as the
+    tool always did, unless keep_coordinates keeps the stored pair.
+    """
+    paths = write_details(spark, next_details(spark, data_dir, load_time(), quota,
+                                              keep_coordinates=keep_coordinates))
     return read_committed(spark, paths["folder"], "details", schemas.DETAILS)
 
 
