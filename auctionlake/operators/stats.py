@@ -172,3 +172,22 @@ def deposit_ratio_check(catalog: DataFrame, low: float = 0.05, high: float = 0.5
              .when(ratio < F.lit(low), F.lit("low")).when(ratio > F.lit(high), F.lit("high")))
     rows = catalog.select("id", "lot_id", "price", "deposit", ratio.alias("ratio"), issue.alias("issue"))
     return rows.filter(F.col("issue").isNotNull())
+
+
+def geocode_coverage_by_province(details: DataFrame) -> DataFrame:
+    """Per non-empty seller province: detail rows, rows with both coordinates and their share."""
+    rows = details.filter(F.col("seller_province") != "")
+    located = F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
+    agg = rows.groupBy(F.col("seller_province").alias("province")).agg(
+        F.count(F.lit(1)).alias("details"), F.count(F.when(located, 1)).alias("located"))
+    return agg.withColumn("share", F.round(F.col("located") / F.col("details"), 6))
+
+
+def office_schedule(catalog: DataFrame) -> DataFrame:
+    """Auctions per office and start day, from the catalog's start times ('yyyy-MM-dd ...').
+
+    Lots whose start time has no readable date are counted under a NULL day.
+    """
+    day = F.try_to_date(F.substring(F.col("starts_at"), 1, 10), "yyyy-MM-dd")
+    return catalog.groupBy("office_id", day.alias("day")).agg(
+        F.count(F.lit(1)).alias("lots"), F.countDistinct("bid_method").alias("bid_methods"))

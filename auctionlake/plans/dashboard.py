@@ -108,6 +108,16 @@ def seller_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.seller_activity(*_store(spark, data_dir))
 
 
+def geocode_coverage_by_province(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per seller province: details, located details and the located share."""
+    return stats.geocode_coverage_by_province(read_table(spark, data_dir, "lot_details"))
+
+
+def office_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Auctions per office and start day, with the number of bid methods used."""
+    return stats.office_schedule(read_table(spark, data_dir, "catalog_lots"))
+
+
 def deposit_ratio_check(spark: SparkSession, data_dir: str, low: float = 0.05,
                         high: float = 0.5) -> DataFrame:
     """Catalog lots whose deposit is not a plausible share of the limit price."""
@@ -203,3 +213,16 @@ SELECT * FROM (
               WHEN deposit / price < 0.05 THEN 'low' WHEN deposit / price > 0.5 THEN 'high' END AS issue
   FROM catalog_lots) WHERE issue IS NOT NULL
 """
+
+GEOCODE_COVERAGE_BY_PROVINCE_SQL = """
+SELECT seller_province AS province, count(*) AS details,
+       count(*) FILTER (WHERE latitude IS NOT NULL AND longitude IS NOT NULL) AS located,
+       round(count(*) FILTER (WHERE latitude IS NOT NULL AND longitude IS NOT NULL) / count(*), 6) AS share
+FROM lot_details WHERE seller_province <> '' GROUP BY seller_province
+"""
+
+OFFICE_SCHEDULE_SQL = """
+SELECT office_id, TRY_CAST(substr(starts_at, 1, 10) AS DATE) AS day, count(*) AS lots,
+       count(DISTINCT bid_method) AS bid_methods
+FROM catalog_lots GROUP BY 1, 2
+"""

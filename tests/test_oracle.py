@@ -27,6 +27,9 @@ CASES = {
     "detail_worklist": (refresh.detail_worklist, refresh.DETAIL_WORKLIST_SQL),
     "seller_activity": (dashboard.seller_activity, dashboard.SELLER_ACTIVITY_SQL),
     "deposit_ratio_check": (dashboard.deposit_ratio_check, dashboard.DEPOSIT_RATIO_CHECK_SQL),
+    "geocode_coverage_by_province": (dashboard.geocode_coverage_by_province,
+                                     dashboard.GEOCODE_COVERAGE_BY_PROVINCE_SQL),
+    "office_schedule": (dashboard.office_schedule, dashboard.OFFICE_SCHEDULE_SQL),
 }
 
 
