@@ -1,3 +1,5 @@
+"""Decoding landed bodies; every record, address and name below is made up for the test."""
+
 import json
 
 from auctionlake.operators import catalog as cat

@@ -1,3 +1,5 @@
+"""Column cleaners on made-up values."""
+
 from pyspark.sql import functions as F
 
 from auctionlake.functions.dates import parse_date, parse_datetime

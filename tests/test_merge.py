@@ -1,3 +1,5 @@
+"""Merges, paging and ordering; the small rows (including the province names) are made up for the test."""
+
 import datetime as dt
 import json
 

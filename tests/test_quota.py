@@ -1,3 +1,5 @@
+"""Quota admission against the sequential loop; addresses and runs are made up for the test."""
+
 import random
 
 from auctionlake.operators import geocoding as geo
