@@ -183,11 +183,11 @@ def detail_refresh(spark: SparkSession, data_dir: str, quota: int = geo.DEFAULT_
 
 def upsert_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed documents merged into the stored details without a geocoder."""
-    docs = landed.accepted_documents(
-        landed.assess_detail_responses(read_table(spark, data_dir, "detail_responses")))
-    table = merge.upsert_details(read_table(spark, data_dir, "lot_details"),
-                                 det.flatten_details(docs), load_time())
     folder = new_folder(spark, "details")
+    assessed = stage(landed.assess_detail_responses(read_table(spark, data_dir, "detail_responses")),
+                     f"{folder}/_responses")
+    table = merge.upsert_details(read_table(spark, data_dir, "lot_details"),
+                                 det.flatten_details(landed.accepted_documents(assessed)), load_time())
     commit_group(spark, folder, {"details": table})
     return read_committed(spark, folder, "details", schemas.DETAILS)
 
