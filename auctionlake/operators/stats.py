@@ -191,3 +191,12 @@ def office_schedule(catalog: DataFrame) -> DataFrame:
     day = F.try_to_date(F.substring(F.col("starts_at"), 1, 10), "yyyy-MM-dd")
     return catalog.groupBy("office_id", day.alias("day")).agg(
         F.count(F.lit(1)).alias("lots"), F.countDistinct("bid_method").alias("bid_methods"))
+
+
+def deadline_watch(catalog: DataFrame, as_of, days: int = 7) -> DataFrame:
+    """Catalog lots whose deposit deadline ('yyyy-MM-dd') lies within `days` days after as_of."""
+    deadline = F.try_to_date(F.substring(F.col("deposit_deadline"), 1, 10), "yyyy-MM-dd")
+    left = F.datediff(deadline, F.lit(as_of).cast("date"))
+    rows = catalog.select("id", "lot_id", "title", deadline.alias("deposit_deadline"),
+                          left.alias("days_left"))
+    return rows.filter((F.col("days_left") >= 0) & (F.col("days_left") <= days))

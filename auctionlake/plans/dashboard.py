@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from auctionlake.operators import search, stats
 from auctionlake.sources.tables import read_table
@@ -118,6 +119,15 @@ def office_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.office_schedule(read_table(spark, data_dir, "catalog_lots"))
 
 
+def deadline_watch(spark: SparkSession, data_dir: str, as_of=None, days: int = 7) -> DataFrame:
+    """Lots whose deposit deadline falls within `days` days of as_of (default: the day of the
+    catalog's latest load time, one scalar read from the table)."""
+    catalog = read_table(spark, data_dir, "catalog_lots")
+    if as_of is None:
+        as_of = catalog.agg(F.max(F.to_date("scraped_at"))).first()[0]
+    return stats.deadline_watch(catalog, as_of, days)
+
+
 def deposit_ratio_check(spark: SparkSession, data_dir: str, low: float = 0.05,
                         high: float = 0.5) -> DataFrame:
     """Catalog lots whose deposit is not a plausible share of the limit price."""
@@ -226,3 +236,12 @@ SELECT office_id, TRY_CAST(substr(starts_at, 1, 10) AS DATE) AS day, count(*) AS
        count(DISTINCT bid_method) AS bid_methods
 FROM catalog_lots GROUP BY 1, 2
 """
+
+DEADLINE_WATCH_SQL = """
+WITH a AS (SELECT max(CAST(scraped_at AS DATE)) AS as_of FROM catalog_lots),
+d AS (SELECT id, lot_id, title, TRY_CAST(substr(deposit_deadline, 1, 10) AS DATE) AS deposit_deadline
+      FROM catalog_lots)
+SELECT d.id, d.lot_id, d.title, d.deposit_deadline,
+       CAST(date_diff('day', a.as_of, d.deposit_deadline) AS INTEGER) AS days_left
+FROM d, a WHERE date_diff('day', a.as_of, d.deposit_deadline) BETWEEN 0 AND 7
+"""

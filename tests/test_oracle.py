@@ -30,6 +30,7 @@ CASES = {
     "geocode_coverage_by_province": (dashboard.geocode_coverage_by_province,
                                      dashboard.GEOCODE_COVERAGE_BY_PROVINCE_SQL),
     "office_schedule": (dashboard.office_schedule, dashboard.OFFICE_SCHEDULE_SQL),
+    "deadline_watch": (dashboard.deadline_watch, dashboard.DEADLINE_WATCH_SQL),
 }
 
 
