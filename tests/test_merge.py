@@ -197,3 +197,19 @@ def test_sorted_position_across_partitions(spark):
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     order = sorted(rows, key=lambda r: (-r[1], (r[2] is not None, r[2] or ""), r[0]))
     assert got == {r[0]: i + 1 for i, r in enumerate(order)}
+
+
+def test_global_position_levels(spark):
+    from auctionlake.operators.ordering import global_position
+    import random
+    rnd = random.Random(11)
+    rows = [(rnd.randint(1, 4), rnd.randint(0, 5), rnd.randint(1, 9), i) for i in range(2000)]
+    df = spark.createDataFrame(rows, "run_id int, scope_seq int, page int, pos int")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = {r.pos: r.position for r in global_position(
+            df, [("run_id", False), ("scope_seq", True), ("page", False)], [F.col("pos").asc()]).collect()}
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    order = sorted(rows, key=lambda r: (r[0], -r[1], r[2], r[3]))
+    assert got == {r[3]: i + 1 for i, r in enumerate(order)}
