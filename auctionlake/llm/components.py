@@ -14,7 +14,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
     least = both.groupBy("a").agg(F.min("b").alias("low")).select(
         F.col("a"), F.least("a", "low").alias("low"))
     return (both.filter("b > a").join(least, "a")
-            .select(F.col("low").alias("a"), "b").filter("a <> b").distinct())
+            .select(F.col("low").alias("a"), "b").filter("a <> b"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:

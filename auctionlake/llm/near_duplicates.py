@@ -3,8 +3,8 @@
 A document is the set of its distinct word shingles. Documents with equal
 sets become one class first. Every class gets many universal-hash minima;
 classes that agree on a whole band of minima are candidates, one bit of each
-minimum gives a quick estimate, and the links that pass are confirmed on the
-full sets. Groups are the connected components of the confirmed links.
+minimum gives a quick estimate, a parity sketch bounds how far two sets
+differ, and the links that pass are confirmed on the full sets. Groups are the connected components of the confirmed links.
 
 Within a bucket of one band, members are first compared with the bucket's
 smallest member only. What the resulting components leave apart is then
@@ -37,7 +37,9 @@ _FACTORS = _rng.integers(1, 1 << 63, BANDS * ROWS, dtype=np.uint64) * np.uint64(
 _TERMS = _rng.integers(0, 1 << 63, BANDS * ROWS, dtype=np.uint64)
 _PLACES = _rng.integers(1, 1 << 63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
-SKETCH = [f"bits{i}" for i in range(-(-BANDS * ROWS // 64))]
+#: 64-bit numbers in a sketch: first one bit of each minimum, then PARITY_BITS
+#: bits that each tell whether an odd number of shingles falls into their bin.
+SIGNATURE_LONGS, PARITY_BITS = -(-BANDS * ROWS // 64), 1024
 
 
 def shingle_hashes(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -76,7 +78,7 @@ def signatures(docs: DataFrame, shingle_words: int) -> DataFrame:
     """(id, n_shingles, digest1, digest2, bands, sketch) of every document.
 
     The digests are equal for equal sets. bands holds one key a band; sketch
-    one bit of each minimum. Both are null for an empty set.
+    the bits that _alike compares. Both are null for an empty set.
     """
 
     def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -91,7 +93,11 @@ def signatures(docs: DataFrame, shingle_words: int) -> DataFrame:
                 np.cumsum(mixed(shingles + np.uint64(1)), out=sums[1, 1:])
                 digests = (sums[:, bounds[1:]] - sums[:, bounds[:-1]]).view(np.int64)
                 bands = np.zeros((len(n), BANDS), dtype=np.uint64)
-                bits = np.zeros((len(n), len(SKETCH) * 64), dtype=np.uint8)
+                bits = np.zeros((len(n), SIGNATURE_LONGS * 64 + PARITY_BITS), dtype=np.uint8)
+                bins = np.repeat(np.arange(len(n)) * PARITY_BITS, n) + (
+                    shingles & np.uint64(PARITY_BITS - 1)).astype(np.int64)
+                odd = np.bincount(bins, minlength=len(n) * PARITY_BITS) & 1
+                bits[:, SIGNATURE_LONGS * 64:] = odd.reshape(len(n), PARITY_BITS)
                 if some.any():
                     least = _minima(shingles, bounds[:-1][some])
                     grouped = least.reshape(-1, BANDS, ROWS) * _PLACES[:ROWS]
@@ -114,11 +120,22 @@ def _lists(rows: np.ndarray, some: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(ends), pa.array(rows[some].ravel()), mask=pa.array(~some))
 
 
-def _alike(a: str, b: str) -> Column:
-    """Whether two sketches differ in few enough bits."""
-    different = sum((F.bit_count(F.col(f"{a}.{s}").bitwiseXOR(F.col(f"{b}.{s}"))) for s in SKETCH),
-                    F.lit(0))
-    return different <= MOST_DIFFERENT_BITS
+def _alike(a: str, b: str, percent: int) -> Column:
+    """Whether two classes (n_shingles, sketch) may be `percent` percent similar.
+
+    Sets with too different sizes, or whose parity sketches differ in more bits
+    than so similar sets can have shingles apart, are certainly not; too
+    different minima are the only estimate.
+    """
+    def different(longs: range) -> Column:
+        return sum((F.bit_count(F.col(f"{a}.sketch")[i].bitwiseXOR(F.col(f"{b}.sketch")[i]))
+                    for i in longs), F.lit(0))
+
+    n, m = F.col(f"{a}.n_shingles"), F.col(f"{b}.n_shingles")
+    parity = range(SIGNATURE_LONGS, SIGNATURE_LONGS + PARITY_BITS // 64)
+    return ((100 * F.least(n, m) >= percent * F.greatest(n, m))
+            & (different(range(SIGNATURE_LONGS)) <= MOST_DIFFERENT_BITS)
+            & (different(parity) * (100 + percent) <= (n + m) * (100 - percent)))
 
 
 def _confirmed(pairs: DataFrame, docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
@@ -161,8 +178,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     classes = (signed.filter("n_shingles > 0 and id is not null").groupBy(*same)
                .agg(F.min("id").alias("class_id"), F.min_by("bands", "id").alias("bands"),
                     F.min_by("sketch", "id").alias("sketch")))
-    sketches = [F.col("sketch")[i].alias(s) for i, s in enumerate(SKETCH)]
-    classes = staged(classes.select(*same, "class_id", "bands", *sketches), "minhash-classes")
+    classes = staged(classes, "minhash-classes")
 
     members = classes.select(F.explode("bands").alias("band"), F.col("class_id").alias("id"))
     shared = (members.groupBy("band").agg(F.min("id").alias("center"), F.max("id").alias("last"))
@@ -170,11 +186,11 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     buckets = staged(members.join(shared, "band"), "minhash-buckets")
 
     def sketched(name: str) -> DataFrame:
-        return classes.select(F.col("class_id").alias(name), F.struct(*SKETCH).alias(f"sketch_{name}"))
+        return classes.select(F.col("class_id").alias(name), F.struct("n_shingles", "sketch").alias(f"set_{name}"))
 
     stars = (buckets.filter("id <> center").select(F.col("center").alias("a"), F.col("id").alias("b"))
              .distinct().join(sketched("a"), "a").join(sketched("b"), "b")
-             .filter(_alike("sketch_a", "sketch_b")).select("a", "b"))
+             .filter(_alike("set_a", "set_b", percent)).select("a", "b"))
     links = staged(_confirmed(stars, docs, shingle_words, percent), "minhash-links")
     groups = connected_components(links)
 
@@ -185,16 +201,17 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
                                          F.count(F.lit(1)).alias("components"))
                .filter("components > 1").select("band", "main"))
     open_buckets = staged(placed.join(largest, "band").join(
-        sketched("id").withColumnRenamed("sketch_id", "sketch"), "id"), "minhash-open-buckets")
+        sketched("id").withColumnRenamed("set_id", "set"), "id"), "minhash-open-buckets")
     x, y = open_buckets.filter("component <> main").alias("x"), open_buckets.alias("y")
     across = (x.join(y, (F.col("x.band") == F.col("y.band"))
                      & (F.col("x.component") != F.col("y.component"))
                      & ((F.col("y.component") == F.col("y.main")) | (F.col("x.id") < F.col("y.id")))
                      & (F.col("x.id") != F.col("x.center")) & (F.col("y.id") != F.col("y.center"))
-                     & _alike("x.sketch", "y.sketch"))
+                     & _alike("x.set", "y.set", percent))
               .select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct())
     more = staged(_confirmed(across, docs, shingle_words, percent), "minhash-links")
-    groups = connected_components(links.unionAll(more))
+    if not more.isEmpty():
+        groups = connected_components(more.unionAll(groups.select(F.col("component").alias("a"), F.col("id").alias("b"))))
 
     ids = classes.join(groups, classes.class_id == groups.id, "left").select(
         *same, F.coalesce("component", "class_id").alias("found"))

@@ -9,9 +9,7 @@ byte; digests are computed again on the way out, so a damaged payload shows.
 from __future__ import annotations
 
 import base64
-from collections.abc import Iterator
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -69,7 +67,6 @@ def write_archive(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:0
     row without an id is archived as a response without a record id. An empty
     table gives an empty archive.
     """
-    spark = pages.sparkSession
     payload = F.coalesce(F.col("html").cast("string"), F.lit("")).cast("binary")
     pages = pages.select(F.col("page_id").cast("bigint").alias("page_id"),
                          F.col("url").cast("string").alias("url"), payload.alias("payload"))
@@ -117,16 +114,9 @@ def page_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_folder(spark, "page-archive")
     write_archive(table(spark, data_dir, "pages"), folder)
     records = read_archive(spark, folder)
-    summary = records.select(
-        "page_id", F.length("payload").cast("bigint").alias("payload_bytes"), F.sha1("payload").alias("sha1"),
+    digests = base32_sha1(records, "payload", "payload_digest")
+    return digests.select(
+        "page_id", F.length("payload").cast("bigint").alias("payload_bytes"), "payload_digest",
         header_field(F.col("header"), "WARC-Type").alias("record_type"),
         F.regexp_extract(header_field(F.col("header"), "WARC-Refers-To"), r"(-?\d+)>$", 1)
         .cast("bigint").alias("refers_to"), "intact")
-
-    def encoded(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in parts:
-            digests = [base64.b32encode(bytes.fromhex(x)).decode() for x in part.column("sha1").to_pylist()]
-            yield part.set_column(2, "payload_digest", pa.array(digests, pa.string()))
-
-    return summary.mapInArrow(encoded, "page_id bigint, payload_bytes bigint, payload_digest string, "
-                                       "record_type string, refers_to bigint, intact boolean")
