@@ -58,12 +58,8 @@ def slices(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         first = last
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """64-bit hashes of all words, A-Z in lower case, and where each text's words begin.
-
-    Words are runs of bytes other than white space. The second array has one
-    entry more than there are texts.
-    """
+def _word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word of the texts begins and ends."""
     n = len(data)
     solid = np.zeros(n + 2, dtype=bool)
     np.logical_not(_SEPARATOR[data], out=solid[1:-1])
@@ -73,12 +69,45 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     inner = inner[(inner > 0) & (inner < n)]
     begins[inner] = solid[inner + 1]
     ends[inner - 1] = solid[inner]
-    begin, end = np.flatnonzero(begins), np.flatnonzero(ends) + 1
-    power = _base_powers(n)
-    running = np.zeros(n + 1, dtype=np.uint64)
-    np.cumsum(_BYTE_VALUE[_LOWER[data]] * power[0, :n], out=running[1:])
-    hashes = mixed((running[end] - running[begin]) * power[1, begin])
-    return hashes, np.searchsorted(begin, offsets)
+    return np.flatnonzero(begins), np.flatnonzero(ends) + 1
+
+
+def _span_hashes(data: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """64-bit hashes of spans of bytes, from one running sum over all of them."""
+    power = _base_powers(len(data))
+    running = np.zeros(len(data) + 1, dtype=np.uint64)
+    np.cumsum(_BYTE_VALUE[data] * power[0, :len(data)], out=running[1:])
+    return mixed((running[end] - running[begin]) * power[1, begin])
+
+
+def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """64-bit hashes of all words, A-Z in lower case, and where each text's words begin.
+
+    Words are runs of bytes other than white space. The second array has one
+    entry more than there are texts.
+    """
+    begin, end = _word_spans(data, offsets)
+    return _span_hashes(_LOWER[data], begin, end), np.searchsorted(begin, offsets)
+
+
+def line_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Of all lines that have words: hashes, numbers of words, line numbers, and where each text's lines begin.
+
+    Lines end at line feeds and are numbered from 0 in their text, blank ones included.
+    """
+    word, _ = _word_spans(data, offsets)
+    owner = np.searchsorted(offsets, word, side="right") - 1
+    feeds = np.flatnonzero(data == 10)
+    after = np.searchsorted(feeds, word)
+    first = np.ones(len(word), dtype=bool)
+    first[1:] = (after[1:] != after[:-1]) | (owner[1:] != owner[:-1])
+    at = np.flatnonzero(first)
+    owner, after = owner[at], after[at]
+    edges = np.concatenate([[-1], feeds, [len(data)]])
+    begin = np.maximum(edges[after] + 1, offsets[owner])
+    end = np.minimum(edges[after + 1], offsets[owner + 1])
+    return (_span_hashes(data, begin, end), np.diff(np.append(at, len(word))),
+            after - np.searchsorted(feeds, offsets)[owner], np.searchsorted(owner, np.arange(len(offsets))))
 
 
 def distinct_per_text(values: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
