@@ -1,6 +1,6 @@
 """Reproducible shuffling of a corpus into shards.
 
-Rows are numbered in the order of their ids. A Feistel network permutes the
+Rows are numbered as they stand in the table's files. A Feistel network permutes the
 numbers 0 to n - 1: it is a keyed bijection on a power of four, and numbers
 that leave the range are sent through it again until they are back (cycle
 walking). The permuted number alone tells a row's shard and slot, so both can
@@ -13,6 +13,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -58,48 +59,43 @@ def _placed(n: int, seed: int) -> Callable:
     return place
 
 
-def assign_shards(docs: DataFrame, shards: int, seed: int = 17, id_col: str = "doc_id") -> DataFrame:
-    """(id, copy, shard, slot) of every row of docs; copy numbers the rows that share an id from 0.
+def numbered_rows(docs: DataFrame) -> DataFrame:
+    """Adds row_number, from 0 without gaps: files by name, rows in file order.
+
+    The numbers depend on the files alone, not on how a run splits them. docs
+    that are not read straight from files are written first.
+    """
+    position = [F.col("_metadata.file_path").alias("row_file"), F.col("_metadata.row_index").alias("row_at")]
+    try:
+        rows = docs.select("*", *position)
+    except AnalysisException:
+        rows = staged(docs, "rows-to-number").select("*", *position)
+    before = Window.orderBy("row_file").rowsBetween(Window.unboundedPreceding, -1)
+    files = staged(rows.groupBy("row_file").agg(F.count(F.lit(1)).alias("n")).select(
+        "row_file", "n", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("row_offset")), "row-files")
+    return rows.join(files.drop("n"), "row_file").withColumn(
+        "row_number", F.col("row_offset") + F.col("row_at")).drop("row_file", "row_at", "row_offset")
+
+
+def assign_shards(docs: DataFrame, shards: int, seed: int = 17) -> DataFrame:
+    """docs with the shard and slot of every row.
 
     Shards differ by at most one row; slots run from 0 without gaps. The
-    result depends on the ids, the number of shards and the seed alone. Null
-    ids come first. An empty table gives no rows. Only ids are moved.
+    result depends on the table's files, the number of shards and the seed
+    alone. All rows are placed, whatever they hold. An empty table gives none.
     """
-    ids = (docs.groupBy(F.col(id_col).alias("id")).agg(F.count(F.lit(1)).alias("n"))
-           .repartitionByRange("id").sortWithinPartitions("id")
-           .withColumn("part", F.spark_partition_id()).withColumn("at", F.monotonically_increasing_id()))
-    ids = staged(ids, "shard-ids")
-    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (ids.groupBy("part").agg(F.sum("n").alias("rows"))
-               .select("part", F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("offset")))
-    within = Window.partitionBy("part").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
-    total = ids.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    numbered = (ids.withColumn("end", F.sum("n").over(within)).join(F.broadcast(offsets), "part")
-                .withColumn("copy", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("n") - 1)))
-                .withColumn("number", F.col("offset") + F.col("end") - F.col("n") + F.col("copy")))
-    return numbered.withColumn("place", _placed(max(total, 1), seed)("number")).select(
-        F.col("id").alias(id_col), "copy", (F.col("place") % shards).cast("int").alias("shard"),
-        F.floor(F.col("place") / shards).cast("bigint").alias("slot"))
-
-
-def write_shards(docs: DataFrame, folder: str, shards: int, seed: int = 17, id_col: str = "doc_id",
-                 rows_per_file: int = 50_000) -> None:
+    total = docs.count()
+    placed = numbered_rows(docs).withColumn("place", _placed(max(total, 1), seed)("row_number"))
+    return placed.withColumn("shard", (F.col("place") % shards).cast("int")).withColumn(
+        "slot", F.floor(F.col("place") / shards).cast("bigint")).drop("row_number", "place")
+
+
+def write_shards(docs: DataFrame, folder: str, shards: int, seed: int = 17, rows_per_file: int = 50_000) -> None:
     """Writes docs with all columns into one folder per shard, each in slot order.
 
-    Large shards are cut into files of rows_per_file successive slots. Rows
-    that share an id get its places in an order of their contents.
+    Large shards are cut into files of rows_per_file successive slots.
     """
-    places = assign_shards(docs, shards, seed, id_col)
-    unique = places.agg(F.max("copy")).first()[0] in (None, 0)
-    places = places.withColumnsRenamed({id_col: "place_id", "copy": "place_copy"})
-    same = F.col(id_col).eqNullSafe(F.col("place_id"))
-    if unique:
-        placed = docs.join(places, same)
-    else:
-        order = Window.partitionBy(id_col).orderBy(F.xxhash64(*docs.columns))
-        placed = docs.withColumn("row_copy", F.row_number().over(order) - 1).join(
-            places, same & (F.col("row_copy") == F.col("place_copy"))).drop("row_copy")
-    (placed.drop("place_id", "place_copy").withColumn("run", F.floor(F.col("slot") / rows_per_file))
+    (assign_shards(docs, shards, seed).withColumn("run", F.floor(F.col("slot") / rows_per_file))
      .repartition("shard", "run").sortWithinPartitions("shard", "slot").drop("run")
      .write.partitionBy("shard").option("compression", "zstd").parquet(folder))
 

@@ -51,7 +51,7 @@ class WordEncoder:
         vocabulary = self.tokenizer.get_vocab()
         self.after_space = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
         self.after_space[[i for token, i in vocabulary.items() if token.startswith("Ġ")]] = True
-        self.known: dict[str, np.ndarray] = {}
+        self.known: dict[str, bytes] = {}
 
     def _ids(self, texts: list[str]) -> list[np.ndarray]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
@@ -63,8 +63,9 @@ class WordEncoder:
             self.known.clear()
         groups = [words[i:i + 200] for i in range(0, len(words), 200)]
         for group, ids in zip(groups, self._ids(["".join(" " + w for w in group) for group in groups])):
-            starts = np.flatnonzero(self.after_space[ids])
-            self.known.update(zip(group, np.split(ids, starts[1:])))
+            starts = (4 * np.flatnonzero(self.after_space[ids])).tolist()
+            raw = ids.tobytes()
+            self.known.update(zip(group, map(raw.__getitem__, map(slice, starts, [*starts[1:], len(raw)]))))
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of each text, as the tokenizer gives them for the whole text; null counts as empty."""
@@ -79,15 +80,14 @@ class WordEncoder:
         inner[ends[:-1] - ends[0]] = False
         used = np.zeros(len(distinct), dtype=bool)
         used[places[inner]] = True
-        empty = np.zeros(0, dtype=np.uint32)
         wanted = [w for w, u in zip(distinct, used.tolist()) if u and w and not w[0].isspace()]
         new = [w for w in wanted if w not in self.known]
         self._learn(new)
         if len(new) < len(wanted):
             self._learn([w for w in wanted if w not in self.known])
-        pieces = [self.known.get(w, empty) if u else empty for w, u in zip(distinct, used.tolist())]
-        sizes = np.array([len(x) for x in pieces], dtype=np.int64)
-        pool, pool_start = np.concatenate([empty, *pieces]), np.cumsum(sizes) - sizes
+        pieces = [self.known.get(w, b"") if u else b"" for w, u in zip(distinct, used.tolist())]
+        sizes = np.fromiter(map(len, pieces), dtype=np.int64, count=len(pieces)) // 4
+        pool, pool_start = np.frombuffer(b"".join(pieces), dtype=np.uint32), np.cumsum(sizes) - sizes
         opening = self._ids([distinct[i] for i in first.tolist()])
         whole = dict(zip(uneven.tolist(), self._ids(texts.take(pa.array(uneven)).to_pylist())))
         out = []

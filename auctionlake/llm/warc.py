@@ -74,7 +74,7 @@ def write_archive(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:0
 
     (pages.select(digest.alias("digest"), "payload", "page_id")
      .groupBy("digest").agg(F.min_by("payload", "page_id").alias("payload"))
-     .write.parquet(f"{folder}/payloads"))
+     .write.option("compression", "zstd").parquet(f"{folder}/payloads"))
 
     slim = base32_sha1(pages.select("page_id", "url", digest.alias("digest"), "payload",
                                     F.length("payload").cast("bigint").alias("n_bytes")),
@@ -85,15 +85,15 @@ def write_archive(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:0
     records.select("page_id", "digest", _headers(date).alias("header")).write.parquet(f"{folder}/records")
 
 
-def read_archive(spark: SparkSession, folder: str) -> DataFrame:
-    """(page_id, header, payload, intact) of every archived record.
-
-    payload is the full page also for revisits; intact tells whether it still
-    has the digest it was stored under.
-    """
-    payloads = spark.read.parquet(f"{folder}/payloads").withColumn(
+def read_payloads(spark: SparkSession, folder: str) -> DataFrame:
+    """(digest, payload, intact) of every archived payload; intact: it still has the digest it is stored under."""
+    return spark.read.parquet(f"{folder}/payloads").withColumn(
         "intact", F.unhex(F.sha2("payload", 256)) == F.col("digest"))
-    return spark.read.parquet(f"{folder}/records").join(payloads, "digest").drop("digest")
+
+
+def read_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """(page_id, header, payload, intact) of every archived record; payload is the full page also for revisits."""
+    return spark.read.parquet(f"{folder}/records").join(read_payloads(spark, folder), "digest").drop("digest")
 
 
 def record_bytes(header: Column, payload: Column) -> Column:
@@ -110,13 +110,16 @@ def header_field(header: Column, name: str) -> Column:
 
 
 def page_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archives all pages of the data folder and describes each record as read back."""
+    """Archives all pages of the data folder and describes each record as read back.
+
+    A payload is read and digested once, however many records share it.
+    """
     folder = new_folder(spark, "page-archive")
     write_archive(table(spark, data_dir, "pages"), folder)
-    records = read_archive(spark, folder)
-    digests = base32_sha1(records, "payload", "payload_digest")
-    return digests.select(
-        "page_id", F.length("payload").cast("bigint").alias("payload_bytes"), "payload_digest",
-        header_field(F.col("header"), "WARC-Type").alias("record_type"),
-        F.regexp_extract(header_field(F.col("header"), "WARC-Refers-To"), r"(-?\d+)>$", 1)
-        .cast("bigint").alias("refers_to"), "intact")
+    payloads = base32_sha1(read_payloads(spark, folder), "payload", "payload_digest").select(
+        "digest", F.length("payload").cast("bigint").alias("payload_bytes"), "payload_digest", "intact")
+    header = F.col("header")
+    return spark.read.parquet(f"{folder}/records").join(payloads, "digest").select(
+        "page_id", "payload_bytes", "payload_digest", header_field(header, "WARC-Type").alias("record_type"),
+        F.regexp_extract(header_field(header, "WARC-Refers-To"), r"(-?\d+)>$", 1).cast("bigint").alias("refers_to"),
+        "intact")
