@@ -13,8 +13,8 @@ before each part).
 
 from __future__ import annotations
 
+import functools
 import os
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,8 +27,10 @@ from pyspark.sql import functions as F
 from auctionlake.llm.common import staged, table
 from auctionlake.session import new_folder
 
-#: A worker forgets the words it has seen when it knows this many.
-MOST_KNOWN_WORDS = 1_000_000
+#: A worker forgets the words it has seen when it knows this many (about 200 bytes each).
+MOST_KNOWN_WORDS = 600_000
+#: Texts that are encoded at a time.
+BATCH_ROWS = 2_000
 #: A space next to other white space or at the end of a text, where words cannot be encoded one by one.
 UNEVEN_SPACE = r"[\s\p{Z}\x0B\x1C-\x1F\x{85}] | [\s\p{Z}\x0B\x1C-\x1F\x{85}]| $"
 
@@ -103,6 +105,12 @@ class WordEncoder:
         return out
 
 
+@functools.cache
+def word_encoder(tokenizer_file: str) -> WordEncoder:
+    """The encoder of this Python worker, which all its tasks share."""
+    return WordEncoder(tokenizer_file)
+
+
 def pack(ranks: np.ndarray) -> tuple[bytes, bytes]:
     """(control, data) of a document's ranks."""
     extra = (ranks > 0xFF).astype(np.uint8) + (ranks > 0xFFFF) + (ranks > 0xFFFFFF)
@@ -134,16 +142,16 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer_file: str, order: Colum
     under the same path on every executor.
     """
     spark = docs.sparkSession
-    encoders: dict[str, WordEncoder] = {}
     ordered = docs.select((F.col(id_col) if order is None else order).alias("key"),
                           F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     ordered = ordered.repartitionByRange("key").sortWithinPartitions("key", "text").select("doc_id", "text")
 
     def encoded(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = encoders.get(tokenizer_file) or encoders.setdefault(tokenizer_file, WordEncoder(tokenizer_file))
+        encoder = word_encoder(tokenizer_file)
         part_number, start, end = TaskContext.get().partitionId(), 0, np.array([end_id], dtype=np.uint32)
         for part in parts:
-            ids = [np.concatenate([x, end]) for x in encoder.encode(part.column(1))]
+            ids = [np.concatenate([x, end]) for i in range(0, part.num_rows, BATCH_ROWS)
+                   for x in encoder.encode(part.column(1).slice(i, BATCH_ROWS))]
             sizes = np.array([len(x) for x in ids], dtype=np.int64)
             starts = start + np.cumsum(sizes) - sizes
             start += int(sizes.sum())
