@@ -52,10 +52,17 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def store_root(spark: SparkSession) -> str:
-    """Where jobs write their next tables: auctionlake.store.root, else under the checkpoint folder."""
+    """Where jobs write their next tables: auctionlake.store.root, else below spark.checkpoint.dir.
+
+    The configured folder is the same in every application, so a restarted
+    stream finds its progress; the checkpoint folder in use is a new one each time.
+    """
     root = spark.conf.get(STORE_ROOT_CONF, None)
     if root:
         return root.rstrip("/")
+    configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    if configured:
+        return configured.rstrip("/") + "/auctionlake-store"
     return checkpoint_root(spark) + "/auctionlake-store"
 
 
@@ -72,16 +79,3 @@ def reliable(df):
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
-
-
-def spread(df):
-    """df over at least as many partitions as the cluster has task slots.
-
-    CPU-heavy per-row work (JSON checks, HTML parsing) on a few large input
-    files would otherwise run in a few tasks. With enough input splits, the
-    usual case at scale, df is returned unchanged and no shuffle is added.
-    """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df

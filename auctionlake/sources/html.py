@@ -20,7 +20,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from auctionlake.session import spread
 
 # Paths of the listing website: the lot index, and lot detail pages below it.
 LOT_INDEX_PATH = "/lot-lelang"
@@ -56,6 +55,7 @@ class PageParser(HTMLParser):
     def __init__(self, url: str):
         super().__init__(convert_charrefs=True)
         self.url = url
+        self.text: list[str] = []
         self.stack: list[_Element] = []
         self.essential: _Element | None = None
         self.essential_done = False
@@ -102,6 +102,7 @@ class PageParser(HTMLParser):
         return None
 
     def handle_starttag(self, tag, attrs):
+        self._end_text()
         if tag == "tr":
             i = self._last_index({"tr"}, {"table"})
             if i is not None:
@@ -140,16 +141,30 @@ class PageParser(HTMLParser):
         self.stack.append(el)
 
     def handle_startendtag(self, tag, attrs):
+        self._end_text()
         if tag == "a":
             self._anchor(dict(attrs).get("href"))
 
     def handle_endtag(self, tag):
+        self._end_text()
         for i in range(len(self.stack) - 1, -1, -1):
             if self.stack[i].tag == tag:
                 self._close_to(i)
                 return
 
+    def handle_comment(self, data):
+        self._end_text()
+
     def handle_data(self, data):
+        self.text.append(data)
+
+    def _end_text(self):
+        """Takes the text since the last tag as one node; the parser delivers it in pieces around a bare '<'."""
+        if self.text:
+            data, self.text = "".join(self.text), []
+            self._text_node(data)
+
+    def _text_node(self, data):
         if not self._in_essential() or not self.stack:
             return
         for el in reversed(self.stack):
@@ -198,6 +213,7 @@ class PageParser(HTMLParser):
             self.links.append((kind, target))
 
     def result(self) -> dict:
+        self._end_text()
         self._close_to(0)
         return {"has_essential": self.essential is not None, "title_pieces": self.title_pieces,
                 "price_texts": self.price_texts, "rows": self.rows,
@@ -253,7 +269,7 @@ def ship_package(spark) -> None:
     sc = spark.sparkContext
     if id(sc) in _SHIPPED or not sc.master.startswith("local"):
         return
-    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    root = os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
     fd, archive = tempfile.mkstemp(prefix="auctionlake-", suffix=".zip")
     os.close(fd)
     with zipfile.ZipFile(archive, "w") as zf:
@@ -267,7 +283,8 @@ def ship_package(spark) -> None:
 
 
 def url_path(url_col="url"):
-    return F.expr(f"try_parse_url({url_col}, 'PATH')")
+    """The path of an absolute URL, whatever characters it holds; '' without one."""
+    return F.regexp_extract(url_col, r"^[A-Za-z][A-Za-z0-9+.-]*://[^/?#]*([^?#]*)", 1)
 
 
 def page_kinds(pages: DataFrame) -> DataFrame:
@@ -284,4 +301,4 @@ def extract_raw(pages: DataFrame) -> DataFrame:
     ship_package(spark)
     wanted = page_kinds(pages).filter(F.col("page_kind").isNotNull()).select(
         "page_id", "url", "html", "fetched_at")
-    return spread(wanted).mapInArrow(_raw_batches, RAW_DDL)
+    return wanted.mapInArrow(_raw_batches, RAW_DDL)

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from auctionlake import schemas
-from auctionlake.session import spread
 from auctionlake.sources.jsonspec import Arr, Obj, Str, UInt, with_reason
 
 PAGE_KEY = ["run_id", "scope_seq", "page"]
@@ -46,7 +45,13 @@ PROVINCE_RESPONSE_SPEC = Obj({"status": UInt(True), "message": Str(True),
 
 
 def _parsed() -> Column:
-    return F.expr("try_parse_json(body)")
+    """The body as a VARIANT; NULL unless it is exactly one JSON value.
+
+    The parser stops at the end of the first value. Inside an array, anything
+    that follows is either an error or one more element.
+    """
+    return F.expr("""get(filter(array(try_variant_get(
+        try_parse_json(concat('[', body, ',0]')), '$', 'array<variant>')), a -> size(a) = 2), 0)[0]""")
 
 
 def _extract(path: str, dtype) -> Column:
@@ -63,7 +68,7 @@ def assess_catalog_pages(pages: DataFrame) -> DataFrame:
     where they are read and repeats are dropped afterwards, so the shuffle
     moves decoded records (no photos, no raw text), never the raw JSON.
     """
-    checked = with_reason(spread(pages).withColumn("_v", _parsed()), "body", "_v",
+    checked = with_reason(pages.withColumn("_v", _parsed()), "body", "_v",
                           CATALOG_PAGE_SPEC, "_cp")
     ok = F.col("reason").isNull()
     decoded = checked.select(
@@ -115,7 +120,7 @@ def assess_detail_responses(responses: DataFrame) -> DataFrame:
     As for pages, repeats are dropped after decoding: attachments, undeclared
     item fields and the raw text never reach the shuffle.
     """
-    checked = with_reason(spread(responses).withColumn("_v", _parsed()), "body", "_v",
+    checked = with_reason(responses.withColumn("_v", _parsed()), "body", "_v",
                           DETAIL_RESPONSE_SPEC, "_dr", "failed_fetch")
     ok = F.col("reason").isNull()
     decoded = checked.select(*RESPONSE_KEY, "requested_lot_id", "fetched_at", "reason",
@@ -191,7 +196,7 @@ def decode_geocodes(responses: DataFrame) -> DataFrame:
         f"AND {results} IS NOT NULL AND forall({results}, g -> coalesce({good_elem}, false))")
     status = F.expr(f"CASE WHEN {status_ok} THEN variant_get(_v, '$.status', 'string') END")
     first = F.expr(f"get({results}, 0)")
-    parsed = responses.withColumn("_v", F.expr("try_parse_json(body)"))
+    parsed = responses.withColumn("_v", _parsed())
     whole = F.col("body").rlike(r"\}[ \t\n\r]*\z")
     out = parsed.select("address", "fetched_at", F.when(whole, status).alias("status"),
                         first.alias("_g"))

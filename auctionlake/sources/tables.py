@@ -24,11 +24,13 @@ def read_with_schema(spark: SparkSession, path: str, schema: StructType) -> Data
 
     Columns the files lack read as NULL (older exports without coordinates);
     a missing path reads as an empty table with the same columns. Files in
-    sub-folders count too, as landing folders are often split per day or run.
+    sub-folders count too, as landing folders are often split per day or run;
+    folders named column=value give that column, and filters on it skip files.
     """
     jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     fs = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(jvm_path):
         return spark.createDataFrame([], schema)
-    df = spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(path)
+    partitioned = any(s.isDirectory() and "=" in s.getPath().getName() for s in fs.listStatus(jvm_path))
+    df = spark.read.schema(schema).option("recursiveFileLookup", str(not partitioned).lower()).parquet(path)
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
