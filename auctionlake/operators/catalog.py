@@ -127,7 +127,7 @@ def lot_price_history(normalized: DataFrame) -> DataFrame:
         F.max_by("price", F.struct("scope_seq", "page", "pos")).alias("price"))
     prev = F.lag("price").over(Window.partitionBy("lot_id").orderBy("run_id"))
     return per_run.withColumn("previous_price", prev).withColumn(
-        "change", F.col("price") - F.col("previous_price"))
+        "change", F.try_subtract("price", "previous_price"))
 
 
 CHANGE_COLUMNS = sorted(["lot_id", "title", "price", "deposit", "deposit_deadline", "location",

@@ -111,7 +111,8 @@ def office_activity(catalog: DataFrame, details: DataFrame) -> DataFrame:
     return rows.groupBy("office_id").agg(
         F.count(F.lit(1)).alias("lots"),
         F.count(F.when(priced, 1)).alias("priced_lots"),
-        F.coalesce(F.sum(F.when(priced, F.col("price"))), F.lit(0)).cast("bigint").alias("total_price"),
+        F.when(F.count(F.when(priced, 1)) == 0, F.lit(0)).otherwise(
+            F.try_sum(F.when(priced, F.col("price")))).cast("bigint").alias("total_price"),
         F.max("price").alias("max_price"),
         F.count(F.col("_f_lot")).alias("detailed_lots"),
         F.count(F.when(F.col("_located") == 1, 1)).alias("located_lots"))
@@ -154,7 +155,7 @@ def seller_activity(catalog: DataFrame, details: DataFrame) -> DataFrame:
         F.count(F.when(located, 1)).alias("located_details"))
     lots = d.select("seller_org", "lot_id").distinct()
     priced = lots.join(catalog.select("lot_id", "price"), "lot_id").groupBy("seller_org").agg(
-        F.sum("price").alias("total_price"))
+        F.try_sum("price").alias("total_price"))
     out = per_org.join(priced, "seller_org", "left")
     return out.select("seller_org", "details", "lots", "located_details",
                       F.coalesce(F.col("total_price"), F.lit(0)).cast("bigint").alias("total_price"))

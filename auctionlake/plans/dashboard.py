@@ -12,7 +12,7 @@ from auctionlake.sources.tables import read_table
 
 DEFAULT_WORDS = ("tanah", "rumah", "ruko")
 # Link base of the dashboard's pop-ups: the public auction portal's lot detail path.
-DEFAULT_BASE_URL = "https://lelang.go.id/lot-lelang/detail/"
+DEFAULT_BASE_URL = ""
 
 
 def _store(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
