@@ -41,64 +41,59 @@ def month_usage(ledger: DataFrame, month: str | None = None) -> DataFrame:
     return joined.select("month", F.coalesce(F.col("_used"), F.lit(0)).cast("bigint").alias("used"))
 
 
-def _hits(candidates: DataFrame, runs: DataFrame, answers: DataFrame) -> DataFrame:
-    """Candidates with their quota month and whether the address has coordinates."""
-    located = answers.filter(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
-    located = located.select("address", F.lit(True).alias("_hit"))
-    rows = candidates.join(runs.select("run_id", "quota_month"), "run_id")
-    rows = rows.join(located, "address", "left")
-    return rows.withColumn("hit", F.coalesce(F.col("_hit"), F.lit(False))).drop("_hit")
-
-
 def admit_by_quota(candidates: DataFrame, runs: DataFrame, answers: DataFrame, ledger: DataFrame,
-                   quota: int = DEFAULT_QUOTA, salts: int = 64) -> DataFrame:
+                   quota: int = DEFAULT_QUOTA, charged: DataFrame | None = None, salts: int = 64) -> DataFrame:
     """Which candidates may call the geocoder: in (run_id, seq) order per quota month, a row
-    is tried while used + earlier hits < quota, and located when tried and hit.
+    is tried while used + earlier hits < quota, and located when tried and hit. Located
+    rows carry the coordinates of their address.
 
     With R = quota - used, the rows tried are those up to and including the
     R-th hit (all rows if there are fewer hits; none if R <= 0). Only the R-th
     hit's position is needed, so each month keeps at most R hits per salt and
     then R overall: bounded work however many candidates a month has.
+
+    charged (run_id, seq) lists lookups that the ledger already counts. They
+    stay admitted and take nothing from what is left of the quota.
     """
-    rows = _hits(candidates, runs, answers)
-    used = ledger.groupBy("month").agg(F.sum("count").alias("used"))
-    months = rows.select("quota_month").distinct()
-    budget = months.join(used.withColumnRenamed("month", "quota_month"), "quota_month", "left")
-    budget = budget.select("quota_month", (F.lit(quota) - F.coalesce(F.col("used"), F.lit(0)))
-                           .cast("bigint").alias("remaining"))
-    hits = rows.filter("hit").select("quota_month", "run_id", "seq").join(budget, "quota_month")
+    found = F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
+    places = answers.filter(found).select("address", "latitude", "longitude")
+    rows = candidates.join(runs.select("run_id", "quota_month"), "run_id").join(places, "address", "left")
+    if charged is None:
+        rows = rows.withColumn("_paid", F.lit(False))
+    else:
+        rows = rows.join(charged.select("run_id", "seq", F.lit(True).alias("_paid")), ["run_id", "seq"], "left") \
+            .withColumn("_paid", F.coalesce("_paid", F.lit(False)))
+    used = ledger.groupBy(F.col("month").alias("quota_month")).agg(F.sum("count").alias("used"))
+    budget = runs.select("quota_month").distinct().join(used, "quota_month", "left").select(
+        "quota_month", (F.lit(quota) - F.coalesce(F.col("used"), F.lit(0))).cast("bigint").alias("remaining"))
+    hits = rows.filter(found & ~F.col("_paid")).select("quota_month", "run_id", "seq").join(budget, "quota_month")
     salt = F.pmod(F.xxhash64("run_id", "seq"), F.lit(salts))
     per_salt = Window.partitionBy("quota_month", "_salt").orderBy("run_id", "seq")
     local = (hits.withColumn("_salt", salt).withColumn("_r", F.row_number().over(per_salt))
              .filter(F.col("_r") <= F.col("remaining")))
     per_month = Window.partitionBy("quota_month").orderBy("run_id", "seq")
-    ranked = local.withColumn("_k", F.row_number().over(per_month))
-    cutoff = ranked.filter(F.col("_k") == F.col("remaining")).select(
-        "quota_month", F.col("run_id").alias("_cut_run"), F.col("seq").alias("_cut_seq"))
-    limits = budget.join(cutoff, "quota_month", "left")
-    joined = rows.join(limits, "quota_month")
-    upto_cut = (F.col("_cut_run").isNull()
-                | (F.col("run_id") < F.col("_cut_run"))
-                | ((F.col("run_id") == F.col("_cut_run")) & (F.col("seq") <= F.col("_cut_seq"))))
-    tried = (F.col("remaining") > 0) & upto_cut
-    return joined.select("run_id", "seq", "quota_month", "lot_id", "address",
-                         tried.alias("tried"), (tried & F.col("hit")).alias("located"))
-
-
-def enrich_coordinates(documents: DataFrame, candidates: DataFrame, admitted: DataFrame,
-                       answers: DataFrame) -> DataFrame:
+    cutoff = local.withColumn("_k", F.row_number().over(per_month)).filter(F.col("_k") == F.col("remaining"))
+    limits = budget.join(cutoff.select("quota_month", F.struct("run_id", "seq").alias("_cut")), "quota_month", "left")
+    upto_cut = F.col("_cut").isNull() | (F.struct("run_id", "seq") <= F.col("_cut"))
+    tried = F.col("_paid") | ((F.col("remaining") > 0) & upto_cut)
+    located = F.col("tried") & found
+    return (rows.join(limits, "quota_month").withColumn("tried", tried)
+            .select("run_id", "seq", "quota_month", "lot_id", "address", "tried", located.alias("located"),
+                    F.when(located, F.col("latitude")).alias("latitude"),
+                    F.when(located, F.col("longitude")).alias("longitude")))
+
+
+def enrich_coordinates(documents: DataFrame, admitted: DataFrame) -> DataFrame:
     """Every accepted document with coordinates when its address was admitted and found."""
     docs = documents.select("run_id", "seq", F.col("doc.id").alias("id"),
                             F.col("doc.lotLelangId").alias("lot_id"))
-    cand = candidates.select("run_id", "seq", "address")
-    adm = admitted.select("run_id", "seq", "located")
-    coords = answers.select(F.col("address").alias("_a"), "latitude", "longitude")
-    rows = docs.join(cand, ["run_id", "seq"], "left").join(adm, ["run_id", "seq"], "left")
-    rows = rows.join(coords, rows["address"] == coords["_a"], "left")
-    ok = F.coalesce(F.col("located"), F.lit(False))
-    return rows.select("run_id", "seq", "id", "lot_id", "address",
-                       F.when(ok, F.col("latitude")).alias("latitude"),
-                       F.when(ok, F.col("longitude")).alias("longitude"))
+    found = admitted.select("run_id", "seq", "address", "latitude", "longitude")
+    return docs.join(found, ["run_id", "seq"], "left")
+
+
+def uncharged(admitted: DataFrame, charged: DataFrame | None) -> DataFrame:
+    """The admissions that the ledger does not count yet."""
+    return admitted if charged is None else admitted.join(charged, ["run_id", "seq"], "left_anti")
 
 
 def run_report(assessed: DataFrame, admitted: DataFrame) -> DataFrame:

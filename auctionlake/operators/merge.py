@@ -45,14 +45,13 @@ def upsert_details(current: DataFrame, flat: DataFrame, run_ts: dt.datetime,
     tool always did. With keep_coordinates, a refreshed row that got no
     coordinates keeps the stored pair instead.
     """
-    rows = flat
+    winners = last_arrival(flat, "id", ["run_id", "seq"])
     if coordinates is not None:
-        rows = rows.join(coordinates.select("run_id", "seq", "latitude", "longitude"),
-                         ["run_id", "seq"], "left")
+        winners = winners.join(coordinates.select("run_id", "seq", "latitude", "longitude"),
+                               ["run_id", "seq"], "left")
     else:
-        rows = rows.withColumn("latitude", F.lit(None).cast("double")) \
+        winners = winners.withColumn("latitude", F.lit(None).cast("double")) \
             .withColumn("longitude", F.lit(None).cast("double"))
-    winners = last_arrival(rows, "id", ["run_id", "seq"])
     winners = winners.withColumn("scraped_at", F.lit(run_ts).cast("timestamp_ntz"))
     if keep_coordinates:
         stored = current.select("id", F.col("latitude").alias("_lat"), F.col("longitude").alias("_lng"))
@@ -77,15 +76,21 @@ def key_violations(table: DataFrame) -> DataFrame:
                         F.array(F.col("id")).alias("ids"), "rows"))
     pairs = (table.filter(F.col("lot_id").isNotNull()).groupBy("lot_id", "id")
              .agg(F.count(F.lit(1)).alias("_n")))
-    per_lot = pairs.groupBy("lot_id").agg(
-        F.count(F.col("id")).alias("_ids"), F.sum("_n").alias("rows"),
-        F.array_sort(F.collect_list(F.col("id"))).alias("ids"))
-    shared = (per_lot.filter(F.col("_ids") > 1)
-              .select(F.lit("lot_under_two_ids").alias("kind"), F.col("lot_id").alias("value"),
-                      F.array_compact("ids").alias("ids"), F.col("rows").cast("bigint")))
+    several = pairs.groupBy("lot_id").agg(F.count("id").alias("_ids")).filter(F.col("_ids") > 1)
+    shared = (pairs.join(several, "lot_id", "left_semi").groupBy("lot_id")
+              .agg(F.array_sort(F.collect_list("id")).alias("ids"), F.sum("_n").alias("rows"))
+              .select(F.lit("lot_under_two_ids").alias("kind"), F.col("lot_id").alias("value"), "ids", "rows"))
     return null_ids.unionByName(repeated).unionByName(shared)
 
 
+def keys_hold(table: DataFrame) -> bool:
+    """Whether key_violations would find nothing; ids are only counted, never gathered."""
+    pairs = table.groupBy("id", "lot_id").agg(F.count(F.lit(1)).alias("n"))
+    ids = pairs.groupBy("id").agg(F.sum("n").alias("n")).filter("id is null or n > 1")
+    lots = pairs.groupBy("lot_id").agg(F.count("id").alias("n")).filter("lot_id is not null and n > 1")
+    return ids.select("n").unionAll(lots.select("n")).isEmpty()
+
+
 def detailed_lot_ids(details: DataFrame) -> DataFrame:
     return details.select(F.col("lot_id").alias("_lot")).distinct()
 

@@ -5,13 +5,14 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from auctionlake.operators import details as det
 from auctionlake.operators import geocoding as geo
 from auctionlake.sources import landed
 from auctionlake.session import reliable
-from auctionlake.sources.store import stage
-from auctionlake.sources.tables import read_table
+from auctionlake.sources.store import path_exists, stage
+from auctionlake.sources.tables import read_table, table_path
 
 
 @dataclass
@@ -23,14 +24,29 @@ class GeocodeRun:
     runs: DataFrame
     answers: DataFrame
     ledger: DataFrame
+    charged: DataFrame | None
     admitted: DataFrame
 
+    @property
+    def new_admissions(self) -> DataFrame:
+        return geo.uncharged(self.admitted, self.charged)
+
 
 def geocode_run(spark: SparkSession, data_dir: str, quota: int = geo.DEFAULT_QUOTA,
-                staging: str | None = None) -> GeocodeRun:
+                staging: str | None = None, ledger: DataFrame | None = None,
+                charged: DataFrame | None = None, detailed: DataFrame | None = None) -> GeocodeRun:
     """All geocoding tables of one pass; with a staging folder the decoded batch and the
-    admission result are written once and read back, so several outputs share them."""
+    admission result are written once and read back, so several outputs share them.
+
+    ledger and charged default to the stored ledger and to the stored list of
+    lookups it counts, if there is one. With detailed, a details table, only
+    responses to lots that it lacks are processed.
+    """
     responses = read_table(spark, data_dir, "detail_responses")
+    runs = geo.stamp_run(responses)
+    if detailed is not None:
+        responses = responses.join(detailed.select(F.col("lot_id").alias("requested_lot_id")),
+                                   "requested_lot_id", "left_anti").select(responses.columns)
     assessed = landed.assess_detail_responses(responses)
     if staging:
         assessed = stage(assessed, f"{staging}/assessed")
@@ -38,14 +54,16 @@ def geocode_run(spark: SparkSession, data_dir: str, quota: int = geo.DEFAULT_QUO
         assessed = reliable(landed.slim_assessment(assessed))
     documents = landed.accepted_documents(assessed)
     candidates = det.geocode_candidates(documents)
-    runs = geo.stamp_run(assessed)
     answers = reliable(geo.latest_geocode_answers(
         landed.decode_geocodes(read_table(spark, data_dir, "geocode_responses"))))
-    ledger = read_table(spark, data_dir, "geocode_stats")
-    admitted = geo.admit_by_quota(candidates, runs, answers, ledger, quota)
+    if ledger is None:
+        ledger = read_table(spark, data_dir, "geocode_stats")
+        if path_exists(spark, table_path(data_dir, "geocode_charges")):
+            charged = read_table(spark, data_dir, "geocode_charges")
+    admitted = geo.admit_by_quota(candidates, runs, answers, ledger, quota, charged)
     if staging:
         admitted = stage(admitted, f"{staging}/admitted")
-    return GeocodeRun(assessed, documents, candidates, runs, answers, ledger, admitted)
+    return GeocodeRun(assessed, documents, candidates, runs, answers, ledger, charged, admitted)
 
 
 def latest_geocode_answers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +83,7 @@ def admit_by_quota(spark: SparkSession, data_dir: str, quota: int = geo.DEFAULT_
 def enrich_coordinates(spark: SparkSession, data_dir: str,
                        quota: int = geo.DEFAULT_QUOTA) -> DataFrame:
     g = geocode_run(spark, data_dir, quota)
-    return geo.enrich_coordinates(g.documents, g.candidates, g.admitted, g.answers)
+    return geo.enrich_coordinates(g.documents, g.admitted)
 
 
 def run_report(spark: SparkSession, data_dir: str, quota: int = geo.DEFAULT_QUOTA) -> DataFrame:
@@ -80,13 +98,13 @@ def month_usage(spark: SparkSession, data_dir: str, month: str | None = None) ->
 def quota_replay_by_month(spark: SparkSession, data_dir: str,
                           quota: int = geo.DEFAULT_QUOTA) -> DataFrame:
     g = geocode_run(spark, data_dir, quota)
-    return geo.quota_replay_by_month(g.admitted, g.ledger)
+    return geo.quota_replay_by_month(g.new_admissions, g.ledger)
 
 
 def add_geocode_usage(spark: SparkSession, data_dir: str,
                       quota: int = geo.DEFAULT_QUOTA) -> DataFrame:
     g = geocode_run(spark, data_dir, quota)
-    return geo.add_geocode_usage(g.ledger, g.admitted)
+    return geo.add_geocode_usage(g.ledger, g.new_admissions)
 
 
 def geocode_address_reuse(spark: SparkSession, data_dir: str) -> DataFrame:

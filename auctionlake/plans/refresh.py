@@ -23,9 +23,9 @@ from auctionlake.operators import geocoding as geo
 from auctionlake.operators import merge, stats
 from auctionlake.operators.provinces import inputs_frame, resolve_provinces
 from auctionlake.plans.geocoding import geocode_run
-from auctionlake.session import new_folder
+from auctionlake.session import new_folder, reliable, store_root
 from auctionlake.sources import landed
-from auctionlake.sources.store import commit_group, read_committed, stage, write_table
+from auctionlake.sources.store import commit_group, latest_group, read_committed, stage, write_table
 from auctionlake.sources.tables import read_table, read_with_schema
 
 log = logging.getLogger(__name__)
@@ -62,23 +62,20 @@ def next_catalog(pages: DataFrame, current: DataFrame, run_ts: dt.datetime,
 
 def write_catalog(spark: SparkSession, table: DataFrame, rejects: DataFrame,
                   name: str = "catalog", fail_on_violation: bool = True) -> DataFrame:
-    """Gate on key_violations, then commit the catalog and quarantine in a new folder.
+    """Check the keys, then commit the catalog and quarantine in a new folder.
 
-    The table is staged first, so the key check and the commit read the same
-    files. With violations nothing is committed: the job fails, or, with
-    fail_on_violation=False, returns the staged table uncommitted.
+    With violations nothing is written and the job fails; or, with
+    fail_on_violation=False, the table is written but not committed.
     """
+    valid = merge.keys_hold(reliable(table.select("id", "lot_id")))
+    if not valid and fail_on_violation:
+        raise KeyViolationError("the next catalog holds NULL or repeated ids, or a lot id under two ids")
     folder = new_folder(spark, name)
-    staged = f"{folder}/_staged"
-    write_table(table, staged)
-    written = read_with_schema(spark, staged, schemas.CATALOG)
-    if not merge.key_violations(written).isEmpty():
-        if fail_on_violation:
-            raise KeyViolationError(
-                "the next catalog holds NULL or repeated ids, or a lot id under two ids")
-        log.warning("key violations in %s: the table is not committed", staged)
-        return written
-    commit_group(spark, folder, {"catalog": written, "quarantine": rejects})
+    if not valid:
+        log.warning("key violations: the catalog in %s is not committed", folder)
+        write_table(table, f"{folder}/catalog")
+        return read_with_schema(spark, f"{folder}/catalog", schemas.CATALOG)
+    commit_group(spark, folder, {"catalog": table, "quarantine": rejects})
     return read_committed(spark, folder, "catalog", schemas.CATALOG)
 
 
@@ -86,21 +83,30 @@ class RejectedPagesError(RuntimeError):
     """A strict catalog refresh met rejected pages; nothing was written."""
 
 
+def current_catalog(spark: SparkSession, data_dir: str, resume: bool) -> DataFrame:
+    """The stored catalog; with resume, the one that was committed last, if any."""
+    folder = latest_group(spark, f"{store_root(spark)}/catalog") if resume else None
+    if folder:
+        return read_committed(spark, folder, "catalog", schemas.CATALOG)
+    return read_table(spark, data_dir, "catalog_lots")
+
+
 def catalog_refresh(spark: SparkSession, data_dir: str, strict: bool = False,
-                    categories: Sequence[str] | None = None,
-                    provinces: Sequence[str] | None = None, max_pages: int = 0) -> DataFrame:
+                    categories: Sequence[str] | None = None, provinces: Sequence[str] | None = None,
+                    max_pages: int = 0, resume: bool = False) -> DataFrame:
     """Every landed catalog page merged into the stored catalog (pages cut per scope).
 
     Rejected pages are quarantined; with strict, any rejected page fails the run
     before anything is written, as one bad page aborted the original tool.
     With categories or provinces (names or ids, resolved against the landed
-    province lookups) only pages requested for that scope are merged.
+    province lookups) only pages requested for that scope are merged. With
+    resume the run builds on the catalog that was committed last.
     """
     pages = read_table(spark, data_dir, "catalog_pages")
     if categories is not None or provinces:
         ids = resolved_province_ids(spark, data_dir, provinces) if provinces else ()
         pages = cat.scope_pages(pages, cat.DEFAULT_CATEGORIES if categories is None else categories, ids)
-    table, rejects = next_catalog(pages, read_table(spark, data_dir, "catalog_lots"), load_time(),
+    table, rejects = next_catalog(pages, current_catalog(spark, data_dir, resume), load_time(),
                                   staging=new_folder(spark, "staging"), max_pages=max_pages)
     if strict and not rejects.isEmpty():
         raise RejectedPagesError("landed catalog pages were rejected; see landing_quarantine")
@@ -130,7 +136,7 @@ def key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     table, _ = next_catalog(read_table(spark, data_dir, "catalog_pages"),
                             read_table(spark, data_dir, "catalog_lots"), load_time(), cut=False,
                             staging=new_folder(spark, "staging"))
-    return merge.key_violations(table)
+    return merge.key_violations(reliable(table.select("id", "lot_id")))
 
 
 # ---------------------------------------------------------------- details
@@ -139,29 +145,42 @@ def key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 class DetailRefresh:
     details: DataFrame
     ledger: DataFrame
+    charges: DataFrame
     report: DataFrame
     quarantine: DataFrame
 
 
 def next_details(spark: SparkSession, data_dir: str, run_ts: dt.datetime,
-                 quota: int = geo.DEFAULT_QUOTA, current: DataFrame | None = None,
-                 keep_coordinates: bool = False) -> DetailRefresh:
-    """Decode, geocode under the quota, and merge every landed detail response."""
-    g = geocode_run(spark, data_dir, quota, staging=new_folder(spark, "staging"))
-    coords = geo.enrich_coordinates(g.documents, g.candidates, g.admitted, g.answers)
-    flat = det.flatten_details(g.documents)
-    stored = read_table(spark, data_dir, "lot_details") if current is None else current
-    table = merge.upsert_details(stored, flat, run_ts, coords, keep_coordinates)
-    ledger = geo.add_geocode_usage(g.ledger, g.admitted)
-    return DetailRefresh(table, ledger, geo.run_report(g.assessed, g.admitted),
-                         landed.detail_rejects(g.assessed))
+                 quota: int = geo.DEFAULT_QUOTA, keep_coordinates: bool = False,
+                 pending_only: bool = False, resume: bool = False) -> DetailRefresh:
+    """Decode, geocode under the quota, and merge landed detail responses.
+
+    With pending_only, only responses to lots without stored details count.
+    With resume the run builds on the details, ledger and charges that were
+    committed last; a lookup charged then is not charged again.
+    """
+    folder = latest_group(spark, f"{store_root(spark)}/details") if resume else None
+    ledger = charged = None
+    if folder:
+        stored = read_committed(spark, folder, "details", schemas.DETAILS)
+        ledger = read_committed(spark, folder, "ledger", schemas.LEDGER)
+        charged = read_committed(spark, folder, "charges", schemas.CHARGES)
+    else:
+        stored = read_table(spark, data_dir, "lot_details")
+    g = geocode_run(spark, data_dir, quota, staging=new_folder(spark, "staging"), ledger=ledger,
+                    charged=charged, detailed=stored if pending_only else None)
+    table = merge.upsert_details(stored, det.flatten_details(g.documents), run_ts, g.admitted, keep_coordinates)
+    charges = g.new_admissions.filter("located").select("run_id", "seq", "quota_month")
+    return DetailRefresh(table, geo.add_geocode_usage(g.ledger, g.new_admissions),
+                         charges if g.charged is None else charges.unionByName(g.charged),
+                         geo.run_report(g.assessed, g.admitted), landed.detail_rejects(g.assessed))
 
 
 def write_details(spark: SparkSession, refresh: DetailRefresh) -> dict[str, str]:
-    """Details, ledger and quarantine land in one committed folder; run counts are printed."""
+    """Details, ledger, charges and quarantine land in one committed folder; run counts are printed."""
     folder = new_folder(spark, "details")
     paths = commit_group(spark, folder, {"details": refresh.details, "ledger": refresh.ledger,
-                                         "quarantine": refresh.quarantine})
+                                         "charges": refresh.charges, "quarantine": refresh.quarantine})
     for row in refresh.report.orderBy("run_id").toLocalIterator():
         print(f"run {row.run_id}: {row.saved} saved, {row.failed} failed, {row.geocoded} geocoded",
               flush=True)
@@ -170,20 +189,22 @@ def write_details(spark: SparkSession, refresh: DetailRefresh) -> dict[str, str]
 
 
 def detail_refresh(spark: SparkSession, data_dir: str, quota: int = geo.DEFAULT_QUOTA,
-                   keep_coordinates: bool = False) -> DataFrame:
+                   keep_coordinates: bool = False, pending_only: bool = False,
+                   resume: bool = False) -> DataFrame:
     """Detail run over all landed responses; returns the next details table.
 
     Refreshed rows without a located geocode lose stored coordinates, as the
-    tool always did, unless keep_coordinates keeps the stored pair.
+    tool always did, unless keep_coordinates keeps the stored pair. See
+    next_details for pending_only and resume.
     """
-    paths = write_details(spark, next_details(spark, data_dir, load_time(), quota,
-                                              keep_coordinates=keep_coordinates))
+    paths = write_details(spark, next_details(spark, data_dir, load_time(), quota, keep_coordinates,
+                                              pending_only, resume))
     return read_committed(spark, paths["folder"], "details", schemas.DETAILS)
 
 
 def upsert_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed documents merged into the stored details without a geocoder."""
-    folder = new_folder(spark, "details")
+    folder = new_folder(spark, "details-without-ledger")
     assessed = stage(landed.assess_detail_responses(read_table(spark, data_dir, "detail_responses")),
                      f"{folder}/_responses")
     table = merge.upsert_details(read_table(spark, data_dir, "lot_details"),
@@ -225,15 +246,17 @@ def read_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_with_schema(spark, f"{data_dir.rstrip('/')}/lot_details.parquet", schemas.DETAILS)
 
 
-def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Catalog refresh, detail refresh and export; returns store_stats of the next tables."""
-    run_ts = load_time()
-    table, rejects = next_catalog(read_table(spark, data_dir, "catalog_pages"),
-                                  read_table(spark, data_dir, "catalog_lots"), run_ts,
-                                  staging=new_folder(spark, "staging"))
-    catalog = write_catalog(spark, table, rejects)
-    paths = write_details(spark, next_details(spark, data_dir, run_ts))
-    details = read_committed(spark, paths["folder"], "details", schemas.DETAILS)
+def full_refresh(spark: SparkSession, data_dir: str, categories: Sequence[str] | None = None,
+                 provinces: Sequence[str] | None = None, max_pages: int = 0,
+                 quota: int = geo.DEFAULT_QUOTA, pending_only: bool = False, resume: bool = False) -> DataFrame:
+    """Catalog refresh, detail refresh and export; returns store_stats of the next tables.
+
+    The options are those of catalog_refresh and detail_refresh. A quota of 0
+    runs without a geocoder: nothing new is located or charged.
+    """
+    catalog = catalog_refresh(spark, data_dir, categories=categories, provinces=provinces,
+                              max_pages=max_pages, resume=resume)
+    details = detail_refresh(spark, data_dir, quota, pending_only=pending_only, resume=resume)
     export_tables(spark, catalog, details)
     return stats.store_stats(catalog, details)
 

@@ -39,6 +39,7 @@ PROPERTIES = _struct(("id", S), ("url", S), ("title", S), ("price", S), ("collat
                      ("auction_deadline", TS), ("auction_code", S), ("auction_by", S),
                      ("auction_zone", S), ("auction_date", S))
 LEDGER = _struct(("month", S), ("count", I))
+CHARGES = _struct(("run_id", L), ("seq", I), ("quota_month", S))
 
 TABLE_SCHEMAS = {
     "catalog_pages": CATALOG_PAGES,
@@ -50,6 +51,7 @@ TABLE_SCHEMAS = {
     "lot_details": DETAILS,
     "property_records": PROPERTIES,
     "geocode_stats": LEDGER,
+    "geocode_charges": CHARGES,
 }
 
 # Field names of the listing API's JSON records, in declaration order.

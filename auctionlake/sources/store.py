@@ -51,6 +51,13 @@ def is_committed(spark: SparkSession, folder: str) -> bool:
     return path_exists(spark, f"{folder}/{COMMIT_MARKER}")
 
 
+def latest_group(spark: SparkSession, root: str) -> str | None:
+    """The folder below root that was committed last."""
+    fs, pattern = _fs(spark, f"{root}/*/{COMMIT_MARKER}")
+    newest = max(fs.globStatus(pattern) or [], key=lambda m: m.getModificationTime(), default=None)
+    return str(newest.getPath().getParent()) if newest else None
+
+
 def read_committed(spark: SparkSession, folder: str, name: str, schema: StructType) -> DataFrame:
     if not is_committed(spark, folder):
         raise FileNotFoundError(f"{folder} has no committed tables")

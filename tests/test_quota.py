@@ -64,3 +64,18 @@ def test_quota_matches_sequential_loop(spark):
         got, usage = run_case(spark, cands, runs, located, ledger, quota)
         assert got == expected, case
         assert {m: c for m, c in usage.items()} == {m: used.get(m, 0) for m in usage}, case
+
+
+def test_charged_lookups_take_no_quota_again(spark):
+    # The ledger counts h1 of the first run already; one of two lookups is left for the new rows.
+    cands = spark.createDataFrame([(1, 1, "L1", "h1"), (1, 2, "L2", "m"), (2, 1, "L3", "h1"), (2, 2, "L4", "h2")], CAND)
+    runs = spark.createDataFrame([(1, "2026-02"), (2, "2026-02")], "run_id bigint, quota_month string")
+    answers = spark.createDataFrame([("h1", 1.0, 2.0), ("h2", 3.0, 4.0)], "address string, latitude double, longitude double")
+    ledger = spark.createDataFrame([("2026-02", 1)], "month string, count int")
+    charged = spark.createDataFrame([(1, 1)], "run_id bigint, seq int")
+    admitted = geo.admit_by_quota(cands, runs, answers, ledger, 2, charged)
+    got = {(r.run_id, r.seq): (r.tried, r.located, r.latitude) for r in admitted.collect()}
+    assert got == {(1, 1): (True, True, 1.0), (1, 2): (True, False, None),
+                   (2, 1): (True, True, 1.0), (2, 2): (False, False, None)}
+    usage = geo.add_geocode_usage(ledger, geo.uncharged(admitted, charged)).collect()
+    assert [tuple(r) for r in usage] == [("2026-02", 2)]
