@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import functools
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -33,6 +34,10 @@ MOST_KNOWN_WORDS = 600_000
 BATCH_ROWS = 2_000
 #: A space next to other white space or at the end of a text, where words cannot be encoded one by one.
 UNEVEN_SPACE = r"[\s\p{Z}\x0B\x1C-\x1F\x{85}] | [\s\p{Z}\x0B\x1C-\x1F\x{85}]| $"
+#: A letter of most Latin alphabets before an ASCII character other than a letter or a space: a token always ends between them.
+LETTER_END = r"([A-Za-z\x{C0}-\x{D6}\x{D8}-\x{F6}\x{F8}-\x{17F}])([\x00-\x1F!-@\[-`{-\x7F])"
+#: Marks what follows a word without a space. Texts that have this character are encoded whole.
+GLUED = "\x01"
 
 #: For each control byte, the bytes that its four ranks take.
 LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3) + 1
@@ -42,7 +47,8 @@ class WordEncoder:
     """Encodes texts with a byte-level BPE tokenizer, each distinct word once.
 
     Such a tokenizer never joins a word with the space after it, so a text's
-    ids are those of its words, each with the space before it.
+    ids are those of its words, each with the space before it. Nor does it join
+    letters with the punctuation after them, which counts as a word of its own.
     """
 
     def __init__(self, tokenizer_file: str):
@@ -53,6 +59,8 @@ class WordEncoder:
         vocabulary = self.tokenizer.get_vocab()
         self.after_space = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
         self.after_space[[i for token, i in vocabulary.items() if token.startswith("Ġ")]] = True
+        added = [re.escape(token.content) for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.uneven = "|".join([UNEVEN_SPACE, GLUED, *added])
         self.known: dict[str, bytes] = {}
 
     def _ids(self, texts: list[str]) -> list[np.ndarray]:
@@ -63,6 +71,9 @@ class WordEncoder:
         """Encodes new words, many at a time; a word begins where a token begins with a space."""
         if len(self.known) > MOST_KNOWN_WORDS:
             self.known.clear()
+        glued = [w for w in words if w[0] == GLUED]
+        self.known.update(zip(glued, (ids.tobytes() for ids in self._ids([w[1:] for w in glued]))))
+        words = [w for w in words if w[0] != GLUED]
         groups = [words[i:i + 200] for i in range(0, len(words), 200)]
         for group, ids in zip(groups, self._ids(["".join(" " + w for w in group) for group in groups])):
             starts = (4 * np.flatnonzero(self.after_space[ids])).tolist()
@@ -72,11 +83,11 @@ class WordEncoder:
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of each text, as the tokenizer gives them for the whole text; null counts as empty."""
         texts = texts.cast(pa.large_string()).fill_null("")
-        uneven = np.flatnonzero(pc.match_substring_regex(texts, UNEVEN_SPACE).to_numpy(zero_copy_only=False))
-        words = pc.split_pattern(texts, " ")
+        uneven = np.flatnonzero(pc.match_substring_regex(texts, self.uneven).to_numpy(zero_copy_only=False))
+        words = pc.split_pattern(pc.replace_substring_regex(texts, LETTER_END, rf"\1 {GLUED}\2"), " ")
         ends = words.offsets.to_numpy()
         coded = words.flatten().dictionary_encode()
-        distinct, places = coded.dictionary.to_pylist(), coded.indices.to_numpy()
+        distinct, places = coded.dictionary.to_numpy(zero_copy_only=False).tolist(), coded.indices.to_numpy()
         first = places[ends[:-1] - ends[0]]
         inner = np.ones(len(places), dtype=bool)
         inner[ends[:-1] - ends[0]] = False
@@ -111,6 +122,14 @@ def word_encoder(tokenizer_file: str) -> WordEncoder:
     return WordEncoder(tokenizer_file)
 
 
+def all_ids(column: pa.Array) -> np.ndarray:
+    """The ids of all rows of a binary column, end to end."""
+    ends = np.frombuffer(column.buffers()[1], dtype=np.int32)[column.offset:column.offset + len(column) + 1]
+    if not len(column) or ends[0] == ends[-1]:
+        return np.zeros(0, dtype=np.uint32)
+    return np.frombuffer(column.buffers()[2], dtype=np.uint8)[ends[0]:ends[-1]].view(np.uint32)
+
+
 def pack(ranks: np.ndarray) -> tuple[bytes, bytes]:
     """(control, data) of a document's ranks."""
     extra = (ranks > 0xFF).astype(np.uint8) + (ranks > 0xFFFF) + (ranks > 0xFFFFFF)
@@ -166,11 +185,10 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer_file: str, order: Colum
     def counted(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1, dtype=np.int64)
         for part in parts:
-            for ids in part.column(0):
-                counts = np.bincount(np.frombuffer(ids.as_py(), dtype=np.uint32))
-                if len(counts) > len(total):
-                    total = np.pad(total, (0, len(counts) - len(total)))
-                total[:len(counts)] += counts
+            counts = np.bincount(all_ids(part.column(0)))
+            if len(counts) > len(total):
+                total = np.pad(total, (0, len(counts) - len(total)))
+            total[:len(counts)] += counts
         seen = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["id", "n"])
 

@@ -7,6 +7,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from auctionlake.llm import (decontamination, licenses, line_runs, mixing, near_duplicates, quality, search,
@@ -87,6 +88,15 @@ def test_tokens_come_back_as_the_tokenizer_gives_them(spark, docs, texts, empty)
     assert tokens.token_summary(empty, path).count() == 0
 
 
+def test_words_and_punctuation_learned_apart_give_the_ids_of_whole_texts():
+    path, rng = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), random.Random(5)
+    texts = ["so,\u0301 d'été; we'll 1st st1 a_b", "x\x01, y", "an <|endoftext|> b<|endoftext|>,", "д,日本. ǅ, a×b", " ", ""]
+    texts += ["".join(rng.choices("ab é,.'\n$1×д\u0301sT日", k=rng.randrange(40))) for _ in range(3000)]
+    encoder = tokens.WordEncoder(path)
+    expected = [x.ids for x in encoder.tokenizer.encode_batch(texts, add_special_tokens=False)]
+    assert [x.tolist() for x in encoder.encode(pa.array(texts))] == expected
+
+
 def test_packed_ranks_round_trip():
     ranks = np.array([0, 255, 256, 65535, 65536, 2**24 - 1, 2**24, 2**32 - 1, 5], dtype=np.uint32)
     for n in range(len(ranks) + 1):
