@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from auctionlake.functions.text import signed_int32, strict_amount
+from auctionlake.session import reliable
 
 ARRIVAL = ["run_id", "scope_seq", "page", "pos"]
 SCOPE = ["run_id", "scope_seq"]
@@ -162,40 +163,28 @@ def lot_version_regressions(records: DataFrame) -> DataFrame:
     return out.filter(F.col("version") < F.col("previous_version"))
 
 
-def late_landings(pages: DataFrame, bucket_seconds: int = 86400) -> DataFrame:
+def late_landings(pages: DataFrame) -> DataFrame:
     """Pages that landed after a run with a larger id had started; overtaken_by is the largest.
 
-    With M(t) the largest run id whose start is before t, a page is late when
-    M(landed_at) exceeds its own run id. Run starts form a step function over
-    time whose intervals (start, next start] are matched to pages by an
-    equi-join on time buckets, so no page is compared with every run.
+    Pages and run starts are sorted by time together, in ranges of about equal
+    size, and the largest started run id is carried along each range and on to
+    the next. A start at the very moment of a landing does not count.
     """
     once = pages.dropDuplicates(["run_id", "scope_seq", "page"]).select(
-        "run_id", "scope_seq", "page", "landed_at")
-    last_landing = once.agg(F.max("landed_at")).first()[0]
-    if last_landing is None:
-        return once.select("run_id", "scope_seq", "page", "landed_at",
-                           F.lit(None).cast("bigint").alias("overtaken_by")).limit(0)
-    starts = once.groupBy("run_id").agg(F.min("landed_at").alias("start"))
-    order = Window.orderBy("start", "run_id")
-    steps = (starts
-             .withColumn("best", F.max("run_id").over(order.rowsBetween(Window.unboundedPreceding, 0)))
-             .withColumn("until", F.lead("start").over(order)))
-    width = F.lit(bucket_seconds * 1_000_000)
-
-    def bucket(ts: Column) -> Column:
-        return F.floor(F.unix_micros(ts.cast("timestamp")) / width)
-
-    end = F.coalesce(F.col("until"), F.lit(last_landing))
-    intervals = steps.select("start", "until", "best", F.explode(
-        F.sequence(bucket(F.col("start")), bucket(end))).alias("_b"))
-    page_b = once.withColumn("_b", bucket(F.col("landed_at")))
-    j = page_b.join(intervals, "_b")
-    inside = (F.col("landed_at") > F.col("start")) & (
-        F.col("until").isNull() | (F.col("landed_at") <= F.col("until")))
-    hit = j.filter(inside & (F.col("best") > F.col("run_id")))
-    return hit.select("run_id", "scope_seq", "page", "landed_at",
-                      F.col("best").alias("overtaken_by"))
+        "run_id", "scope_seq", "page", "landed_at", F.lit(None).cast("bigint").alias("_started"))
+    starts = once.groupBy("run_id").agg(F.min("landed_at").alias("landed_at")).filter("landed_at IS NOT NULL")
+    events = once.unionByName(starts.select("landed_at", F.col("run_id").alias("_started")), allowMissingColumns=True)
+    ranged = reliable(events.repartitionByRange("landed_at").withColumn("_range", F.spark_partition_id()))
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (ranged.groupBy("_range").agg(F.max("_started").alias("_last"))
+               .select("_range", F.max("_last").over(earlier).alias("_before")))
+    pages_first = Window.partitionBy("_range").orderBy("landed_at", F.col("_started").asc_nulls_first()).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    seen = ranged.withColumn("_here", F.max("_started").over(pages_first)).filter("_started IS NULL")
+    return (seen.join(carried, "_range")
+            .withColumn("overtaken_by", F.greatest("_here", "_before"))
+            .filter("overtaken_by > run_id")
+            .select("run_id", "scope_seq", "page", "landed_at", "overtaken_by"))
 
 
 def status_transitions(normalized: DataFrame) -> DataFrame:

@@ -8,6 +8,8 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from auctionlake.operators.ordering import sorted_position
+
 
 def _count_row(df: DataFrame, name: str, col_name: str = "rows") -> DataFrame:
     return df.agg(F.count(F.lit(1)).alias(col_name)).select(F.lit(name).alias("name"), col_name)
@@ -30,14 +32,20 @@ def status_breakdown(catalog: DataFrame) -> DataFrame:
 
 
 def location_facets(details: DataFrame) -> DataFrame:
-    """Distinct non-empty seller provinces and cities, ranked within each facet."""
+    """Distinct non-empty seller provinces and cities, ranked within each facet.
+
+    Cities are free text, so all values are sorted together in ranges; a rank
+    is the position after the facet's first value.
+    """
     def facet(name: str, col_name: str) -> DataFrame:
         values = details.select(F.col(col_name).alias("value"))
         values = values.filter(F.col("value").isNotNull() & (F.col("value") != "")).distinct()
         return values.select(F.lit(name).alias("facet"), "value")
     both = facet("province", "seller_province").unionByName(facet("city", "seller_city"))
-    order = Window.partitionBy("facet").orderBy("value")
-    return both.withColumn("rank", F.row_number().over(order).cast("int"))
+    placed = sorted_position(both, [F.col("facet"), F.col("value")])
+    first = placed.groupBy("facet").agg(F.min("position").alias("_first"))
+    return placed.join(first, "facet").select(
+        "facet", "value", (F.col("position") - F.col("_first") + 1).cast("int").alias("rank"))
 
 
 MAX_MERCATOR_LAT = 85.05112878

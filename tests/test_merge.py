@@ -134,6 +134,15 @@ def test_late_landings_brute_force(spark, data_root):
     assert got == expected
 
 
+def test_late_landings_ignore_a_start_at_the_same_moment(spark):
+    rows = [(1, 0, 1, 1), (1, 0, 2, 5), (1, 0, 3, 6), (1, 0, 3, 6), (2, 0, 1, 7), (3, 0, 1, 5), (3, 0, 2, 9), (2, 0, 2, None)]
+    pages = spark.createDataFrame([(r, s, p, t and dt.datetime(2026, 1, t)) for r, s, p, t in rows],
+                                  "run_id bigint, scope_seq int, page int, landed_at timestamp_ntz")
+    late = cat.late_landings(pages)
+    assert sorted((r.run_id, r.page, r.overtaken_by) for r in late.collect()) == [(1, 3, 3), (2, 1, 3)]
+    assert cat.late_landings(pages.limit(0)).collect() == []
+
+
 def test_price_history_brute_force(spark, sf001):
     records = landed.decode_catalog_pages(read_table(spark, sf001, "catalog_pages"))
     normalized = cat.normalize_catalog(records)

@@ -4,7 +4,9 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from auctionlake import schemas
 from auctionlake.operators import website
+from auctionlake.plans.website import html_crawl_ingest
 from auctionlake.sources.html import extract_raw, parse_page
 
 HOST = "https://www.example.test"
@@ -103,3 +105,21 @@ def test_property_ids(spark):
                                 ("/a/lot-lelang/detail/9/",), (None,)], "url string")
     got = [r[0] for r in df.select(website.property_id(F.col("url"))).collect()]
     assert got == [None, "007", "9", None]
+
+
+def test_crawl_merges_records_and_lists_rejects_and_links_to_fetch(spark, tmp_path):
+    links = "".join(f"<div class='product'><h2 class='product-name'><a href='/lot-lelang/detail/{i}/x'>x</a></h2></div>"
+                    for i in (1, 1, 3))
+    crawled = pages(spark, [(HOST + "/lot-lelang/detail/1/x", detail(GOOD_ROWS)),
+                            (HOST + "/lot-lelang/detail/2/y", "<html><body>moved</body></html>"),
+                            (HOST + "/lot-lelang", f"<div id='container-lot-lelang'>{links}</div>")])
+    stored = spark.createDataFrame([{"id": "1", "title": "old"}, {"id": "9", "title": "kept"}], schemas.PROPERTIES)
+    crawled.write.parquet(str(tmp_path / "html_pages.parquet"))
+    stored.write.parquet(str(tmp_path / "property_records.parquet"))
+    records = html_crawl_ingest(spark, str(tmp_path))
+    assert {r.id: (r.title, r.collateral) for r in records.collect()} == {
+        "1": ("Tinggal&Co", "50000000"), "9": ("kept", None)}
+    folder = records.inputFiles()[0].rsplit("/", 2)[0]
+    rejects = spark.read.parquet(f"{folder}/quarantine").collect()
+    assert [r.page_id for r in rejects] == [1] and rejects[0].reason
+    assert [r.target for r in spark.read.parquet(f"{folder}/to_fetch").collect()] == [HOST + "/lot-lelang/detail/3/x"]
