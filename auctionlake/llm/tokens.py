@@ -69,8 +69,6 @@ class WordEncoder:
 
     def _learn(self, words: list[str]) -> None:
         """Encodes new words, many at a time; a word begins where a token begins with a space."""
-        if len(self.known) > MOST_KNOWN_WORDS:
-            self.known.clear()
         glued = [w for w in words if w[0] == GLUED]
         self.known.update(zip(glued, (ids.tobytes() for ids in self._ids([w[1:] for w in glued]))))
         words = [w for w in words if w[0] != GLUED]
@@ -82,6 +80,8 @@ class WordEncoder:
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of each text, as the tokenizer gives them for the whole text; null counts as empty."""
+        if len(self.known) > MOST_KNOWN_WORDS:  # only here: from now on, all words of these texts must stay known
+            self.known.clear()
         texts = texts.cast(pa.large_string()).fill_null("")
         uneven = np.flatnonzero(pc.match_substring_regex(texts, self.uneven).to_numpy(zero_copy_only=False))
         words = pc.split_pattern(pc.replace_substring_regex(texts, LETTER_END, rf"\1 {GLUED}\2"), " ")
@@ -93,12 +93,9 @@ class WordEncoder:
         inner[ends[:-1] - ends[0]] = False
         used = np.zeros(len(distinct), dtype=bool)
         used[places[inner]] = True
-        wanted = [w for w, u in zip(distinct, used.tolist()) if u and w and not w[0].isspace()]
-        new = [w for w in wanted if w not in self.known]
-        self._learn(new)
-        if len(new) < len(wanted):
-            self._learn([w for w in wanted if w not in self.known])
-        pieces = [self.known.get(w, b"") if u else b"" for w, u in zip(distinct, used.tolist())]
+        wanted = [u and w != "" and not w[0].isspace() for w, u in zip(distinct, used.tolist())]
+        self._learn([w for w, x in zip(distinct, wanted) if x and w not in self.known])
+        pieces = [self.known[w] if x else b"" for w, x in zip(distinct, wanted)]
         sizes = np.fromiter(map(len, pieces), dtype=np.int64, count=len(pieces)) // 4
         pool, pool_start = np.frombuffer(b"".join(pieces), dtype=np.uint32), np.cumsum(sizes) - sizes
         opening = self._ids([distinct[i] for i in first.tolist()])

@@ -97,6 +97,13 @@ def test_words_and_punctuation_learned_apart_give_the_ids_of_whole_texts():
     assert [x.tolist() for x in encoder.encode(pa.array(texts))] == expected
 
 
+def test_forgetting_words_loses_no_ids(monkeypatch):
+    monkeypatch.setattr(tokens, "MOST_KNOWN_WORDS", 3)
+    encoder = tokens.WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    for text in ["one two three four five, six", "one two seven", "one two eight nine ten eleven", "one two"]:
+        assert encoder.encode(pa.array([text]))[0].tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_packed_ranks_round_trip():
     ranks = np.array([0, 255, 256, 65535, 65536, 2**24 - 1, 2**24, 2**32 - 1, 5], dtype=np.uint32)
     for n in range(len(ranks) + 1):
