@@ -7,8 +7,8 @@ fingerprints returns every item within the Hamming radius, and the weighted
 similarity of the full shingle lists decides.
 
 Only windows that can reach the similarity are fingerprinted: at 0.8, a window
-shares at least eight ninths of its shingles with the item, so it lies within a
-ninth of the item's length of where some shared shingle puts the item.
+shares at least eight ninths of its shingles with the item, in whatever order.
+So at least that many of its positions hold a shingle of some item that long.
 """
 
 from __future__ import annotations
@@ -39,6 +39,21 @@ FINGERPRINT = ("aggregate(sequence(0, 63), 0L, (bits, b) -> bits | shiftleft("
 WEIGHTED = "transform(sorted, (s, i) -> xxhash64(s, i + 1 - array_position(sorted, s)))"
 
 
+def _span(first: str, last: str) -> str:
+    return f"if({first} <= {last}, sequence({first}, {last}), cast(array() as array<int>))"
+
+
+_AFTER_LAST_HIT = "coalesce(get(hits, i - 1), -1) + 1"
+#: First positions of all windows of `n` shingles that can match, in a text of `size` shingles.
+#: `hits` are the positions that hold a shingle of an item, in order. Each window is listed with
+#: its first hit p. A window that the text's end cuts to w shingles needs 4/9 of w + n hits.
+WINDOWS = ("flatten(transform(hits, (p, i) -> concat("
+           + _span(f"greatest({_AFTER_LAST_HIT}, coalesce(get(hits, i + n - int(n div 9) - 1), size + n) - n + 1)",
+                   "least(p, size - n)") + ", "
+           + _span(f"greatest({_AFTER_LAST_HIT}, size - n + 1, size + n - int(9 * (size(hits) - i) div 4))", "p")
+           + ")))")
+
+
 def _shingled(texts: DataFrame) -> DataFrame:
     """Adds the words of `text` and its shingle hashes, none if it is shorter than a shingle.
 
@@ -84,17 +99,16 @@ def benchmark_matches(docs: DataFrame, items: DataFrame, similarity: float = 0.8
         .filter("item_id is not null").distinct()).withColumn("raw", F.col("shingles")))
         .withColumn("n_words", F.size("words")).drop("words"), "benchmark-items")
 
-    places = items.select("n_words", F.posexplode("raw").alias("at", "shingle")).distinct()
+    places = items.select("n_words", F.explode("raw").alias("shingle")).distinct()
     if places.count() <= MOST_BROADCAST_SHINGLES:
         places = F.broadcast(places)
-    starts = (_shingled(docs).select("doc_id", F.posexplode_outer("shingles").alias("position", "shingle"))
-              .join(places, "shingle")
-              .select("doc_id", "n_words", (F.col("position") - F.col("at")).alias("start")).distinct())
-    slack = F.floor((F.col("n_words") - SHINGLE_WORDS + 1) / 9).cast("int")
+    hits = (_shingled(docs).select("doc_id", F.size("shingles").alias("size"),
+                                   F.posexplode_outer("shingles").alias("position", "shingle"))
+            .join(places, "shingle").groupBy("doc_id", "size", "n_words")
+            .agg(F.array_sort(F.collect_set("position")).alias("hits"))
+            .withColumn("n", F.col("n_words") - SHINGLE_WORDS + 1))
     windows = staged(
-        starts.select("doc_id", "n_words", F.explode(F.sequence(
-            F.greatest(F.col("start") - slack, F.lit(0)),
-            F.greatest(F.col("start") + slack, F.lit(0)))).alias("first_word"))
+        hits.select("doc_id", "n_words", F.explode(F.expr(WINDOWS)).alias("first_word"))
         .groupBy("doc_id").agg(F.collect_set(F.struct("first_word", "n_words")).alias("windows")),
         "benchmark-windows")
 

@@ -174,6 +174,16 @@ def test_benchmark_items_are_found_despite_edits(spark, empty):
     assert {r.doc_id for r in decontamination.without_benchmark(docs, bench).collect()} == {2, 3, 4, 9, None}
 
 
+def test_benchmark_items_are_found_with_parts_swapped_or_cut_off(spark):
+    rng = random.Random(10)
+    item, other = words(rng, 59), words(rng, 80)
+    texts = [other[:40] + item[30:] + item[:30] + other[40:], other + item[:50], item[9:], other + item[:47], other]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id bigint, text string")
+    bench = spark.createDataFrame([(1, " ".join(item))], "item_id bigint, text string")
+    found = {r.doc_id: (r.first_word, r.similarity) for r in decontamination.benchmark_matches(docs, bench).collect()}
+    assert found == {0: (40, 51 / 59), 1: (80, 46 / 55), 2: (0, 46 / 55)}
+
+
 def test_mix_meets_its_targets(docs, empty):
     rows = mixing.plan_mix(docs).collect()
     by_target = collections.defaultdict(list)
