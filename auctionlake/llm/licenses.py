@@ -6,6 +6,10 @@ a document. Each place of a rare word says where the phrase would begin, and
 beginnings on which the phrase's two rarest words agree are candidates. There
 the mandatory words are compared one by one. All of it runs as array functions
 within a row: nothing but word counts is shuffled.
+
+Longer licence texts are known by a few mandatory phrases and their places in
+the text. They are found where all these phrases put the text's beginning at
+about the same word, so names, numbering and small edits in between do not matter.
 """
 
 from __future__ import annotations
@@ -36,6 +40,29 @@ MORE_PHRASES = {
     "cc by nd": "cc-by-nd",
     "cc by 4 0": "cc-by",
 }
+_BSD = ("redistribution and use in source and binary forms", "redistributions of source code must retain", 21)
+_ENDORSE = "to endorse or promote products derived from this software"
+_ADVERTISE = "all advertising materials mentioning features or use of this software"
+_GPL = "gnu general public license as published by the free software foundation"
+#: Longer texts that give a label: the label, mandatory phrases with their places
+#: in the text, and phrases that must not follow, as they make it another licence.
+LICENCE_TEXTS = [
+    ("mit", {"permission is hereby granted free of charge": 0, "to deal in the software without restriction": 23}, []),
+    ("bsd-2", {_BSD[0]: 0, _BSD[1]: _BSD[2]}, [_ENDORSE, _ADVERTISE]),
+    ("bsd-3", {_BSD[0]: 0, _BSD[1]: _BSD[2], _ENDORSE: 91}, [_ADVERTISE]),
+    ("bsd-4", {_BSD[0]: 0, _BSD[1]: _BSD[2], _ADVERTISE: 71}, []),
+    ("isc", {"permission to use copy modify and or distribute this software": 0, "with or without fee is hereby granted": 13}, []),
+    ("gpl-3", {_GPL: 0, "version 3 of the license": 12}, []),
+    ("gpl-2", {_GPL: 0, "version 2 of the license": 12}, []),
+    ("cc-by", {"creative commons attribution 4 0 international": 0}, []),
+    ("cc-by-sa", {"creative commons attribution sharealike": 0}, []),
+    ("cc-by-nc", {"creative commons attribution noncommercial": 0}, []),
+    ("cc-by-nd", {"creative commons attribution noderivatives": 0}, []),
+]
+#: Words by which the places of a text's mandatory phrases may be off.
+TEXT_SLACK = 20
+#: Words after a text's beginning in which a phrase makes it another licence.
+TEXT_WORDS = 200
 
 #: Words are runs of ASCII letters, digits and non-ASCII characters, with A-Z in lower case.
 WORDS = (r"filter(split(translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), "
@@ -59,38 +86,51 @@ def licence_words(docs: DataFrame, vocabulary: list[str], id_col: str = "doc_id"
     return words.select(id_col, F.size("words").cast("bigint").alias("n_words"), F.expr(places).alias("found"))
 
 
-def _starts(phrase: str, rarity: dict[str, float]) -> Column:
-    """Word positions at which a phrase stands in `found`."""
+def _starts(phrase: str, rarity: dict[str, float]) -> str:
+    """SQL array of the word positions at which a phrase stands in `found`."""
     words = phrase.split()
     rare = sorted(set(range(len(words))), key=lambda i: (-rarity[words[i]], i))[:2]
     begins = [f"transform(filter(found, x -> x.word = '{words[i]}'), x -> x.at - {i})" for i in rare]
     candidates = begins[0] if len(begins) == 1 else f"array_intersect({begins[0]}, {begins[1]})"
     near = f"filter(found, x -> x.at >= s and x.at < s + {len(words)})"
-    return F.expr(f"filter({candidates}, s -> transform({near}, x -> x.word) = {_words_array(words)})")
+    return f"filter({candidates}, s -> transform({near}, x -> x.word) = {_words_array(words)})"
+
+
+def _text_starts(phrases: dict[str, int], others: list[str], rarity: dict[str, float]) -> str:
+    """SQL array of the word positions at which a licence text begins, by its first phrase."""
+    first, *more = phrases
+    rules = [f"exists({_starts(phrase, rarity)}, c -> abs(c - b - {phrases[phrase]}) <= {TEXT_SLACK})" for phrase in more]
+    rules += [f"not exists({_starts(phrase, rarity)}, c -> c between b and b + {TEXT_WORDS})" for phrase in others]
+    return f"filter({_starts(first, rarity)}, b -> {' and '.join(rules) or 'true'})"
 
 
 def license_notices(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id, n_words, notices, score) of every document.
 
     notices has, for each phrase found, the phrase, its label and all word
-    positions, from 0, at which its words stand one after the other. score is
-    the rarity (summed inverse document frequency) of the rarest phrase found,
-    as a share of the rarest phrase of the index; 0 if none is found. Null and
+    positions, from 0, at which its words stand one after the other. A longer
+    licence text is listed with its first mandatory phrase. score is the rarity
+    (summed inverse document frequency) of the rarest phrase found, as a share
+    of the rarest short phrase of the index and at most 1; 0 if none is found. Null and
     empty texts have no words and no notices. Rows are kept as they are, also
     those that repeat an id or have none.
     """
     phrases = BASE_PHRASES | MORE_PHRASES
-    vocabulary = sorted({word for phrase in phrases for word in phrase.split()})
+    parts = [part for _, mandatory, others in LICENCE_TEXTS for part in [*mandatory, *others]]
+    vocabulary = sorted({word for phrase in [*phrases, *parts] for word in phrase.split()})
     found = staged(licence_words(docs, vocabulary, id_col, text_col), "licence-words")
     counts = dict(found.select(F.explode(F.array_distinct("found.word")).alias("word"))
                   .groupBy("word").count().collect())
     total = found.count()
     rarity = {word: math.log(1 + (total + 1) / (counts.get(word, 0) + 1)) for word in vocabulary}
     weight = {phrase: sum(rarity[word] for word in phrase.split()) for phrase in phrases}
+    index = [(phrase, label, weight[phrase], _starts(phrase, rarity)) for phrase, label in phrases.items()]
+    index += [(next(iter(mandatory)), label, sum(rarity[word] for part in mandatory for word in part.split()),
+               _text_starts(mandatory, others, rarity)) for label, mandatory, others in LICENCE_TEXTS]
     notices = F.filter(F.array(*[
         F.struct(F.lit(phrase).alias("phrase"), F.lit(label).alias("label"),
-                 F.lit(weight[phrase] / max(weight.values())).alias("weight"),
-                 _starts(phrase, rarity).alias("starts")) for phrase, label in phrases.items()]),
+                 F.lit(min(1.0, rare / max(weight.values()))).alias("weight"),
+                 F.expr(starts).alias("starts")) for phrase, label, rare, starts in index]),
         lambda notice: F.size(notice["starts"]) > 0)
     return found.select(id_col, "n_words", notices.alias("notices")).withColumn(
         "score", F.coalesce(F.array_max("notices.weight"), F.lit(0.0)))

@@ -157,6 +157,30 @@ def test_licence_places(spark, docs, texts):
     assert found == {0: {"mit": [0, 4]}, 1: {"apache-2": [1]}, 2: {"cc-by-nc": [0]}, 3: {}, 4: {}, 5: {}}
 
 
+def test_licence_texts_without_a_notice_line(spark):
+    # Licence texts with holders made up for the test.
+    mit = ("MIT License\n\nCopyright (c) 2020 A. Holder\n\nPermission is hereby granted, free of charge, to any person "
+           "obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the "
+           "Software without restriction, including without limitation the rights to use, copy")
+    bsd = ("Redistribution and use in source and binary forms, with or without\n# modification, are permitted provided that "
+           "the following conditions are met:\n# 1. Redistributions of source code must retain the above copyright notice, "
+           "this list of conditions and the following disclaimer.\n# 2. Redistributions in binary form must reproduce the "
+           "above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other "
+           "materials provided with the distribution.\n")
+    third = ("3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or "
+             "promote products derived from this software without specific prior written permission.")
+    fourth = ("3. All advertising materials mentioning features or use of this software must display the following "
+              "acknowledgement: This product includes software developed by A. Holder.\n")
+    gpl = ("under the terms of the GNU General Public License as published by\n * the Free Software Foundation, either "
+           "version 3 of the License, or (at your option) any later version.")
+    texts = [mit, bsd, bsd + third, bsd + fourth + third, gpl, gpl.replace("either version 3", "version 2"),
+             "Permission is hereby granted, free of charge, to park here."]
+    rows = licenses.license_notices(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")).collect()
+    assert {r.doc_id: [n.label for n in r.notices] for r in rows} == {
+        0: ["mit"], 1: ["bsd-2"], 2: ["bsd-3"], 3: ["bsd-4"], 4: ["gpl-3"], 5: ["gpl-2"], 6: []}
+    assert all((r.score > 0) == (r.doc_id < 6) for r in rows)
+
+
 def test_benchmark_items_are_found_despite_edits(spark, empty):
     rng = random.Random(9)
     items = [words(rng, n) for n in (20, 60, 200, 3)]
