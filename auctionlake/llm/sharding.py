@@ -13,7 +13,6 @@ from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -63,13 +62,9 @@ def numbered_rows(docs: DataFrame) -> DataFrame:
     """Adds row_number, from 0 without gaps: files by name, rows in file order.
 
     The numbers depend on the files alone, not on how a run splits them. docs
-    that are not read straight from files are written first.
+    must be a whole Parquet table as read: rows left out would leave gaps.
     """
-    position = [F.col("_metadata.file_path").alias("row_file"), F.col("_metadata.row_index").alias("row_at")]
-    try:
-        rows = docs.select("*", *position)
-    except AnalysisException:
-        rows = staged(docs, "rows-to-number").select("*", *position)
+    rows = docs.select("*", F.col("_metadata.file_path").alias("row_file"), F.col("_metadata.row_index").alias("row_at"))
     before = Window.orderBy("row_file").rowsBetween(Window.unboundedPreceding, -1)
     files = staged(rows.groupBy("row_file").agg(F.count(F.lit(1)).alias("n")).select(
         "row_file", "n", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("row_offset")), "row-files")
@@ -77,25 +72,31 @@ def numbered_rows(docs: DataFrame) -> DataFrame:
         "row_number", F.col("row_offset") + F.col("row_at")).drop("row_file", "row_at", "row_offset")
 
 
-def assign_shards(docs: DataFrame, shards: int, seed: int = 17) -> DataFrame:
+def assign_shards(docs: DataFrame, shards: int, seed: int = 17, whole_table: bool = False) -> DataFrame:
     """docs with the shard and slot of every row.
 
     Shards differ by at most one row; slots run from 0 without gaps. The
     result depends on the table's files, the number of shards and the seed
     alone. All rows are placed, whatever they hold. An empty table gives none.
+    docs are written first, unless whole_table says that they are a Parquet
+    table as read, with all its rows.
     """
+    if not whole_table:
+        docs = staged(docs, "rows-to-number")
     total = docs.count()
     placed = numbered_rows(docs).withColumn("place", _placed(max(total, 1), seed)("row_number"))
     return placed.withColumn("shard", (F.col("place") % shards).cast("int")).withColumn(
         "slot", F.floor(F.col("place") / shards).cast("bigint")).drop("row_number", "place")
 
 
-def write_shards(docs: DataFrame, folder: str, shards: int, seed: int = 17, rows_per_file: int = 50_000) -> None:
+def write_shards(docs: DataFrame, folder: str, shards: int, seed: int = 17, rows_per_file: int = 50_000,
+                 whole_table: bool = False) -> None:
     """Writes docs with all columns into one folder per shard, each in slot order.
 
     Large shards are cut into files of rows_per_file successive slots.
+    whole_table is explained at assign_shards.
     """
-    (assign_shards(docs, shards, seed).withColumn("run", F.floor(F.col("slot") / rows_per_file))
+    (assign_shards(docs, shards, seed, whole_table).withColumn("run", F.floor(F.col("slot") / rows_per_file))
      .repartition("shard", "run").sortWithinPartitions("shard", "slot").drop("run")
      .write.partitionBy("shard").option("compression", "zstd").parquet(folder))
 
@@ -104,7 +105,7 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes all documents of the data folder into 16 shards and describes each row as read back."""
     folder = new_folder(spark, "document-shards")
     docs = table(spark, data_dir, "documents")
-    write_shards(docs, folder, shards=16)
+    write_shards(docs, folder, shards=16, whole_table=True)
     payload = F.coalesce("text", F.lit("")).cast("binary")
     kept = spark.read.parquet(folder)
     return kept.select("doc_id", (F.length(payload) + 1).cast("bigint").alias("size"),

@@ -132,6 +132,13 @@ def test_shards_are_even_and_keep_every_row(spark, docs, empty):
     assert sharding.assign_shards(empty, 4).count() == 0
 
 
+def test_shards_of_a_filtered_table_have_no_gaps(spark):
+    folder = new_folder(spark, "test-rows")
+    spark.range(64).coalesce(1).write.parquet(folder)
+    rows = sharding.assign_shards(spark.read.parquet(folder).filter("id % 4 = 3"), 1).collect()
+    assert sorted(r.slot for r in rows) == list(range(16))
+
+
 def test_archive_keeps_each_payload_once_and_rebuilds_records(spark):
     # Addresses and pages made up for the test.
     pages = spark.createDataFrame(
