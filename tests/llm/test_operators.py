@@ -1,6 +1,8 @@
 """The corpus operators on small made-up tables, against plain models of what they do."""
 
+import base64
 import collections
+import hashlib
 import os
 import random
 import re
@@ -156,6 +158,26 @@ def test_archive_keeps_each_payload_once_and_rebuilds_records(spark):
     assert b"Content-Length: 14\r\n" in records[5].header
 
 
+def test_records_are_rebuilt_byte_for_byte(spark):
+    # Addresses and pages made up for the test.
+    pages = spark.createDataFrame([(1, "http://a.example", "<p>é</p>"), (2, "http://b.example/x y", "<p>é</p>")],
+                                  "page_id bigint, url string, html string")
+    folder = new_folder(spark, "test-records")
+    warc.write_archive(pages, folder)
+    payload = "<p>é</p>".encode()
+    digest = b"WARC-Payload-Digest: sha1:" + base64.b32encode(hashlib.sha1(payload).digest()) + b"\r\n"
+    archive = warc.read_archive(spark, folder)
+    records = archive.select("page_id", warc.record_bytes(archive.header, archive.payload).alias("record")).collect()
+    assert {r.page_id: bytes(r.record) for r in records} == {
+        1: b"WARC/1.1\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:page:1>\r\nWARC-Date: 1970-01-01T00:00:00Z\r\n"
+           b"WARC-Target-URI: http://a.example\r\n" + digest + b"Content-Type: text/html; charset=utf-8\r\n"
+           b"Content-Length: 9\r\n\r\n" + payload + b"\r\n\r\n",
+        2: b"WARC/1.1\r\nWARC-Type: revisit\r\nWARC-Record-ID: <urn:page:2>\r\nWARC-Date: 1970-01-01T00:00:00Z\r\n"
+           b"WARC-Target-URI: http://b.example/x%20y\r\n" + digest
+           + b"WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest\r\n"
+           b"WARC-Refers-To: <urn:page:1>\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: 0\r\n\r\n\r\n\r\n"}
+
+
 def test_licence_places(spark, docs, texts):
     notes = ["Under the MIT License. under the mit-license", "the Apache License, Version 2.0", "CC BY-NC 4.0",
              "mit license under the", "under the the mit license", None]
