@@ -44,7 +44,7 @@ def global_position(df: DataFrame, levels: list[tuple[str, bool]],
     return out.drop(*[f"_off{i}" for i in range(len(levels))])
 
 
-def sorted_position(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
+def sorted_position(df: DataFrame, order: list[Column], name: str = "position", dtype: str = "int") -> DataFrame:
     """Adds a 1-based position by a total order, for keys with no coarse level to group on.
 
     The rows are range-partitioned by a global sort (sampled boundaries, so no
@@ -62,8 +62,8 @@ def sorted_position(df: DataFrame, order: list[Column], name: str = "position")
         offsets.append(total)
         total += counts.get(pid, 0)
     if not offsets:
-        return numbered.drop("_pid", "_mid").withColumn(name, F.lit(None).cast("int"))
+        return numbered.drop("_pid", "_mid").withColumn(name, F.lit(None).cast(dtype))
     offset = F.element_at(F.array(*[F.lit(o) for o in offsets]).cast("array<bigint>"),
                           F.col("_pid") + 1)
     local = F.col("_mid") - F.col("_pid").cast("bigint") * F.lit(1 << 33)
-    return numbered.withColumn(name, (offset + local + 1).cast("int")).drop("_pid", "_mid")
+    return numbered.withColumn(name, (offset + local + 1).cast(dtype)).drop("_pid", "_mid")
