@@ -15,6 +15,11 @@ _LOWER[65:91] += 32
 #: Word separators: space, tab, line feed, vertical tab, form feed, carriage return.
 _SEPARATOR = np.zeros(256, dtype=bool)
 _SEPARATOR[[9, 10, 11, 12, 13, 32]] = True
+_SOLID = ~_SEPARATOR
+#: Characters of words without punctuation: ASCII digits and letters, and all non-ASCII characters.
+WORD_CHARACTERS = np.zeros(256, dtype=bool)
+for _first, _last in ((48, 57), (65, 90), (97, 122), (128, 255)):
+    WORD_CHARACTERS[_first:_last + 1] = True
 
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
@@ -58,11 +63,16 @@ def slices(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         first = last
 
 
-def _word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where each word of the texts begins and ends."""
+def lowered(data: np.ndarray) -> np.ndarray:
+    """The bytes with A-Z in lower case."""
+    return _LOWER[data]
+
+
+def word_spans(data: np.ndarray, offsets: np.ndarray, characters: np.ndarray = _SOLID) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word of the texts begins and ends; characters tells which bytes words are made of."""
     n = len(data)
     solid = np.zeros(n + 2, dtype=bool)
-    np.logical_not(_SEPARATOR[data], out=solid[1:-1])
+    solid[1:-1] = characters[data]
     begins = solid[1:-1] & ~solid[:-2]
     ends = solid[1:-1] & ~solid[2:]
     inner = offsets[1:-1]
@@ -86,7 +96,7 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     Words are runs of bytes other than white space. The second array has one
     entry more than there are texts.
     """
-    begin, end = _word_spans(data, offsets)
+    begin, end = word_spans(data, offsets)
     return _span_hashes(_LOWER[data], begin, end), np.searchsorted(begin, offsets)
 
 
@@ -95,7 +105,7 @@ def line_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]
 
     Lines end at line feeds and are numbered from 0 in their text, blank ones included.
     """
-    word, _ = _word_spans(data, offsets)
+    word, _ = word_spans(data, offsets)
     owner = np.searchsorted(offsets, word, side="right") - 1
     feeds = np.flatnonzero(data == 10)
     after = np.searchsorted(feeds, word)
