@@ -28,11 +28,15 @@ def upsert(current: DataFrame, winners: DataFrame, key: str, columns: list[str])
     return kept.select(*columns).unionByName(winners.select(*columns))
 
 
-def upsert_catalog(current: DataFrame, normalized: DataFrame, run_ts: dt.datetime) -> DataFrame:
-    """Insert or replace whole catalog rows by id; the latest arrival wins, even at a lower version."""
+def catalog_winners(normalized: DataFrame, run_ts: dt.datetime) -> DataFrame:
+    """The batch's catalog rows, one per id: the latest arrival wins, even at a lower version."""
     winners = last_arrival(normalized, "id", ["run_id", "scope_seq", "page", "pos"])
-    winners = winners.withColumn("scraped_at", F.lit(run_ts).cast("timestamp_ntz"))
-    return upsert(current, winners, "id", CATALOG_COLUMNS)
+    return winners.withColumn("scraped_at", F.lit(run_ts).cast("timestamp_ntz")).select(*CATALOG_COLUMNS)
+
+
+def upsert_catalog(current: DataFrame, normalized: DataFrame, run_ts: dt.datetime) -> DataFrame:
+    """Insert or replace whole catalog rows by id."""
+    return upsert(current, catalog_winners(normalized, run_ts), "id", CATALOG_COLUMNS)
 
 
 def upsert_details(current: DataFrame, flat: DataFrame, run_ts: dt.datetime,
@@ -91,6 +95,21 @@ def keys_hold(table: DataFrame) -> bool:
     return ids.select("n").unionAll(lots.select("n")).isEmpty()
 
 
+def merge_keeps_keys(current: DataFrame, winners: DataFrame) -> bool:
+    """Whether upserting the winners by id leaves the keys of a table as valid as they are.
+
+    Only what the batch touches is looked at: a missing id, a lot id that two
+    winners share, and a lot id that a row staying in the table holds under
+    another id. winners has one row per id.
+    """
+    new = winners.select("id", "lot_id")
+    shared = new.filter("lot_id is not null").groupBy("lot_id").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+    held = (current.select("lot_id", F.col("id").alias("held_by")).join(new, "lot_id").filter("held_by <> id")
+            .join(new.select(F.col("id").alias("held_by")), "held_by", "left_anti"))
+    broken = new.filter("id is null").select(F.lit(1)).unionAll(shared.select(F.lit(1))).unionAll(held.select(F.lit(1)))
+    return broken.isEmpty()
+
+
 def detailed_lot_ids(details: DataFrame) -> DataFrame:
     return details.select(F.col("lot_id").alias("_lot")).distinct()
 

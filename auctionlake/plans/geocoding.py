@@ -32,38 +32,50 @@ class GeocodeRun:
         return geo.uncharged(self.admitted, self.charged)
 
 
+def admit_responses(assessed: DataFrame, runs: DataFrame, answers: DataFrame, ledger: DataFrame, quota: int,
+                    charged: DataFrame | None = None, staging: str | None = None) -> GeocodeRun:
+    """Geocodes the accepted documents under the quota; with a staging folder the result is written once."""
+    documents = landed.accepted_documents(assessed)
+    candidates = det.geocode_candidates(documents)
+    admitted = geo.admit_by_quota(candidates, runs, answers, ledger, quota, charged)
+    if staging:
+        admitted = stage(admitted, f"{staging}/admitted")
+    return GeocodeRun(assessed, documents, candidates, runs, answers, ledger, charged, admitted)
+
+
+def wanted_responses(responses: DataFrame, lots: DataFrame) -> DataFrame:
+    """The responses whose requested lot is among the lots of a worklist."""
+    return responses.join(lots.select(F.col("lot_id").alias("requested_lot_id")), "requested_lot_id",
+                          "left_semi").select(responses.columns)
+
+
 def geocode_run(spark: SparkSession, data_dir: str, quota: int = geo.DEFAULT_QUOTA,
                 staging: str | None = None, ledger: DataFrame | None = None,
-                charged: DataFrame | None = None, detailed: DataFrame | None = None) -> GeocodeRun:
+                charged: DataFrame | None = None, worklist: DataFrame | None = None,
+                geocoder: bool = True) -> GeocodeRun:
     """All geocoding tables of one pass; with a staging folder the decoded batch and the
     admission result are written once and read back, so several outputs share them.
 
     ledger and charged default to the stored ledger and to the stored list of
-    lookups it counts, if there is one. With detailed, a details table, only
-    responses to lots that it lacks are processed.
+    lookups it counts, if there is one. With a worklist only responses to its
+    lots are processed. Without a geocoder no address finds anything.
     """
     responses = read_table(spark, data_dir, "detail_responses")
     runs = geo.stamp_run(responses)
-    if detailed is not None:
-        responses = responses.join(detailed.select(F.col("lot_id").alias("requested_lot_id")),
-                                   "requested_lot_id", "left_anti").select(responses.columns)
+    if worklist is not None:
+        responses = wanted_responses(responses, worklist)
     assessed = landed.assess_detail_responses(responses)
     if staging:
         assessed = stage(assessed, f"{staging}/assessed")
     else:
         assessed = reliable(landed.slim_assessment(assessed))
-    documents = landed.accepted_documents(assessed)
-    candidates = det.geocode_candidates(documents)
-    answers = reliable(geo.latest_geocode_answers(
-        landed.decode_geocodes(read_table(spark, data_dir, "geocode_responses"))))
+    answers = latest_geocode_answers(spark, data_dir)
+    answers = reliable(answers) if geocoder else answers.limit(0)
     if ledger is None:
         ledger = read_table(spark, data_dir, "geocode_stats")
         if path_exists(spark, table_path(data_dir, "geocode_charges")):
             charged = read_table(spark, data_dir, "geocode_charges")
-    admitted = geo.admit_by_quota(candidates, runs, answers, ledger, quota, charged)
-    if staging:
-        admitted = stage(admitted, f"{staging}/admitted")
-    return GeocodeRun(assessed, documents, candidates, runs, answers, ledger, charged, admitted)
+    return admit_responses(assessed, runs, answers, ledger, quota, charged, staging)
 
 
 def latest_geocode_answers(spark: SparkSession, data_dir: str) -> DataFrame:

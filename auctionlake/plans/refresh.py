@@ -22,10 +22,11 @@ from auctionlake.operators import details as det
 from auctionlake.operators import geocoding as geo
 from auctionlake.operators import merge, stats
 from auctionlake.operators.provinces import inputs_frame, resolve_provinces
-from auctionlake.plans.geocoding import geocode_run
+from auctionlake.plans.geocoding import GeocodeRun, geocode_run
 from auctionlake.session import new_folder, reliable, store_root
 from auctionlake.sources import landed
-from auctionlake.sources.store import commit_group, latest_group, read_committed, stage, write_table
+from auctionlake.sources.store import (commit_group, latest_group, next_group, read_committed, stage,
+                                       write_table)
 from auctionlake.sources.tables import read_table, read_with_schema
 
 log = logging.getLogger(__name__)
@@ -42,40 +43,67 @@ def load_time() -> dt.datetime:
 
 # ---------------------------------------------------------------- catalog
 
-def next_catalog(pages: DataFrame, current: DataFrame, run_ts: dt.datetime,
-                 cut: bool = True, staging: str | None = None,
-                 max_pages: int = 0) -> tuple[DataFrame, DataFrame]:
-    """The next catalog table from landed pages, and the rejected pages.
+@dataclass
+class CatalogMerge:
+    """A batch of landed pages about to be merged: the current table, the batch's rows, one per id, and its rejects."""
+    current: DataFrame
+    winners: DataFrame
+    rejects: DataFrame
+
+    @property
+    def table(self) -> DataFrame:
+        return merge.upsert(self.current, self.winners, "id", merge.CATALOG_COLUMNS)
+
 
-    Pages are decoded with the explicit schema, cut per scope at the first
-    stopping page (when cut; max_pages > 0 caps each scope as the fetcher's
-    page limit did), normalized and merged by id, latest arrival winning.
+def merged_pages(assessed: DataFrame, current: DataFrame, run_ts: dt.datetime, cut: bool = True,
+                 max_pages: int = 0) -> CatalogMerge:
+    """Assessed pages, cut per scope at the first stopping page (when cut), normalized and reduced to one row per id.
+
+    The rows are computed once, for the key check and for the merge. max_pages
+    above 0 caps each scope as the fetcher's page limit did.
     """
+    kept = cat.cut_pages(assessed, max_pages) if cut else cat.accepted_pages(assessed)
+    normalized = cat.normalize_catalog(landed.explode_records(kept))
+    return CatalogMerge(current, reliable(merge.catalog_winners(normalized, run_ts)), landed.catalog_rejects(assessed))
+
+
+def merge_landed_pages(pages: DataFrame, current: DataFrame, run_ts: dt.datetime, cut: bool = True,
+                       staging: str | None = None, max_pages: int = 0) -> CatalogMerge:
+    """Landed pages, decoded once, about to be merged into the current catalog."""
     assessed = landed.assess_catalog_pages(pages)
     if staging:
         assessed = stage(assessed, f"{staging}/pages")
-    kept = cat.cut_pages(assessed, max_pages) if cut else cat.accepted_pages(assessed)
-    records = landed.explode_records(kept)
-    normalized = cat.normalize_catalog(records)
-    return merge.upsert_catalog(current, normalized, run_ts), landed.catalog_rejects(assessed)
+    return merged_pages(assessed, current, run_ts, cut, max_pages)
+
 
+def next_catalog(pages: DataFrame, current: DataFrame, run_ts: dt.datetime) -> tuple[DataFrame, DataFrame]:
+    """The next catalog table from landed pages, and the rejected pages."""
+    merged = merge_landed_pages(pages, current, run_ts)
+    return merged.table, merged.rejects
 
-def write_catalog(spark: SparkSession, table: DataFrame, rejects: DataFrame,
-                  name: str = "catalog", fail_on_violation: bool = True) -> DataFrame:
+
+def check_keys(merged: CatalogMerge, trusted: bool = False) -> bool:
+    """Whether the merged catalog keeps its keys. A trusted current table was checked when it was written."""
+    return merge.merge_keeps_keys(merged.current, merged.winners) and (
+        trusted or merge.keys_hold(merged.current.join(merged.winners.select("id"), "id", "left_anti")))
+
+
+def write_catalog(spark: SparkSession, merged: CatalogMerge, name: str = "catalog",
+                  fail_on_violation: bool = True, trusted: bool = False) -> DataFrame:
     """Check the keys, then commit the catalog and quarantine in a new folder.
 
     With violations nothing is written and the job fails; or, with
     fail_on_violation=False, the table is written but not committed.
     """
-    valid = merge.keys_hold(reliable(table.select("id", "lot_id")))
+    valid = check_keys(merged, trusted)
     if not valid and fail_on_violation:
         raise KeyViolationError("the next catalog holds NULL or repeated ids, or a lot id under two ids")
-    folder = new_folder(spark, name)
+    folder = next_group(spark, f"{store_root(spark)}/{name}")
     if not valid:
         log.warning("key violations: the catalog in %s is not committed", folder)
-        write_table(table, f"{folder}/catalog")
+        write_table(merged.table, f"{folder}/catalog")
         return read_with_schema(spark, f"{folder}/catalog", schemas.CATALOG)
-    commit_group(spark, folder, {"catalog": table, "quarantine": rejects})
+    commit_group(spark, folder, {"catalog": merged.table, "quarantine": merged.rejects})
     return read_committed(spark, folder, "catalog", schemas.CATALOG)
 
 
@@ -106,11 +134,11 @@ def catalog_refresh(spark: SparkSession, data_dir: str, strict: bool = False,
     if categories is not None or provinces:
         ids = resolved_province_ids(spark, data_dir, provinces) if provinces else ()
         pages = cat.scope_pages(pages, cat.DEFAULT_CATEGORIES if categories is None else categories, ids)
-    table, rejects = next_catalog(pages, current_catalog(spark, data_dir, resume), load_time(),
-                                  staging=new_folder(spark, "staging"), max_pages=max_pages)
-    if strict and not rejects.isEmpty():
+    merged = merge_landed_pages(pages, current_catalog(spark, data_dir, resume), load_time(),
+                                staging=new_folder(spark, "staging"), max_pages=max_pages)
+    if strict and not merged.rejects.isEmpty():
         raise RejectedPagesError("landed catalog pages were rejected; see landing_quarantine")
-    return write_catalog(spark, table, rejects)
+    return write_catalog(spark, merged)
 
 
 def resolved_province_ids(spark: SparkSession, data_dir: str, inputs: Sequence[str]) -> list[str]:
@@ -123,20 +151,20 @@ def resolved_province_ids(spark: SparkSession, data_dir: str, inputs: Sequence[s
     return [r.province_id for r in sorted(rows, key=lambda r: r.position)]
 
 
+def all_pages_merged(spark: SparkSession, data_dir: str) -> CatalogMerge:
+    """All accepted landed pages, without a page cut, about to be merged into the stored catalog."""
+    return merge_landed_pages(read_table(spark, data_dir, "catalog_pages"), read_table(spark, data_dir, "catalog_lots"),
+                              load_time(), cut=False, staging=new_folder(spark, "staging"))
+
+
 def upsert_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """All accepted landed records (no page cut) merged into the stored catalog by id."""
-    table, rejects = next_catalog(read_table(spark, data_dir, "catalog_pages"),
-                                  read_table(spark, data_dir, "catalog_lots"), load_time(),
-                                  cut=False, staging=new_folder(spark, "staging"))
-    return write_catalog(spark, table, rejects, fail_on_violation=False)
+    return write_catalog(spark, all_pages_merged(spark, data_dir), fail_on_violation=False)
 
 
 def key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Key violations of the catalog that upsert_catalog would write."""
-    table, _ = next_catalog(read_table(spark, data_dir, "catalog_pages"),
-                            read_table(spark, data_dir, "catalog_lots"), load_time(), cut=False,
-                            staging=new_folder(spark, "staging"))
-    return merge.key_violations(reliable(table.select("id", "lot_id")))
+    return merge.key_violations(reliable(all_pages_merged(spark, data_dir).table.select("id", "lot_id")))
 
 
 # ---------------------------------------------------------------- details
@@ -150,25 +178,26 @@ class DetailRefresh:
     quarantine: DataFrame
 
 
-def next_details(spark: SparkSession, data_dir: str, run_ts: dt.datetime,
-                 quota: int = geo.DEFAULT_QUOTA, keep_coordinates: bool = False,
-                 pending_only: bool = False, resume: bool = False) -> DetailRefresh:
-    """Decode, geocode under the quota, and merge landed detail responses.
+@dataclass
+class DetailState:
+    """What a detail run builds on: stored details, the ledger and the lookups that the ledger counts."""
+    details: DataFrame
+    ledger: DataFrame | None = None
+    charged: DataFrame | None = None
 
-    With pending_only, only responses to lots without stored details count.
-    With resume the run builds on the details, ledger and charges that were
-    committed last; a lookup charged then is not charged again.
-    """
+
+def detail_state(spark: SparkSession, data_dir: str, resume: bool) -> DetailState:
+    """The stored details; with resume, the details, ledger and charges committed last, if any."""
     folder = latest_group(spark, f"{store_root(spark)}/details") if resume else None
-    ledger = charged = None
-    if folder:
-        stored = read_committed(spark, folder, "details", schemas.DETAILS)
-        ledger = read_committed(spark, folder, "ledger", schemas.LEDGER)
-        charged = read_committed(spark, folder, "charges", schemas.CHARGES)
-    else:
-        stored = read_table(spark, data_dir, "lot_details")
-    g = geocode_run(spark, data_dir, quota, staging=new_folder(spark, "staging"), ledger=ledger,
-                    charged=charged, detailed=stored if pending_only else None)
+    if not folder:
+        return DetailState(read_table(spark, data_dir, "lot_details"))
+    return DetailState(read_committed(spark, folder, "details", schemas.DETAILS),
+                       read_committed(spark, folder, "ledger", schemas.LEDGER),
+                       read_committed(spark, folder, "charges", schemas.CHARGES))
+
+
+def merged_details(g: GeocodeRun, stored: DataFrame, run_ts: dt.datetime, keep_coordinates: bool = False) -> DetailRefresh:
+    """The geocoded documents merged into the stored details, with the ledger, charges, report and rejects."""
     table = merge.upsert_details(stored, det.flatten_details(g.documents), run_ts, g.admitted, keep_coordinates)
     charges = g.new_admissions.filter("located").select("run_id", "seq", "quota_month")
     return DetailRefresh(table, geo.add_geocode_usage(g.ledger, g.new_admissions),
@@ -176,9 +205,23 @@ def next_details(spark: SparkSession, data_dir: str, run_ts: dt.datetime,
                          geo.run_report(g.assessed, g.admitted), landed.detail_rejects(g.assessed))
 
 
+def next_details(spark: SparkSession, data_dir: str, run_ts: dt.datetime, quota: int = geo.DEFAULT_QUOTA,
+                 keep_coordinates: bool = False, state: DetailState | None = None,
+                 worklist: DataFrame | None = None, geocoder: bool = True) -> DetailRefresh:
+    """Decode, geocode under the quota, and merge landed detail responses.
+
+    A lookup that the state's ledger counts already is not charged again. With
+    a worklist, only responses to its lots count.
+    """
+    state = state or detail_state(spark, data_dir, resume=False)
+    g = geocode_run(spark, data_dir, quota, staging=new_folder(spark, "staging"), ledger=state.ledger,
+                    charged=state.charged, worklist=worklist, geocoder=geocoder)
+    return merged_details(g, state.details, run_ts, keep_coordinates)
+
+
 def write_details(spark: SparkSession, refresh: DetailRefresh) -> dict[str, str]:
     """Details, ledger, charges and quarantine land in one committed folder; run counts are printed."""
-    folder = new_folder(spark, "details")
+    folder = next_group(spark, f"{store_root(spark)}/details")
     paths = commit_group(spark, folder, {"details": refresh.details, "ledger": refresh.ledger,
                                          "charges": refresh.charges, "quarantine": refresh.quarantine})
     for row in refresh.report.orderBy("run_id").toLocalIterator():
@@ -189,16 +232,33 @@ def write_details(spark: SparkSession, refresh: DetailRefresh) -> dict[str, str]
 
 
 def detail_refresh(spark: SparkSession, data_dir: str, quota: int = geo.DEFAULT_QUOTA,
-                   keep_coordinates: bool = False, pending_only: bool = False,
-                   resume: bool = False) -> DataFrame:
+                   keep_coordinates: bool = False, resume: bool = False) -> DataFrame:
     """Detail run over all landed responses; returns the next details table.
 
     Refreshed rows without a located geocode lose stored coordinates, as the
-    tool always did, unless keep_coordinates keeps the stored pair. See
-    next_details for pending_only and resume.
+    tool always did, unless keep_coordinates keeps the stored pair. With resume
+    the run builds on the details, ledger and charges that were committed last.
     """
-    paths = write_details(spark, next_details(spark, data_dir, load_time(), quota, keep_coordinates,
-                                              pending_only, resume))
+    state = detail_state(spark, data_dir, resume)
+    paths = write_details(spark, next_details(spark, data_dir, load_time(), quota, keep_coordinates, state))
+    return read_committed(spark, paths["folder"], "details", schemas.DETAILS)
+
+
+def pending_detail_run(spark: SparkSession, data_dir: str, refresh_all: bool = False, geocoder: bool = True,
+                       quota: int = geo.DEFAULT_QUOTA, resume: bool = False,
+                       catalog: DataFrame | None = None) -> DataFrame:
+    """Detail run over the catalog's worklist: lots that have no details yet, or all lots with refresh_all.
+
+    Responses to any other lot change and charge nothing. Without a geocoder
+    refreshed rows get no coordinates and the ledger stays as it is. catalog
+    defaults to the stored one; resume is explained at detail_refresh.
+    """
+    state = detail_state(spark, data_dir, resume)
+    if catalog is None:
+        catalog = current_catalog(spark, data_dir, resume)
+    worklist = catalog if refresh_all else merge.pending_lots(catalog, state.details)
+    paths = write_details(spark, next_details(spark, data_dir, load_time(), quota, state=state, worklist=worklist,
+                                              geocoder=geocoder))
     return read_committed(spark, paths["folder"], "details", schemas.DETAILS)
 
 
@@ -246,17 +306,26 @@ def read_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_with_schema(spark, f"{data_dir.rstrip('/')}/lot_details.parquet", schemas.DETAILS)
 
 
-def full_refresh(spark: SparkSession, data_dir: str, categories: Sequence[str] | None = None,
-                 provinces: Sequence[str] | None = None, max_pages: int = 0,
-                 quota: int = geo.DEFAULT_QUOTA, pending_only: bool = False, resume: bool = False) -> DataFrame:
-    """Catalog refresh, detail refresh and export; returns store_stats of the next tables.
+def full_refresh(spark: SparkSession, data_dir: str, quota: int = geo.DEFAULT_QUOTA, resume: bool = False) -> DataFrame:
+    """Every landed page and response merged, then exported; returns store_stats of the next tables."""
+    catalog = catalog_refresh(spark, data_dir, resume=resume)
+    details = detail_refresh(spark, data_dir, quota, resume=resume)
+    export_tables(spark, catalog, details)
+    return stats.store_stats(catalog, details)
+
+
+def scoped_full_run(spark: SparkSession, data_dir: str, categories: Sequence[str] = cat.DEFAULT_CATEGORIES,
+                    provinces: Sequence[str] = (), max_pages: int = 0, refresh_all: bool = False,
+                    geocoder: bool = True, quota: int = geo.DEFAULT_QUOTA, resume: bool = False) -> DataFrame:
+    """The catalog of some categories and provinces, details of the lots that lack them, and an export.
 
-    The options are those of catalog_refresh and detail_refresh. A quota of 0
-    runs without a geocoder: nothing new is located or charged.
+    Lots that the catalog part has just listed get their details as well.
+    Province names are resolved first: an unknown or ambiguous one fails the
+    run before anything is written. Returns store_stats of the next tables.
     """
-    catalog = catalog_refresh(spark, data_dir, categories=categories, provinces=provinces,
-                              max_pages=max_pages, resume=resume)
-    details = detail_refresh(spark, data_dir, quota, pending_only=pending_only, resume=resume)
+    catalog = catalog_refresh(spark, data_dir, categories=categories, provinces=provinces, max_pages=max_pages,
+                              resume=resume)
+    details = pending_detail_run(spark, data_dir, refresh_all, geocoder, quota, resume, catalog)
     export_tables(spark, catalog, details)
     return stats.store_stats(catalog, details)
 

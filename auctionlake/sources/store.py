@@ -2,22 +2,18 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from auctionlake.sources.tables import read_with_schema
+from auctionlake.sources.tables import hadoop_path, read_with_schema
 
 COMMIT_MARKER = "_COMMITTED"
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
+    fs, p = hadoop_path(spark, path)
     return bool(fs.exists(p))
 
 
@@ -42,7 +38,7 @@ def commit_group(spark: SparkSession, folder: str, tables: dict[str, DataFrame],
     for name, df in tables.items():
         paths[name] = f"{folder}/{name}"
         write_table(df, paths[name], (partition_by or {}).get(name))
-    fs, marker = _fs(spark, f"{folder}/{COMMIT_MARKER}")
+    fs, marker = hadoop_path(spark, f"{folder}/{COMMIT_MARKER}")
     fs.create(marker, False).close()
     return paths
 
@@ -51,11 +47,22 @@ def is_committed(spark: SparkSession, folder: str) -> bool:
     return path_exists(spark, f"{folder}/{COMMIT_MARKER}")
 
 
+def committed_groups(spark: SparkSession, root: str) -> list[str]:
+    """The committed folders below root in the order of their numbers."""
+    fs, pattern = hadoop_path(spark, f"{root}/*/{COMMIT_MARKER}")
+    return sorted(str(marker.getPath().getParent()) for marker in fs.globStatus(pattern) or [])
+
+
 def latest_group(spark: SparkSession, root: str) -> str | None:
     """The folder below root that was committed last."""
-    fs, pattern = _fs(spark, f"{root}/*/{COMMIT_MARKER}")
-    newest = max(fs.globStatus(pattern) or [], key=lambda m: m.getModificationTime(), default=None)
-    return str(newest.getPath().getParent()) if newest else None
+    return max(committed_groups(spark, root), default=None)
+
+
+def next_group(spark: SparkSession, root: str, label: str = "") -> str:
+    """A new folder below root, numbered after the last committed one; label becomes part of its name."""
+    last = latest_group(spark, root)
+    number = int(last.rsplit("/", 1)[-1].split("-")[0]) + 1 if last else 0
+    return f"{root}/{number:010d}-{label}{uuid.uuid4().hex[:8]}"
 
 
 def read_committed(spark: SparkSession, folder: str, name: str, schema: StructType) -> DataFrame:

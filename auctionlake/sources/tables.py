@@ -19,6 +19,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_with_schema(spark, table_path(data_dir, name), schema)
 
 
+def hadoop_path(spark: SparkSession, path: str):
+    """The file system that holds path, and the path in it."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def is_partitioned(fs, path) -> bool:
+    """Whether a folder is split into folders named column=value, which then give that column."""
+    return any(s.isDirectory() and "=" in s.getPath().getName() for s in fs.listStatus(path))
+
+
 def read_with_schema(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Scan Parquet at path with a fixed schema.
 
@@ -27,10 +38,9 @@ def read_with_schema(spark: SparkSession, path: str, schema: StructType) -> Data
     sub-folders count too, as landing folders are often split per day or run;
     folders named column=value give that column, and filters on it skip files.
     """
-    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    fs = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(jvm_path):
+    fs, folder = hadoop_path(spark, path)
+    if not fs.exists(folder):
         return spark.createDataFrame([], schema)
-    partitioned = any(s.isDirectory() and "=" in s.getPath().getName() for s in fs.listStatus(jvm_path))
-    df = spark.read.schema(schema).option("recursiveFileLookup", str(not partitioned).lower()).parquet(path)
+    whole = not is_partitioned(fs, folder)
+    df = spark.read.schema(schema).option("recursiveFileLookup", str(whole).lower()).parquet(path)
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
