@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from auctionlake.functions.dates import stamp_month
+from auctionlake.functions.text import has_visible_char
+from auctionlake.operators.ordering import sorted_position
+from auctionlake.operators.search import first_item_address
 
 DEFAULT_QUOTA = 1000
 
@@ -140,3 +145,63 @@ def geocode_address_reuse(decoded: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("lookups"), F.count(F.when(ok, 1)).alias("successes"),
         F.countDistinct(F.when(ok, F.struct("latitude", "longitude"))).alias("locations"))
     return agg.filter(F.col("lookups") >= 2)
+
+
+def _located() -> Column:
+    return F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
+
+
+def missing_places(details: DataFrame, catalog: DataFrame) -> DataFrame:
+    """(id, lot_id, address) of the details without coordinates: the first item's address, else the catalog's location."""
+    places = catalog.groupBy("lot_id").agg(F.min_by("location", "id").alias("_location"))
+    rows = details.filter(~_located()).join(places, "lot_id", "left").select(
+        "id", "lot_id", F.coalesce(first_item_address("items_json"), F.col("_location")).alias("address"))
+    return rows.filter(F.col("address").isNotNull() & has_visible_char(F.col("address")))
+
+
+def backfill_coordinates(details: DataFrame, catalog: DataFrame, decoded: DataFrame) -> DataFrame:
+    """The details with coordinates filled in where an answer for their exact address has some.
+
+    The latest such answer counts; a later one without coordinates hides
+    nothing. Rows that have both coordinates, and all other columns, stay.
+    """
+    answers = latest_geocode_answers(decoded.filter(_located())).select(
+        "address", F.col("latitude").alias("_lat"), F.col("longitude").alias("_lng"))
+    found = missing_places(details, catalog).join(answers, "address").select("id", "_lat", "_lng")
+    filled = details.join(found, "id", "left")
+    hit = F.col("_lat").isNotNull()
+    return filled.withColumn("latitude", F.when(hit, F.col("_lat")).otherwise(F.col("latitude"))).withColumn(
+        "longitude", F.when(hit, F.col("_lng")).otherwise(F.col("longitude"))).select(details.columns)
+
+
+def _following(month: str) -> str:
+    return (dt.date.fromisoformat(f"{month}-01") + dt.timedelta(days=31)).strftime("%Y-%m")
+
+
+def geocode_plan(details: DataFrame, catalog: DataFrame, decoded: DataFrame, ledger: DataFrame,
+                 quota: int = DEFAULT_QUOTA, month: str | None = None) -> DataFrame:
+    """Each address still to look up, the most wanted first, with the month whose quota has room for it.
+
+    The plan starts in month (default: the ledger's latest) and counts every
+    lookup as a success. Ledger months may have less room; all later ones have
+    the whole quota, so their number follows from the position alone.
+    """
+    answers = decoded.groupBy("address").agg(F.count(F.lit(1)).alias("failed_answers"), F.max(_located()).alias("_found"))
+    wanted = missing_places(details, catalog).groupBy("address").agg(F.countDistinct("lot_id").alias("lots")).join(
+        answers, "address", "left").filter("not coalesce(_found, false)")
+    placed = sorted_position(wanted, [F.desc("lots"), F.col("address")], dtype="bigint")
+
+    used = {r.month: r.n for r in ledger.groupBy("month").agg(F.sum("count").alias("n")).collect()}
+    month = month or max(used, default=None)
+    if month is None:
+        raise ValueError("the ledger is empty: say in which month the plan starts")
+    room, planned = 0, None
+    while month <= max(used, default=""):
+        room += max(0, quota - used.get(month, 0))
+        fits = F.col("position") <= room
+        planned = F.when(fits, F.lit(month)) if planned is None else planned.when(fits, F.lit(month))
+        month = _following(month)
+    after = F.date_format(F.add_months(F.lit(f"{month}-01").cast("date"),
+                                       F.floor((F.col("position") - 1 - room) / quota).cast("int")), "yyyy-MM")
+    return placed.select("address", "lots", F.coalesce("failed_answers", F.lit(0)).alias("failed_answers"), "position",
+                         (after if planned is None else planned.otherwise(after)).alias("planned_month"))

@@ -16,19 +16,28 @@ def inputs_frame(spark: SparkSession, inputs: Sequence[str]) -> DataFrame:
     return spark.createDataFrame(rows, "position int, input string")
 
 
-def name_substrings(provinces: DataFrame) -> DataFrame:
-    """Every substring (the empty one included) of each upper-cased province name.
+def pieces(text: str, most: int = 3) -> str:
+    """SQL: the distinct pieces of one to `most` characters of a text, and the empty piece."""
+    lengths = [f"transform(sequence(1, greatest(char_length({text}) - {n - 1}, 1)), i -> substring({text}, i, {n}))"
+               for n in range(1, most + 1)]
+    return f"array_distinct(concat(array(''), {', '.join(lengths)}))"
 
-    Matching an input against these is an equi-join, so the substring test
-    needs no join of every input with every province.
+
+def matching_names(wanted: DataFrame, provinces: DataFrame) -> DataFrame:
+    """(position, id, name) of every province whose upper-cased name contains the text `t`.
+
+    An index lists the names by their short pieces, a few for every character.
+    A text is looked up by the rarest of its longest pieces; the names found
+    there are then searched for the whole text.
     """
-    upper = F.upper(F.col("name"))
-    n = F.char_length(upper)
-    starts = F.sequence(F.lit(1), n + 1)
-    with_start = provinces.select("id", "name", upper.alias("_u"), F.explode(starts).alias("_s"))
-    lengths = F.sequence(F.lit(0), F.char_length("_u") - F.col("_s") + 1)
-    subs = with_start.select("id", "name", "_u", "_s", F.explode(lengths).alias("_l"))
-    return subs.select("id", "name", F.expr("substring(_u, _s, _l)").alias("key")).distinct()
+    index = provinces.select("id", "name", F.upper("name").alias("upper")).withColumn(
+        "piece", F.explode(F.expr(pieces("upper"))))
+    counts = index.groupBy("piece").agg(F.count(F.lit(1)).alias("n"))
+    mine = wanted.withColumn("piece", F.explode(F.expr(
+        f"filter({pieces('t')}, p -> char_length(p) = least(char_length(t), 3))")))
+    rarest = mine.join(counts, "piece", "left").groupBy("position", "t").agg(
+        F.min_by("piece", F.coalesce("n", F.lit(0))).alias("piece"))
+    return rarest.join(index, "piece").filter(F.contains("upper", "t")).select("position", "id", "name")
 
 
 def resolve_provinces(inputs: DataFrame, provinces: DataFrame) -> DataFrame:
@@ -41,9 +50,8 @@ def resolve_provinces(inputs: DataFrame, provinces: DataFrame) -> DataFrame:
     t = unicode_trim(F.col("input"))
     prepared = inputs.withColumn("_t", t).withColumn(
         "_is_id", F.col("_t").contains("-") & (F.octet_length(F.col("_t")) > 30))
-    keys = name_substrings(provinces)
-    probe = prepared.filter(~F.col("_is_id")).select("position", F.upper("_t").alias("key"))
-    hits = probe.join(keys, "key").groupBy("position").agg(
+    wanted = prepared.filter(~F.col("_is_id")).select("position", F.upper("_t").alias("t"))
+    hits = matching_names(wanted, provinces).groupBy("position").agg(
         F.countDistinct("id").alias("_n"), F.min("id").alias("_id"),
         F.array_sort(F.collect_set("name")).alias("_names"))
     joined = prepared.join(hits, "position", "left")

@@ -17,6 +17,11 @@ def _first_item_address_sql(col_name: str) -> str:
             f"THEN variant_get(try_parse_json({col_name}), '$[0].alamat', 'string') END")
 
 
+def first_item_address(col_name: str) -> Column:
+    """The address of the first item of a stored items text, NULL unless it is a text."""
+    return F.expr(_first_item_address_sql(col_name))
+
+
 def keyword_condition(title: Column, words: Sequence[str] | None) -> Column | None:
     """Title contains any word, ignoring case; None when there are no words."""
     if not words:
@@ -75,7 +80,7 @@ def lot_pairs(catalog: DataFrame, details: DataFrame, located_only: bool = False
     if located_only:
         d = d.filter(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
     pairs = catalog.join(d, catalog["lot_id"] == d["_d_lot"], "inner").drop("_d_lot")
-    address = F.coalesce(F.expr(_first_item_address_sql("items_json")), F.col("location"))
+    address = F.coalesce(first_item_address("items_json"), F.col("location"))
     return pairs.withColumn("address", address)
 
 

@@ -75,17 +75,18 @@ def cluster_tiles(located: DataFrame, zooms: Iterable[int] = range(3, 16),
                   cell_px: int = 64) -> DataFrame:
     """map_clusters for every zoom level in one pass.
 
-    Each point is replicated once per zoom (a small fixed factor) and a single
-    aggregation keyed by (zoom, cell) runs with map-side partial aggregation.
+    A cell halves exactly from one level to the next, so points are counted
+    into the cells of the finest level only, and those cells are added up.
     """
-    zoom_list = [int(z) for z in zooms]
-    points = located.select("lat", "lng").withColumn(
-        "zoom", F.explode(F.array(*[F.lit(z) for z in zoom_list])))
-    cx, cy = mercator_cells(F.col("lat"), F.col("lng"), F.col("zoom"), cell_px)
-    cells = points.select(F.col("zoom").cast("int").alias("zoom"), cx.alias("cell_x"),
-                          cy.alias("cell_y"), "lat", "lng")
-    return cells.groupBy("zoom", "cell_x", "cell_y").agg(
-        F.count(F.lit(1)).alias("lots"), F.avg("lat").alias("lat"), F.avg("lng").alias("lng"))
+    levels = sorted({int(z) for z in zooms})
+    cx, cy = mercator_cells(F.col("lat"), F.col("lng"), F.lit(levels[-1]), cell_px)
+    finest = located.select(cx.alias("x"), cy.alias("y"), "lat", "lng").groupBy("x", "y").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("lat").alias("lat"), F.sum("lng").alias("lng"))
+    cells = finest.withColumn("zoom", F.explode(F.array(*[F.lit(z) for z in levels])))
+    coarser = f"{levels[-1]} - zoom"
+    return cells.groupBy("zoom", F.expr(f"shiftright(x, {coarser})").alias("cell_x"),
+                         F.expr(f"shiftright(y, {coarser})").alias("cell_y")).agg(
+        F.sum("n").alias("lots"), (F.sum("lat") / F.sum("n")).alias("lat"), (F.sum("lng") / F.sum("n")).alias("lng"))
 
 
 def store_stats(catalog: DataFrame, details: DataFrame) -> DataFrame:

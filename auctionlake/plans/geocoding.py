@@ -64,11 +64,10 @@ def geocode_run(spark: SparkSession, data_dir: str, quota: int = geo.DEFAULT_QUO
     runs = geo.stamp_run(responses)
     if worklist is not None:
         responses = wanted_responses(responses, worklist)
-    assessed = landed.assess_detail_responses(responses)
     if staging:
-        assessed = stage(assessed, f"{staging}/assessed")
+        assessed = stage(landed.assess_detail_responses(responses), f"{staging}/assessed")
     else:
-        assessed = reliable(landed.slim_assessment(assessed))
+        assessed = reliable(landed.assess_addresses(responses))
     answers = latest_geocode_answers(spark, data_dir)
     answers = reliable(answers) if geocoder else answers.limit(0)
     if ledger is None:

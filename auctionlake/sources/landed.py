@@ -7,6 +7,8 @@ responses keep a reason for the quarantine table instead of failing the job.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
@@ -44,14 +46,19 @@ PROVINCE_RESPONSE_SPEC = Obj({"status": UInt(True), "message": Str(True),
                               "total_item": UInt()})
 
 
+#: Stands behind every body while it is parsed. No body can hold it by design, as each process draws its own.
+_END_MARK = uuid.uuid4().hex
+
+
 def _parsed() -> Column:
     """The body as a VARIANT; NULL unless it is exactly one JSON value.
 
-    The parser stops at the end of the first value. Inside an array, anything
-    that follows is either an error or one more element.
+    The parser stops at the end of the first value. So the body is parsed as
+    the first of two elements of an array, and the second must be the end mark.
     """
-    return F.expr("""get(filter(array(try_variant_get(
-        try_parse_json(concat('[', body, ',0]')), '$', 'array<variant>')), a -> size(a) = 2), 0)[0]""")
+    return F.expr(f"""get(filter(array(try_variant_get(
+        try_parse_json(concat('[', body, ',"{_END_MARK}"]')), '$', 'array<variant>')),
+        a -> size(a) = 2 and try_variant_get(a[1], '$', 'string') = '{_END_MARK}'), 0)[0]""")
 
 
 def _extract(path: str, dtype) -> Column:
@@ -114,22 +121,25 @@ def catalog_rejects(assessed: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- detail responses
 
+def _checked_responses(responses: DataFrame) -> DataFrame:
+    """Every landed response, repeats included, with its reject reason and, when accepted, the document."""
+    checked = with_reason(responses.withColumn("_v", _parsed()), "body", "_v",
+                          DETAIL_RESPONSE_SPEC, "_dr", "failed_fetch")
+    return checked.select(*RESPONSE_KEY, "requested_lot_id", "fetched_at", "reason",
+                          F.when(F.col("reason").isNull(), _extract("$.data", schemas.DETAIL_DOC)).alias("doc"))
+
+
 def assess_detail_responses(responses: DataFrame) -> DataFrame:
     """One row per (run_id, seq) with its reject reason and, when accepted, the document.
 
     As for pages, repeats are dropped after decoding: attachments, undeclared
     item fields and the raw text never reach the shuffle.
     """
-    checked = with_reason(responses.withColumn("_v", _parsed()), "body", "_v",
-                          DETAIL_RESPONSE_SPEC, "_dr", "failed_fetch")
-    ok = F.col("reason").isNull()
-    decoded = checked.select(*RESPONSE_KEY, "requested_lot_id", "fetched_at", "reason",
-                             F.when(ok, _extract("$.data", schemas.DETAIL_DOC)).alias("doc"))
-    return decoded.dropDuplicates(RESPONSE_KEY)
+    return _checked_responses(responses).dropDuplicates(RESPONSE_KEY)
 
 
-def slim_assessment(assessed: DataFrame) -> DataFrame:
-    """The assessment with only the document fields the geocoding and report jobs read."""
+def assess_addresses(responses: DataFrame) -> DataFrame:
+    """assess_detail_responses with only the document fields that the geocoding and report jobs read."""
     d = F.col("doc")
     first = F.get(d["content"]["barangs"], 0)
     doc = F.when(d.isNotNull(), F.struct(
@@ -137,7 +147,8 @@ def slim_assessment(assessed: DataFrame) -> DataFrame:
         d["namaLokasi"].alias("namaLokasi"),
         F.struct(F.when(first.isNotNull(), F.array(F.struct(first["alamat"].alias("alamat"))))
                  .alias("barangs")).alias("content")))
-    return assessed.select(*RESPONSE_KEY, "requested_lot_id", "fetched_at", "reason", doc.alias("doc"))
+    return _checked_responses(responses).select(
+        *RESPONSE_KEY, "requested_lot_id", "fetched_at", "reason", doc.alias("doc")).dropDuplicates(RESPONSE_KEY)
 
 
 def accepted_documents(assessed: DataFrame) -> DataFrame:
@@ -149,8 +160,8 @@ def detail_rejects(assessed: DataFrame) -> DataFrame:
 
 
 def decode_detail_responses(responses: DataFrame) -> DataFrame:
-    """Landed detail responses -> one row per accepted lot document, flat columns."""
-    docs = accepted_documents(assess_detail_responses(responses))
+    """Landed detail responses -> one row per accepted lot document, flat columns; only those are shuffled."""
+    docs = accepted_documents(_checked_responses(responses))
     d = "doc."
     return docs.select(
         *RESPONSE_KEY, "requested_lot_id",
@@ -162,7 +173,7 @@ def decode_detail_responses(responses: DataFrame) -> DataFrame:
         F.size(F.col(d + "content.barangs")).cast("int").alias("item_count"),
         F.col(d + "content.seller.namaProvinsi").alias("seller_province"),
         F.col(d + "content.seller.namaKota").alias("seller_city"),
-    ).withColumn("item_count", F.when(F.col("item_count") >= 0, F.col("item_count")))
+    ).withColumn("item_count", F.when(F.col("item_count") >= 0, F.col("item_count"))).dropDuplicates(RESPONSE_KEY)
 
 
 # ---------------------------------------------------------------- provinces
