@@ -17,10 +17,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from auctionlake.llm.common import staged, table
+from auctionlake.llm.common import staged, table, unused
 from auctionlake.llm.textbytes import line_hashes, slices
 
 
@@ -55,7 +55,7 @@ def text_lines(docs: DataFrame, min_words: int) -> DataFrame:
                      pa.array(np.concatenate(back).astype(np.int64))],
                     ["id", "at", "line", "hash", "onward", "back"])
 
-    return docs.mapInArrow(batches, "id bigint, at bigint, line bigint, hash bigint, onward bigint, back bigint")
+    return docs.mapInArrow(batches, "id struct<id: bigint, text: bigint>, at bigint, line bigint, hash bigint, onward bigint, back bigint")
 
 
 def _ranked(keys: DataFrame) -> DataFrame:
@@ -82,20 +82,28 @@ def _later_copies(runs: DataFrame, level: DataFrame, length: int) -> DataFrame:
     return known.join(earliest, same).filter(apart).select("id", "at", "lines")
 
 
+def _row_key(id_col: str, text_col: str) -> Column:
+    """Tells rows apart that share an id but not a text."""
+    return F.struct(F.col(id_col).cast("bigint").alias("id"), F.xxhash64(F.col(text_col).cast("string")).alias("text"))
+
+
 def repeated_lines(docs: DataFrame, min_words: int = 50, id_col: str = "doc_id",
                    text_col: str = "text") -> DataFrame:
-    """(id, line) of every line, numbered from 0, that lies in a later copy of a passage.
+    """(id, text, line) of every line, numbered from 0, that lies in a later copy of a passage.
 
     A passage is a run of successive lines with more than min_words words in
     all; blank lines do not count and do not interrupt it. Its earliest copy,
     by id and line, stays. A copy that overlaps its earliest copy is none.
-    Rows without an id are not compared. Ids should be unique.
+    Rows without an id are not compared. Rows that share an id are compared as
+    texts of their own, told apart by `text`, the hash of the text; rows equal
+    in both count as one. Texts are compared whole, however long.
     """
     lines = staged(text_lines(docs.filter(F.col(id_col).isNotNull()).select(
-        F.col(id_col).cast("bigint").alias("id"), F.col(text_col).cast("string").alias("text")), min_words), "lines")
+        _row_key(id_col, text_col).alias("id"), F.col(text_col).cast("string").alias("text")), min_words), "lines")
     shared = lines.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
     ranks = _ranked(shared.select(F.col("hash").alias("first"), F.lit(0).alias("second")))
-    level = staged(lines.join(ranks.select(F.col("first").alias("hash"), "rank"), "hash"), "line-level")
+    level = staged(lines.join(ranks.select(F.col("first").alias("hash"), "rank"), "hash").dropDuplicates(["id", "at"]),
+                   "line-level")
     runs = staged(level.filter("onward > 0").select("id", "at", F.col("onward").alias("lines")).unionAll(
         level.filter("back > 0").select("id", (F.col("at") - F.col("back") + 1).alias("at"),
                                         F.col("back").alias("lines"))).distinct(), "line-runs")
@@ -111,7 +119,7 @@ def repeated_lines(docs: DataFrame, min_words: int = 50, id_col: str = "doc_id",
             break
         copies = copies.unionAll(_later_copies(runs, level, length))
     inside = copies.select("id", F.explode(F.expr("sequence(at, at + lines - 1)")).alias("at")).distinct()
-    return lines.select("id", "at", "line").join(inside, ["id", "at"]).select(F.col("id").alias(id_col), "line")
+    return lines.select("id", "at", "line").join(inside, ["id", "at"]).select("id.*", "line")
 
 
 def without_repeats(docs: DataFrame, min_words: int = 50, id_col: str = "doc_id",
@@ -119,14 +127,16 @@ def without_repeats(docs: DataFrame, min_words: int = 50, id_col: str = "doc_id"
     """docs with repeated passages cut out of their texts, and removed_lines, the numbers of the lines cut.
 
     What counts as repeated, and what happens to odd rows, is said at
-    repeated_lines. Null texts stay null; a text that only repeats becomes empty.
+    repeated_lines. Null texts stay null; a text that only repeats becomes
+    empty. A column of docs called removed_lines is replaced.
     """
-    removed = (repeated_lines(docs, min_words, id_col, text_col).groupBy(F.col(id_col).alias("cut_id"))
-               .agg(F.array_sort(F.collect_set("line")).alias("removed_lines")))
-    joined = docs.join(removed, F.col(id_col) == F.col("cut_id"), "left").drop("cut_id")
-    left = F.array_join(F.filter(F.split(F.col(text_col), "\n"), lambda _, i: ~F.array_contains(
-        "removed_lines", i.cast("bigint"))), "\n")
-    return joined.withColumn(text_col, F.when(F.col("removed_lines").isNull(), F.col(text_col)).otherwise(left))
+    key, cut = unused(docs, "row_key", "cut_lines")
+    removed = (repeated_lines(docs, min_words, id_col, text_col).groupBy(F.struct("id", "text").alias(key))
+               .agg(F.array_sort(F.collect_set("line")).alias(cut)))
+    joined = docs.withColumn(key, _row_key(id_col, text_col)).join(removed, key, "left").drop(key)
+    left = F.array_join(F.filter(F.split(F.col(text_col), "\n"), lambda _, i: ~F.array_contains(cut, i.cast("bigint"))), "\n")
+    return joined.withColumn(text_col, F.when(F.col(cut).isNull(), F.col(text_col)).otherwise(left)).withColumn(
+        "removed_lines", F.col(cut)).drop(cut)
 
 
 def document_passages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from auctionlake.llm.common import staged, table
+from auctionlake.llm.common import staged, table, unused
 
 #: The order of a source is first cut into this many parts, so that no task sorts a whole source.
 PARTS = 4096
@@ -115,10 +115,11 @@ def mix_sources(docs: DataFrame, shards: int = 16, id_col: str = "doc_id", **opt
     A document stands in the result once for every time it is drawn. Options
     and special cases are those of plan_mix.
     """
+    drawn_id, draw = unused(docs, "mix_id", "mix_draw")
     plan = plan_mix(docs, shards=shards, id_col=id_col, **options).select(
-        F.col(id_col).alias("mix_id"), F.explode("draws").alias("mix_draw"))
-    return (docs.join(plan, F.col(id_col).eqNullSafe(F.col("mix_id")))
-            .repartitionByRange("mix_draw").sortWithinPartitions("mix_draw").select(docs.columns))
+        F.col(id_col).alias(drawn_id), F.explode("draws").alias(draw))
+    return (docs.join(plan, F.col(id_col).eqNullSafe(F.col(drawn_id)))
+            .repartitionByRange(draw).sortWithinPartitions(draw).select(docs.columns))
 
 
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:

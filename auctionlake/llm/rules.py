@@ -60,8 +60,8 @@ RULES = {
     "shouting": "10 * n_shouts > n_words",
 }
 BASE_RULES = ("few_words", "repeated_words")
-#: Documents that rules are timed on. They decide the order of the rules, never a verdict.
-SAMPLE_ROWS = 1_000
+#: Documents that rules are timed on, and the longest of them. They decide the order of the rules, never a verdict.
+SAMPLE_ROWS, SAMPLE_CHARACTERS = 1_000, 20_000
 
 
 def _measured(condition: str, known: Sequence[str]) -> str:
@@ -118,7 +118,9 @@ def judged(docs: DataFrame, rules: dict[str, str] | None = None, measures: Seque
         return rows.select("*", *[F.expr(MEASURES[m]).cast("bigint").alias(m) for m in measures])
 
     if order is None:
-        order = cheapest_first(staged(prepared(texts.select("text").limit(SAMPLE_ROWS)), "rule-sample"), rules, measures)
+        some = texts.select("text").filter(F.char_length("text") <= SAMPLE_CHARACTERS).take(SAMPLE_ROWS)
+        sample = docs.sparkSession.createDataFrame(some, "text string")
+        order = cheapest_first(staged(prepared(sample), "rule-sample"), rules, measures)
     cascade = "case " + " ".join(f"when {_measured(rules[name], measures)} then '{name}'" for name in order) + " end"
     # A filter pushed below this point would cut the text into words again for every word.
     return evaluated_once(prepared(texts).select("row", *measures, F.expr(cascade).alias("failed_rule")))

@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from auctionlake.llm.common import staged, table
+from auctionlake.llm.common import staged, table, unused
 from auctionlake.session import new_folder
 
 ROUNDS = 6
@@ -58,18 +58,18 @@ def _placed(n: int, seed: int) -> Callable:
     return place
 
 
-def numbered_rows(docs: DataFrame) -> DataFrame:
-    """Adds row_number, from 0 without gaps: files by name, rows in file order.
+def numbered_rows(docs: DataFrame, name: str) -> DataFrame:
+    """Adds a row number called name, from 0 without gaps: files by name, rows in file order.
 
     The numbers depend on the files alone, not on how a run splits them. docs
     must be a whole Parquet table as read: rows left out would leave gaps.
     """
-    rows = docs.select("*", F.col("_metadata.file_path").alias("row_file"), F.col("_metadata.row_index").alias("row_at"))
-    before = Window.orderBy("row_file").rowsBetween(Window.unboundedPreceding, -1)
-    files = staged(rows.groupBy("row_file").agg(F.count(F.lit(1)).alias("n")).select(
-        "row_file", "n", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("row_offset")), "row-files")
-    return rows.join(files.drop("n"), "row_file").withColumn(
-        "row_number", F.col("row_offset") + F.col("row_at")).drop("row_file", "row_at", "row_offset")
+    file, at, offset = unused(docs, "row_file", "row_at", "row_offset")
+    rows = docs.select("*", F.col("_metadata.file_path").alias(file), F.col("_metadata.row_index").alias(at))
+    before = Window.orderBy(file).rowsBetween(Window.unboundedPreceding, -1)
+    files = staged(rows.groupBy(file).agg(F.count(F.lit(1)).alias("n")).select(
+        file, F.coalesce(F.sum("n").over(before), F.lit(0)).alias(offset)), "row-files")
+    return rows.join(files, file).withColumn(name, F.col(offset) + F.col(at)).drop(file, at, offset)
 
 
 def assign_shards(docs: DataFrame, shards: int, seed: int = 17, whole_table: bool = False) -> DataFrame:
@@ -77,27 +77,32 @@ def assign_shards(docs: DataFrame, shards: int, seed: int = 17, whole_table: boo
 
     Shards differ by at most one row; slots run from 0 without gaps. The
     result depends on the table's files, the number of shards and the seed
-    alone. All rows are placed, whatever they hold. An empty table gives none.
-    docs are written first, unless whole_table says that they are a Parquet
-    table as read, with all its rows.
+    alone. All rows are placed, whatever they hold and however long they are.
+    An empty table gives none. Columns of docs called shard or slot are
+    replaced; all others are kept. docs are written first, unless whole_table
+    says that they are a Parquet table as read, with all its rows.
     """
     if not whole_table:
         docs = staged(docs, "rows-to-number")
     total = docs.count()
-    placed = numbered_rows(docs).withColumn("place", _placed(max(total, 1), seed)("row_number"))
-    return placed.withColumn("shard", (F.col("place") % shards).cast("int")).withColumn(
-        "slot", F.floor(F.col("place") / shards).cast("bigint")).drop("row_number", "place")
+    number, place = unused(docs, "row_number", "row_place")
+    placed = numbered_rows(docs, number).withColumn(place, _placed(max(total, 1), seed)(number))
+    return placed.withColumn("shard", (F.col(place) % shards).cast("int")).withColumn(
+        "slot", F.floor(F.col(place) / shards).cast("bigint")).drop(number, place)
 
 
 def write_shards(docs: DataFrame, folder: str, shards: int, seed: int = 17, rows_per_file: int = 50_000,
                  whole_table: bool = False) -> None:
     """Writes docs with all columns into one folder per shard, each in slot order.
 
-    Large shards are cut into files of rows_per_file successive slots.
-    whole_table is explained at assign_shards.
+    Large shards are cut into files of rows_per_file successive slots, each
+    written by a task of its own. whole_table and clashing names are explained
+    at assign_shards.
     """
-    (assign_shards(docs, shards, seed, whole_table).withColumn("run", F.floor(F.col("slot") / rows_per_file))
-     .repartition("shard", "run").sortWithinPartitions("shard", "slot").drop("run")
+    placed = assign_shards(docs, shards, seed, whole_table)
+    files = docs.count() // shards // rows_per_file + 1
+    task = F.col("shard") * files + F.floor(F.col("slot") / rows_per_file)
+    (placed.repartitionById(shards * files, task.cast("int")).sortWithinPartitions("shard", "slot")
      .write.partitionBy("shard").option("compression", "zstd").parquet(folder))
 
 

@@ -11,6 +11,7 @@ import zlib
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from auctionlake.llm import (decontamination, licenses, line_runs, mixing, near_duplicates, quality, search,
                              sharding, tokens, warc)
@@ -134,6 +135,18 @@ def test_shards_are_even_and_keep_every_row(spark, docs, empty):
     assert sharding.assign_shards(empty, 4).count() == 0
 
 
+def test_shards_and_mix_keep_columns_of_any_name(spark, docs):
+    names = ["run", "place", "row_number", "row_file", "row_at", "row_offset", "row_place", "mix_id", "mix_draw"]
+    clashing = docs.withColumns({name: F.concat(F.lit(name), F.col("doc_id")) for name in [*names, "shard", "slot"]})
+    folder = new_folder(spark, "test-names")
+    sharding.write_shards(clashing, folder, shards=3, rows_per_file=5)
+    kept = spark.read.parquet(folder)
+    assert sorted(kept.select("doc_id", *names).collect()) == sorted(clashing.select("doc_id", *names).collect())
+    assert {r.shard for r in kept.select("shard").collect()} == {0, 1, 2}
+    mixed = mixing.mix_sources(clashing)
+    assert mixed.columns == clashing.columns and mixed.count() > 0
+
+
 def test_shards_of_a_filtered_table_have_no_gaps(spark):
     folder = new_folder(spark, "test-rows")
     spark.range(64).coalesce(1).write.parquet(folder)
@@ -281,6 +294,12 @@ def test_repeated_passages_are_cut_but_for_the_first_copy(spark, empty):
     assert found[5] == (None, None) and found[6] == ("", None)
     assert line_runs.without_repeats(empty).count() == 0
 
+    odd = docs.unionAll(docs).withColumn("doc_id", F.when(F.col("doc_id") > 2, 9).otherwise(F.col("doc_id"))).withColumns(
+        {name: F.lit(1) for name in ("cut_id", "row_key", "cut_lines", "removed_lines")})
+    cut = line_runs.without_repeats(odd)
+    assert cut.columns == odd.columns
+    assert sorted(r.text or "" for r in cut.collect()) == sorted(2 * [r[0] or "" for r in found.values()])
+
 
 def test_search_finds_the_best_of_all_documents(docs, texts, empty):
     bags = [collections.Counter(re.findall(r"[^\x20\x09-\x0D]+", (t or "").lower())) for t in texts]
