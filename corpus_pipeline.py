@@ -2,6 +2,12 @@
 
 Each stage takes the documents that the one before kept. Stages are written as
 Parquet in between, so a failed run can go on from the last one that finished.
+
+Odd rows: documents without text are judged by the quality model like any
+other, and what it keeps of them has no words, so the mix never draws it. Rows
+that repeat an id are dropped or kept together; rows without an id pass the
+filters, but are drawn as one document. Texts are used whole. Further columns
+pass through until the tokens are written. An empty table gives no tokens.
 """
 
 from __future__ import annotations
@@ -42,9 +48,15 @@ def mixed_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 
 def training_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Writes the token ids of the documents in the order of the mix, and lists where each begins."""
+    """Writes the token ids of the documents in the order of the mix, and lists where each begins.
+
+    docs is the mix as read from its files. Spark reads large files first, so
+    the order is taken from the files' numbers and the rows' places in them.
+    """
+    file = F.col("_metadata.file_path")
+    number = F.regexp_extract(file, r"part-(\d+)[^/]*\z", 1).try_cast("bigint")
     return token_summary(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"),
-                         order=F.monotonically_increasing_id())
+                         order=F.struct(number.alias("number"), file.alias("file"), F.col("_metadata.row_index").alias("row")))
 
 
 STAGES = [
