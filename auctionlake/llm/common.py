@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from auctionlake.session import new_folder
+from auctionlake.sources.html import ship_package
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The Parquet table `name` of a data folder."""
+    ship_package(spark)
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
@@ -19,6 +21,7 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     the whole lineage.
     """
     spark = df.sparkSession
+    ship_package(spark)
     path = new_folder(spark, name)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)

@@ -1,12 +1,19 @@
-"""Exact top-k search by BM25 over an inverted index in shards.
+"""Exact top-k search by BM25 over an inverted index in blocks, with dynamic pruning.
 
-Every shard indexes its documents in blocks. A block knows the highest weight
-of each of its words, which bounds what a query can score there; blocks that
-cannot beat a query's k-th best result so far are skipped. Word and length
-statistics are global, so the results of all shards merge into exact ones.
+Every task streams through blocks of documents and keeps, for each query, the
+k best so far. A block knows the highest score that each of its words can add:
 
-Words of many documents are kept as dense columns of a block, all others as
-postings, and a batch of queries is scored against a block at once.
+- a block whose words cannot lift a query above its k-th best is skipped;
+- if the common words alone cannot, the search pivots to the rare ones: only
+  documents that have some of them, and enough, are scored;
+- all others are scored at once, as a product of matrices, in single precision.
+
+What may be among the k best is then scored exactly. Word and length
+statistics are global, so the results of all tasks merge into exact ones.
+
+Documents of the same language or topic stand together, as a task sorts them by
+their most frequent word; so most blocks have nothing to offer to most queries.
+Queries are sent to the tasks in groups of a fixed size.
 """
 
 from __future__ import annotations
@@ -22,11 +29,15 @@ from auctionlake.llm.common import staged, table
 from auctionlake.llm.textbytes import slices, word_hashes
 
 K1, B = 1.2, 0.75
-SHARD_ROWS, BLOCK_ROWS = 16_384, 4_096
+BLOCK_ROWS, QUERY_ROWS = 2_048, 512
+#: Query words that are sent to the tasks at once, about 12 bytes each.
+GROUP_WORDS = 5_000_000
 #: A word in more than this share of a block's documents gets a dense column.
-DENSE_SHARE = 0.1
+DENSE_SHARE = 0.03
 #: Scores are rounded to this many places, so that equal documents tie.
 PLACES = 6
+#: Share of a score by which its single-precision form may be off, with room to spare.
+LOOSE = 1e-4
 
 
 def term_counts(docs: DataFrame) -> DataFrame:
@@ -47,135 +58,180 @@ def term_counts(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(batches, "id bigint, length bigint, terms array<bigint>, counts array<int>")
 
 
-class Block:
-    """The inverted index of some documents: postings sorted by word, and each word's highest weight."""
+class Queries:
+    """A group of queries as word numbers; the words they use and how rare those are."""
 
-    def __init__(self, ids: np.ndarray, sizes: np.ndarray, terms: np.ndarray, weights: np.ndarray):
+    def __init__(self, ids: np.ndarray, sizes: np.ndarray, terms: np.ndarray, rarity: np.ndarray):
         self.ids = ids
-        docs = np.repeat(np.arange(len(ids)), sizes)
-        order = np.argsort(terms, kind="stable")
-        docs, weights = docs[order], weights[order]
-        self.terms, starts = np.unique(terms[order], return_index=True)
-        ends = np.append(starts[1:], len(order))
-        self.highest = np.maximum.reduceat(weights, starts) if len(starts) else weights
-        common = np.flatnonzero(ends - starts > DENSE_SHARE * len(ids))
-        self.column = np.full(len(self.terms), -1)
+        self.ends = np.concatenate([[0], np.cumsum(sizes)])
+        self.terms, first, numbers = np.unique(terms, return_index=True, return_inverse=True)
+        self.numbers, self.rarity = numbers.astype(np.int32), rarity[first]
+
+
+class Block:
+    """The inverted index of some documents, for the words that the queries use.
+
+    A posting holds all that the word adds to the document's score.
+    """
+
+    def __init__(self, part: pa.RecordBatch, queries: Queries, mean: float):
+        self.ids = part.column("id").to_numpy()
+        sizes = np.diff(part.column("terms").offsets.to_numpy())
+        terms, counts = part.column("terms").flatten().to_numpy(), part.column("counts").flatten().to_numpy()
+        norm = np.repeat(K1 * (1 - B + B * part.column("length").to_numpy() / mean), sizes)
+        docs = np.repeat(np.arange(len(self.ids)), sizes)
+        found, which = np.unique(terms, return_inverse=True)
+        at = np.minimum(np.searchsorted(queries.terms, found), max(len(queries.terms) - 1, 0))
+        asked = queries.terms[at] == found
+        #: Number of each query word in the block, -1 if the block lacks it.
+        self.word = np.full(len(queries.terms), -1, dtype=np.int32)
+        self.word[at[asked]] = np.arange(asked.sum())
+        used = asked[which]
+        words = (np.cumsum(asked) - 1)[which[used]]
+        rarity = queries.rarity[at[which[used]]]
+        weights = rarity * counts[used] * (K1 + 1) / (counts[used] + norm[used])
+        docs = docs[used]
+        self.doc_ends = np.searchsorted(docs, np.arange(len(self.ids) + 1))
+        self.doc_words, self.doc_weights = words, weights
+
+        order = np.argsort(words, kind="stable")
+        self.docs, self.weights = docs[order].astype(np.int32), weights[order]
+        self.starts = np.searchsorted(words[order], np.arange(asked.sum() + 1))
+        n = np.diff(self.starts)
+        self.highest = np.maximum.reduceat(self.weights, self.starts[:-1]) if len(n) else np.zeros(0)
+        common = np.flatnonzero(n > DENSE_SHARE * len(self.ids))
+        self.column = np.full(len(n), -1)
         self.column[common] = np.arange(len(common))
-        self.dense = np.zeros((len(common), len(ids)))
-        for row, term in enumerate(common.tolist()):
-            span = slice(starts[term], ends[term])
-            self.dense[row, docs[span]] = weights[span]
-        self.starts, self.ends, self.docs, self.weights = starts, ends, docs, weights
-
-    def matches(self, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Which of the words the block has, and their numbers in it."""
-        at = np.minimum(np.searchsorted(self.terms, terms), max(len(self.terms) - 1, 0))
-        has = self.terms[at] == terms if len(self.terms) else np.zeros(len(terms), dtype=bool)
-        return has, at[has]
-
-    def scores(self, queries: int, owner: np.ndarray, at: np.ndarray, weight: np.ndarray) -> np.ndarray:
-        """(queries x documents) BM25 scores; owner, at and weight give each query word."""
-        column = self.column[at]
-        common = column >= 0
-        wanted = np.zeros((queries, len(self.dense)))
-        wanted[owner[common], column[common]] = weight[common]
-        total = wanted @ self.dense
-        owner, at, weight = owner[~common], at[~common], weight[~common]
-        n = self.ends[at] - self.starts[at]
-        place = np.repeat(self.starts[at] - np.cumsum(n) + n, n) + np.arange(int(n.sum()))
-        cells = np.repeat(owner, n) * len(self.ids) + self.docs[place]
-        total += np.bincount(cells, np.repeat(weight, n) * self.weights[place],
-                             minlength=total.size).reshape(total.shape)
-        return np.round(total, PLACES)
-
-
-def _best(blocks: list[Block], sizes: np.ndarray, terms: np.ndarray, weights: np.ndarray,
-          k: int) -> list[tuple[np.ndarray, np.ndarray]]:
-    """For each query, the ids and scores of its k best documents in the blocks (ties: smaller ids)."""
-    queries = len(sizes)
-    owner = np.repeat(np.arange(queries), sizes)
-    best = [(np.zeros(0, np.int64), np.zeros(0))] * queries
-    least = np.zeros(queries)
-    for block in blocks:
-        has, at = block.matches(terms)
-        bound = np.bincount(owner[has], weights[has] * block.highest[at], minlength=queries)
-        live = np.flatnonzero((bound > 0) & (bound >= least - 10.0 ** -PLACES))
+        self.dense = np.zeros((len(common), len(self.ids)), dtype=np.float32)
+        dense = self.column[words] >= 0
+        self.dense[self.column[words[dense]], docs[dense]] = weights[dense]
+
+    def rare_scores(self, rows: int, owner: np.ndarray, words: np.ndarray) -> np.ndarray:
+        """(queries x documents): what the words without a column add; owner tells each word's query."""
+        n = self.starts[words + 1] - self.starts[words]
+        place = np.repeat(self.starts[words] - np.cumsum(n) + n, n) + np.arange(int(n.sum()))
+        cells = np.repeat(owner * len(self.ids), n) + self.docs[place]
+        return np.bincount(cells, self.weights[place], minlength=rows * len(self.ids)).reshape(rows, len(self.ids))
+
+    def exact(self, words: np.ndarray, docs: np.ndarray) -> np.ndarray:
+        """The exact scores of some documents for a query of these words."""
+        asked = np.zeros(len(self.highest))
+        asked[words] = 1
+        spans = [slice(self.doc_ends[d], self.doc_ends[d + 1]) for d in docs.tolist()]
+        return np.round([self.doc_weights[s] @ asked[self.doc_words[s]] for s in spans], PLACES)
+
+
+class Best:
+    """The k best documents of each query so far; ties go to smaller ids."""
+
+    def __init__(self, queries: int, k: int):
+        self.k, self.least = k, np.zeros(queries)
+        self.ids, self.scores = [np.zeros(0, np.int64)] * queries, [np.zeros(0)] * queries
+
+    def add(self, query: int, ids: np.ndarray, scores: np.ndarray) -> None:
+        ids, scores = np.append(self.ids[query], ids), np.append(self.scores[query], scores)
+        order = np.lexsort((ids, -scores))[:self.k]
+        self.ids[query], self.scores[query] = ids[order], scores[order]
+        if len(order) == self.k:
+            self.least[query] = scores[order[-1]]
+
+
+def search_block(block: Block, queries: Queries, best: Best) -> None:
+    """Brings the best documents of all queries up to date with those of a block."""
+    for first in range(0, len(queries.ids), QUERY_ROWS):
+        last = min(first + QUERY_ROWS, len(queries.ids))
+        a, b = queries.ends[first], queries.ends[last]
+        words = block.word[queries.numbers[a:b]]
+        owner = np.repeat(np.arange(last - first), np.diff(queries.ends[first:last + 1]))
+        owner, words = owner[words >= 0], words[words >= 0]
+        least = best.least[first:last] - 10.0 ** -PLACES
+        common = block.column[words] >= 0
+        common_bound = np.bincount(owner[common], block.highest[words[common]], minlength=last - first)
+        bound = common_bound + np.bincount(owner[~common], block.highest[words[~common]], minlength=last - first)
+        live = np.flatnonzero((bound > 0) & (bound >= least))
         if not len(live):
             continue
-        number = np.full(queries, -1)
-        number[live] = np.arange(len(live))
-        mine = number[owner[has]]
-        used = mine >= 0
-        scores = block.scores(len(live), mine[used], at[used], weights[has][used])
-        for row, query in enumerate(live.tolist()):
-            line = scores[row]
-            floor = max(least[query], np.partition(line, -k)[-k] if len(line) > k else 0.0)
-            good = np.flatnonzero((line >= floor) & (line > 0))
-            ids = np.concatenate([best[query][0], block.ids[good]])
-            values = np.concatenate([best[query][1], line[good]])
-            order = np.lexsort((ids, -values))[:k]
-            best[query] = ids[order], values[order]
-            if len(order) == k:
-                least[query] = values[order[-1]]
-    return best
+        row_of = np.full(last - first, -1)
+        row_of[live] = np.arange(len(live))
+        kept = row_of[owner] >= 0
+        owner, words, common = row_of[owner[kept]], words[kept], common[kept]
+        scores = block.rare_scores(len(live), owner[~common], words[~common]).astype(np.float32)
+        floor = least[live]
+        pivoted = common_bound[live] < floor
+        full = np.flatnonzero(~pivoted)
+        scores[pivoted] += np.where(scores[pivoted] > 0, common_bound[live][pivoted, None], 0).astype(np.float32)
+        if len(full):
+            wanted = np.zeros((len(live), len(block.dense)), dtype=np.float32)
+            wanted[owner[common], block.column[words[common]]] = 1
+            scores[full] += wanted[full] @ block.dense
+        new = np.flatnonzero(best.least[first:last][live] == 0)
+        if len(new) and len(block.ids) > best.k:
+            floor[new] = np.partition(scores[new], -best.k, axis=1)[:, -best.k]
+        lowest = np.maximum(floor - LOOSE * (1 + np.abs(floor)), 1e-30).astype(np.float32)
+        rows, docs = np.nonzero(scores >= lowest[:, None])
+        ends = np.searchsorted(rows, np.arange(len(live) + 1))
+        word_ends = np.searchsorted(owner, np.arange(len(live) + 1))
+        for row in np.flatnonzero(np.diff(ends)).tolist():
+            some = docs[ends[row]:ends[row + 1]]
+            exact = block.exact(words[word_ends[row]:word_ends[row + 1]], some)
+            good = (exact > 0) & (exact >= best.least[first + live[row]])
+            if good.any():
+                best.add(first + int(live[row]), block.ids[some[good]], exact[good])
 
 
 def top_documents(docs: DataFrame, queries: DataFrame, k: int = 10, id_col: str = "doc_id",
-                  text_col: str = "text") -> DataFrame:
+                  text_col: str = "text", tasks: int = 16) -> DataFrame:
     """(query_id, rank, id, score): the k documents with the highest BM25 score for every query.
 
-    docs and queries have the id and text columns. Words are compared with A-Z
-    in lower case; a query's repeated words count once. Ties go to the smaller
-    id. Documents that share no word with a query are never results, so null
-    and empty texts neither find nor are found. Rows without an id are left
-    out; rows that repeat an id are results of their own.
+    docs and queries have the id and text columns; others do not matter. Words
+    are compared with A-Z in lower case; a query's repeated words count once.
+    Ties go to the smaller id. Documents that share no word with a query are
+    never results, so null and empty texts neither find nor are found. Rows
+    without an id are left out; rows that repeat an id are results of their
+    own, and queries that repeat one are searched as one. Texts are indexed whole.
+
+    tasks is how many tasks search at once; set it to the cluster's cores. Each
+    returns k documents for every query, and holds one block at a time.
     """
     def prepared(rows: DataFrame) -> DataFrame:
         return term_counts(rows.filter(F.col(id_col).isNotNull()).select(
             F.col(id_col).cast("bigint").alias("id"), F.col(text_col).cast("string").alias("text"))
         ).filter("length > 0")
 
-    indexed = staged(prepared(docs), "search-documents")
-    asked = staged(prepared(queries), "search-queries").select("id", F.explode("terms").alias("term"))
+    topic = F.expr("element_at(terms, cast(array_position(counts, array_max(counts)) as int))")
+    indexed = staged(prepared(docs).withColumn("topic", topic).sortWithinPartitions("topic").drop("topic"), "search-documents")
     total, mean = indexed.agg(F.count(F.lit(1)), F.coalesce(F.avg("length"), F.lit(1.0))).first()
+    asked = prepared(queries).select("id", F.explode("terms").alias("term"))
     frequency = indexed.select(F.explode("terms").alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("n"))
     rarity = F.log1p((F.lit(total) - F.col("n") + 0.5) / (F.col("n") + 0.5))
-    weighted = (asked.join(frequency, "term").groupBy("id")
-                .agg(F.collect_list(F.struct("term", rarity.alias("weight"))).alias("words")))
-    shards = total // SHARD_ROWS + 1
-    rows = indexed.select(F.pmod(F.xxhash64("id"), F.lit(shards)).alias("shard"), F.lit(0).alias("asks"),
-                          "id", "length", "terms", F.col("counts").cast("array<double>").alias("weights")).unionAll(
-        weighted.select(F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(shards - 1).cast("bigint"))),
-                        F.lit(1), "id", F.lit(0).cast("bigint"), "words.term", "words.weight"))
-
-    def searched(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        blocks: list[Block] = []
-        shard = None
-        for part in parts:
-            kinds = part.column("shard").to_numpy() * 2 + part.column("asks").to_numpy()
-            cuts = np.flatnonzero(np.diff(kinds)) + 1
-            for a, b in zip([0, *cuts.tolist()], [*cuts.tolist(), len(kinds)]):
-                if shard != kinds[a] // 2:
-                    shard, blocks = kinds[a] // 2, []
-                for start in range(a, b, BLOCK_ROWS if kinds[a] % 2 == 0 else 512):
-                    rows = part.slice(start, min(b - start, BLOCK_ROWS if kinds[a] % 2 == 0 else 512))
-                    ids, lists = rows.column("id").to_numpy(), rows.column("terms")
-                    sizes = np.diff(lists.offsets.to_numpy())
-                    terms = lists.flatten().to_numpy()
-                    weights = rows.column("weights").flatten().to_numpy()
-                    if kinds[a] % 2 == 0:
-                        lengths = np.repeat(rows.column("length").to_numpy(), sizes)
-                        weights = weights * (K1 + 1) / (weights + K1 * (1 - B + B * lengths / mean))
-                        blocks.append(Block(ids, sizes, terms, weights))
-                        continue
-                    best = _best(blocks, sizes, terms, weights, k)
-                    n = [len(found) for found, _ in best]
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.repeat(ids, n)), pa.array(np.concatenate([x for x, _ in best])),
-                         pa.array(np.concatenate([x for _, x in best]))], ["query_id", "id", "score"])
-
-    found = (rows.repartition(shards, "shard").sortWithinPartitions("shard", "asks", "id")
-             .mapInArrow(searched, "query_id bigint, id bigint, score double"))
+    weighted = staged(asked.join(frequency, "term").groupBy("id").agg(
+        F.collect_set(F.struct("term", rarity.alias("rarity"))).alias("words")).withColumn("dice", F.xxhash64("id")), "search-queries")
+    groups = (weighted.agg(F.sum(F.size("words"))).first()[0] or 0) // GROUP_WORDS + 1
+
+    def searched(group: int) -> DataFrame:
+        rows = weighted.filter(F.pmod("dice", F.lit(groups)) == group).select("id", "words.term", "words.rarity").toArrow().combine_chunks()
+        terms, rarities = (rows.column(name).combine_chunks() for name in ("term", "rarity"))
+        sent = docs.sparkSession.sparkContext.broadcast(Queries(
+            rows.column("id").to_numpy(), np.diff(terms.offsets.to_numpy()), terms.flatten().to_numpy(), rarities.flatten().to_numpy()))
+
+        def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            asked = sent.value
+            best = Best(len(asked.ids), k)
+            for part in parts:
+                for first in range(0, part.num_rows, BLOCK_ROWS):
+                    search_block(Block(part.slice(first, BLOCK_ROWS), asked, mean), asked, best)
+            for first in range(0, len(asked.ids), BLOCK_ROWS):
+                some = slice(first, first + BLOCK_ROWS)
+                n = [len(ids) for ids in best.ids[some]]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.repeat(asked.ids[some], n)), pa.array(np.concatenate(best.ids[some])),
+                     pa.array(np.concatenate(best.scores[some]))], ["query_id", "id", "score"])
+
+        return staged(indexed.coalesce(tasks).mapInArrow(batches, "query_id bigint, id bigint, score double"), "search-results")
+
+    found = searched(0)
+    for group in range(1, groups):
+        found = found.unionAll(searched(group))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
     return found.withColumn("rank", rank).filter(F.col("rank") <= k).select(
         "query_id", "rank", F.col("id").alias(id_col), "score")
