@@ -33,7 +33,9 @@ BLOCK_ROWS, QUERY_ROWS = 2_048, 512
 #: Query words that are sent to the tasks at once, about 12 bytes each.
 GROUP_WORDS = 5_000_000
 #: A word in more than this share of a block's documents gets a dense column.
-DENSE_SHARE = 0.03
+DENSE_SHARE = 0.04
+#: Up to so many documents of a block are scored one by one sooner than all at once.
+FEW_DOCUMENTS = 16
 #: Scores are rounded to this many places, so that equal documents tie.
 PLACES = 6
 #: Share of a score by which its single-precision form may be off, with room to spare.
@@ -117,7 +119,7 @@ class Block:
         """The exact scores of some documents for a query of these words."""
         asked = np.zeros(len(self.highest))
         asked[words] = 1
-        spans = [slice(self.doc_ends[d], self.doc_ends[d + 1]) for d in docs.tolist()]
+        spans = [slice(a, b) for a, b in zip(self.doc_ends[docs].tolist(), self.doc_ends[docs + 1].tolist())]
         return np.round([self.doc_weights[s] @ asked[self.doc_words[s]] for s in spans], PLACES)
 
 
@@ -157,16 +159,19 @@ def search_block(block: Block, queries: Queries, best: Best) -> None:
         owner, words, common = row_of[owner[kept]], words[kept], common[kept]
         scores = block.rare_scores(len(live), owner[~common], words[~common]).astype(np.float32)
         floor = least[live]
-        pivoted = common_bound[live] < floor
-        full = np.flatnonzero(~pivoted)
+        pivoted = np.flatnonzero(common_bound[live] < floor)
+        needed = floor[pivoted] * (1 - LOOSE) - LOOSE - common_bound[live][pivoted]
+        few = np.count_nonzero(scores[pivoted] >= needed[:, None].astype(np.float32), axis=1) <= FEW_DOCUMENTS
+        pivoted = pivoted[few]
+        full = np.setdiff1d(np.arange(len(live)), pivoted)
         scores[pivoted] += np.where(scores[pivoted] > 0, common_bound[live][pivoted, None], 0).astype(np.float32)
         if len(full):
             wanted = np.zeros((len(live), len(block.dense)), dtype=np.float32)
             wanted[owner[common], block.column[words[common]]] = 1
             scores[full] += wanted[full] @ block.dense
-        new = np.flatnonzero(best.least[first:last][live] == 0)
-        if len(new) and len(block.ids) > best.k:
-            floor[new] = np.partition(scores[new], -best.k, axis=1)[:, -best.k]
+        many = full[np.count_nonzero(scores[full] >= floor[full, None].astype(np.float32), axis=1) > best.k]
+        if len(many):
+            floor[many] = np.partition(scores[many], -best.k, axis=1)[:, -best.k]
         lowest = np.maximum(floor - LOOSE * (1 + np.abs(floor)), 1e-30).astype(np.float32)
         rows, docs = np.nonzero(scores >= lowest[:, None])
         ends = np.searchsorted(rows, np.arange(len(live) + 1))
