@@ -101,6 +101,7 @@ class Block:
         self.starts = np.searchsorted(words[order], np.arange(asked.sum() + 1))
         n = np.diff(self.starts)
         self.highest = np.maximum.reduceat(self.weights, self.starts[:-1]) if len(n) else np.zeros(0)
+        self.asked = np.zeros(len(n))
         common = np.flatnonzero(n > DENSE_SHARE * len(self.ids))
         self.column = np.full(len(n), -1)
         self.column[common] = np.arange(len(common))
@@ -117,10 +118,11 @@ class Block:
 
     def exact(self, words: np.ndarray, docs: np.ndarray) -> np.ndarray:
         """The exact scores of some documents for a query of these words."""
-        asked = np.zeros(len(self.highest))
-        asked[words] = 1
+        self.asked[words] = 1
         spans = [slice(a, b) for a, b in zip(self.doc_ends[docs].tolist(), self.doc_ends[docs + 1].tolist())]
-        return np.round([self.doc_weights[s] @ asked[self.doc_words[s]] for s in spans], PLACES)
+        scores = np.round([self.doc_weights[s] @ self.asked[self.doc_words[s]] for s in spans], PLACES)
+        self.asked[words] = 0
+        return scores
 
 
 class Best:
@@ -163,13 +165,14 @@ def search_block(block: Block, queries: Queries, best: Best) -> None:
         needed = floor[pivoted] * (1 - LOOSE) - LOOSE - common_bound[live][pivoted]
         few = np.count_nonzero(scores[pivoted] >= needed[:, None].astype(np.float32), axis=1) <= FEW_DOCUMENTS
         pivoted = pivoted[few]
-        full = np.setdiff1d(np.arange(len(live)), pivoted)
+        # Without a pivoted query the rows are a slice, which numpy need not copy.
+        full = np.setdiff1d(np.arange(len(live)), pivoted) if len(pivoted) else slice(None)
         scores[pivoted] += np.where(scores[pivoted] > 0, common_bound[live][pivoted, None], 0).astype(np.float32)
-        if len(full):
+        if len(pivoted) < len(live):
             wanted = np.zeros((len(live), len(block.dense)), dtype=np.float32)
             wanted[owner[common], block.column[words[common]]] = 1
             scores[full] += wanted[full] @ block.dense
-        many = full[np.count_nonzero(scores[full] >= floor[full, None].astype(np.float32), axis=1) > best.k]
+        many = np.arange(len(live))[full][np.count_nonzero(scores[full] >= floor[full, None].astype(np.float32), axis=1) > best.k]
         if len(many):
             floor[many] = np.partition(scores[many], -best.k, axis=1)[:, -best.k]
         lowest = np.maximum(floor - LOOSE * (1 + np.abs(floor)), 1e-30).astype(np.float32)
@@ -185,7 +188,7 @@ def search_block(block: Block, queries: Queries, best: Best) -> None:
 
 
 def top_documents(docs: DataFrame, queries: DataFrame, k: int = 10, id_col: str = "doc_id",
-                  text_col: str = "text", tasks: int = 16) -> DataFrame:
+                  text_col: str = "text", tasks: int = 12) -> DataFrame:
     """(query_id, rank, id, score): the k documents with the highest BM25 score for every query.
 
     docs and queries have the id and text columns; others do not matter. Words
