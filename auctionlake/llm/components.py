@@ -9,12 +9,16 @@ from auctionlake.llm.common import staged
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
-    """Links every larger neighbour of a node to the smallest node around it."""
+    """Links every larger neighbour of a node to the smallest node around it.
+
+    A node with many smaller neighbours gets the same link from each of them;
+    repeats go before the next shuffle, so that no task receives them all.
+    """
     both = edges.unionAll(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
     least = both.groupBy("a").agg(F.min("b").alias("low")).select(
         F.col("a"), F.least("a", "low").alias("low"))
     return (both.filter("b > a").join(least, "a")
-            .select(F.col("low").alias("a"), "b").filter("a <> b"))
+            .select(F.col("low").alias("a"), "b").filter("a <> b").distinct())
 
 
 def _small_star(edges: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from auctionlake.llm import (decontamination, licenses, line_runs, mixing, near_duplicates, quality, search,
                              sharding, tokens, warc)
-from auctionlake.llm.components import connected_components
+from auctionlake.llm.components import _large_star, connected_components
 from auctionlake.session import new_folder
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint, id string, size int"
@@ -72,6 +72,15 @@ def test_near_duplicates_are_the_components_of_all_similar_pairs(docs, texts, em
     assert near_duplicates.near_duplicates(empty).count() == 0
 
 
+def test_a_node_with_many_neighbours_is_linked_once(spark):
+    # Node 100 has smaller neighbours only, all of which node 0 links as well.
+    links = [(0, n) for n in range(1, 60)] + [(n, 100) for n in range(1, 60)]
+    found = sorted(map(tuple, _large_star(spark.createDataFrame(links, "a bigint, b bigint")).collect()))
+    assert found == sorted(set(found)) and found.count((0, 100)) == 1
+    whole = connected_components(spark.createDataFrame(links, "a bigint, b bigint")).collect()
+    assert sorted(map(tuple, whole)) == [(n, 0) for n in [*range(60), 100]]
+
+
 def test_components_of_a_long_chain(spark):
     links = [(i, i + 1) for i in range(60)] + [(100, 101), (101, 100), (7, 7), (None, 3)]
     found = connected_components(spark.createDataFrame(links, "a bigint, b bigint")).collect()
