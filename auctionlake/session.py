@@ -12,7 +12,7 @@ STORE_ROOT_CONF = "auctionlake.store.root"
 
 def build_session(master: str | None = None, app_name: str = "auctionlake",
                   shuffle_partitions: int | None = None) -> SparkSession:
-    """A session with the settings the operators assume: UTC wall time, AQE on."""
+    """A session with the settings the operators assume: UTC wall time, AQE on, stream state on disk."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
@@ -21,6 +21,8 @@ def build_session(master: str | None = None, app_name: str = "auctionlake",
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
+               .config("spark.sql.streaming.stateStore.providerClass",
+                       "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false"))
     if shuffle_partitions:

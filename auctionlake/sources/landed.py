@@ -121,7 +121,7 @@ def catalog_rejects(assessed: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- detail responses
 
-def _checked_responses(responses: DataFrame) -> DataFrame:
+def checked_responses(responses: DataFrame) -> DataFrame:
     """Every landed response, repeats included, with its reject reason and, when accepted, the document."""
     checked = with_reason(responses.withColumn("_v", _parsed()), "body", "_v",
                           DETAIL_RESPONSE_SPEC, "_dr", "failed_fetch")
@@ -135,7 +135,7 @@ def assess_detail_responses(responses: DataFrame) -> DataFrame:
     As for pages, repeats are dropped after decoding: attachments, undeclared
     item fields and the raw text never reach the shuffle.
     """
-    return _checked_responses(responses).dropDuplicates(RESPONSE_KEY)
+    return checked_responses(responses).dropDuplicates(RESPONSE_KEY)
 
 
 def assess_addresses(responses: DataFrame) -> DataFrame:
@@ -147,7 +147,7 @@ def assess_addresses(responses: DataFrame) -> DataFrame:
         d["namaLokasi"].alias("namaLokasi"),
         F.struct(F.when(first.isNotNull(), F.array(F.struct(first["alamat"].alias("alamat"))))
                  .alias("barangs")).alias("content")))
-    return _checked_responses(responses).select(
+    return checked_responses(responses).select(
         *RESPONSE_KEY, "requested_lot_id", "fetched_at", "reason", doc.alias("doc")).dropDuplicates(RESPONSE_KEY)
 
 
@@ -161,7 +161,7 @@ def detail_rejects(assessed: DataFrame) -> DataFrame:
 
 def decode_detail_responses(responses: DataFrame) -> DataFrame:
     """Landed detail responses -> one row per accepted lot document, flat columns; only those are shuffled."""
-    docs = accepted_documents(_checked_responses(responses))
+    docs = accepted_documents(checked_responses(responses))
     d = "doc."
     return docs.select(
         *RESPONSE_KEY, "requested_lot_id",
