@@ -4,16 +4,19 @@ Every task streams through blocks of documents and keeps, for each query, the
 k best so far. A block knows the highest score that each of its words can add:
 
 - a block whose words cannot lift a query above its k-th best is skipped;
-- if the common words alone cannot, the search pivots to the rare ones: only
-  documents that have some of them, and enough, are scored;
-- all others are scored at once, as a product of matrices, in single precision.
+- the search pivots on the rare words: their postings are added up first, and a
+  query for which no document has enough of them is done with the block;
+- the common words of all others are added at once, as a product of matrices, in
+  single precision.
 
 What may be among the k best is then scored exactly. Word and length
 statistics are global, so the results of all tasks merge into exact ones.
 
 Documents of the same language or topic stand together, as a task sorts them by
 their most frequent word; so most blocks have nothing to offer to most queries.
-Queries are sent to the tasks in groups of a fixed size.
+Queries are sent to the tasks in groups of a fixed size and searched in rows of
+similar ones. Which words count as common is decided for each of these rows and
+each block, by what the postings would cost.
 """
 
 from __future__ import annotations
@@ -34,8 +37,10 @@ BLOCK_ROWS, QUERY_ROWS = 2_048, 512
 GROUP_WORDS = 5_000_000
 #: A word in more than this share of a block's documents gets a dense column.
 DENSE_SHARE = 0.04
-#: Up to so many documents of a block are scored one by one sooner than all at once.
-FEW_DOCUMENTS = 16
+#: Such a word is looked up there if more than this share of all pairs of query and document have it in common.
+DENSE_MEETINGS = 0.004
+#: Rare words are added up for so many queries at once, so that temporaries stay in the cache.
+CACHED_ROWS = 16
 #: Scores are rounded to this many places, so that equal documents tie.
 PLACES = 6
 #: Share of a score by which its single-precision form may be off, with room to spare.
@@ -108,13 +113,26 @@ class Block:
         self.dense = np.zeros((len(common), len(self.ids)), dtype=np.float32)
         dense = self.column[words] >= 0
         self.dense[self.column[words[dense]], docs[dense]] = weights[dense]
+        #: The most that words with a column add to any document.
+        self.most_common = self.dense.sum(axis=0, dtype=np.float64).max(initial=0)
 
     def rare_scores(self, rows: int, owner: np.ndarray, words: np.ndarray) -> np.ndarray:
-        """(queries x documents): what the words without a column add; owner tells each word's query."""
-        n = self.starts[words + 1] - self.starts[words]
-        place = np.repeat(self.starts[words] - np.cumsum(n) + n, n) + np.arange(int(n.sum()))
-        cells = np.repeat(owner * len(self.ids), n) + self.docs[place]
-        return np.bincount(cells, self.weights[place], minlength=rows * len(self.ids)).reshape(rows, len(self.ids))
+        """(queries x documents): what some words add, by their postings; owner tells each word's query."""
+        scores = np.empty((rows, len(self.ids)), dtype=np.float32)
+        n = (self.starts[words + 1] - self.starts[words]).astype(np.int32)
+        before = np.concatenate([[0], np.cumsum(n)])
+        shift = self.starts[words] - before[:-1]
+        ends = np.searchsorted(owner, np.arange(rows + 1))
+        for first in range(0, rows, CACHED_ROWS):
+            last = min(first + CACHED_ROWS, rows)
+            some = slice(ends[first], ends[last])
+            place = np.repeat(shift[some], n[some])
+            place += np.arange(before[ends[first]], before[ends[last]])
+            cells = np.repeat((owner[some] - first) * len(self.ids), n[some])
+            cells += self.docs[place]
+            added = np.bincount(cells, self.weights[place], minlength=(last - first) * len(self.ids))
+            scores[first:last] = added.reshape(last - first, len(self.ids))
+        return scores
 
     def exact(self, words: np.ndarray, docs: np.ndarray) -> np.ndarray:
         """The exact scores of some documents for a query of these words."""
@@ -144,47 +162,49 @@ def search_block(block: Block, queries: Queries, best: Best) -> None:
     """Brings the best documents of all queries up to date with those of a block."""
     for first in range(0, len(queries.ids), QUERY_ROWS):
         last = min(first + QUERY_ROWS, len(queries.ids))
-        a, b = queries.ends[first], queries.ends[last]
-        words = block.word[queries.numbers[a:b]]
+        words = block.word[queries.numbers[queries.ends[first]:queries.ends[last]]]
         owner = np.repeat(np.arange(last - first), np.diff(queries.ends[first:last + 1]))
         owner, words = owner[words >= 0], words[words >= 0]
         least = best.least[first:last] - 10.0 ** -PLACES
-        common = block.column[words] >= 0
-        common_bound = np.bincount(owner[common], block.highest[words[common]], minlength=last - first)
-        bound = common_bound + np.bincount(owner[~common], block.highest[words[~common]], minlength=last - first)
+        bound = np.bincount(owner, block.highest[words], minlength=last - first)
         live = np.flatnonzero((bound > 0) & (bound >= least))
         if not len(live):
             continue
         row_of = np.full(last - first, -1)
         row_of[live] = np.arange(len(live))
         kept = row_of[owner] >= 0
-        owner, words, common = row_of[owner[kept]], words[kept], common[kept]
-        scores = block.rare_scores(len(live), owner[~common], words[~common]).astype(np.float32)
-        floor = least[live]
-        pivoted = np.flatnonzero(common_bound[live] < floor)
-        needed = floor[pivoted] * (1 - LOOSE) - LOOSE - common_bound[live][pivoted]
-        few = np.count_nonzero(scores[pivoted] >= needed[:, None].astype(np.float32), axis=1) <= FEW_DOCUMENTS
-        pivoted = pivoted[few]
-        # Without a pivoted query the rows are a slice, which numpy need not copy.
-        full = np.setdiff1d(np.arange(len(live)), pivoted) if len(pivoted) else slice(None)
-        scores[pivoted] += np.where(scores[pivoted] > 0, common_bound[live][pivoted, None], 0).astype(np.float32)
-        if len(pivoted) < len(live):
-            wanted = np.zeros((len(live), len(block.dense)), dtype=np.float32)
-            wanted[owner[common], block.column[words[common]]] = 1
-            scores[full] += wanted[full] @ block.dense
-        many = np.arange(len(live))[full][np.count_nonzero(scores[full] >= floor[full, None].astype(np.float32), axis=1) > best.k]
-        if len(many):
-            floor[many] = np.partition(scores[many], -best.k, axis=1)[:, -best.k]
-        lowest = np.maximum(floor - LOOSE * (1 + np.abs(floor)), 1e-30).astype(np.float32)
-        rows, docs = np.nonzero(scores >= lowest[:, None])
-        ends = np.searchsorted(rows, np.arange(len(live) + 1))
+        owner, words, floor = row_of[owner[kept]], words[kept], least[live]
+
+        meetings = np.bincount(words, minlength=len(block.column)) * np.diff(block.starts)
+        common = ((block.column >= 0) & (meetings > DENSE_MEETINGS * len(live) * len(block.ids)))[words]
+        scores = block.rare_scores(len(live), owner[~common], words[~common])
+        common_bound = np.minimum(np.bincount(owner[common], block.highest[words[common]], minlength=len(live)), block.most_common)
+        # Rows in which no document has enough of the rare words are done.
+        rows = np.flatnonzero(scores.max(axis=1) + common_bound >= floor * (1 - LOOSE) - LOOSE)
+        if not len(rows):
+            continue
+        used, column = np.unique(block.column[words[common]], return_inverse=True)
+        wanted = np.zeros((len(live), len(used)), dtype=np.float32)
+        wanted[owner[common], column] = 1
+        if len(rows) < len(live):
+            scores, wanted = scores[rows], wanted[rows]
+        scores += wanted @ block.dense[used]
+
+        floor = floor[rows]
+        highest = scores.max(axis=1)
+        promising = np.flatnonzero((highest > 0) & (highest >= floor - LOOSE * (1 + np.abs(floor))))
         word_ends = np.searchsorted(owner, np.arange(len(live) + 1))
-        for row in np.flatnonzero(np.diff(ends)).tolist():
-            some = docs[ends[row]:ends[row + 1]]
-            exact = block.exact(words[word_ends[row]:word_ends[row + 1]], some)
-            good = (exact > 0) & (exact >= best.least[first + live[row]])
+        for row in promising.tolist():
+            line, lowest = scores[row], floor[row]
+            some = np.flatnonzero(line >= max(lowest - LOOSE * (1 + abs(lowest)), 1e-30))
+            if len(some) > best.k:
+                lowest = max(lowest, np.partition(line[some], -best.k)[-best.k])
+                some = some[line[some] >= lowest - LOOSE * (1 + abs(lowest))]
+            at = rows[row]
+            exact = block.exact(words[word_ends[at]:word_ends[at + 1]], some)
+            good = (exact > 0) & (exact >= best.least[first + live[at]])
             if good.any():
-                best.add(first + int(live[row]), block.ids[some[good]], exact[good])
+                best.add(first + int(live[at]), block.ids[some[good]], exact[good])
 
 
 def top_documents(docs: DataFrame, queries: DataFrame, k: int = 10, id_col: str = "doc_id",
@@ -213,11 +233,13 @@ def top_documents(docs: DataFrame, queries: DataFrame, k: int = 10, id_col: str
     frequency = indexed.select(F.explode("terms").alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("n"))
     rarity = F.log1p((F.lit(total) - F.col("n") + 0.5) / (F.col("n") + 0.5))
     weighted = staged(asked.join(frequency, "term").groupBy("id").agg(
-        F.collect_set(F.struct("term", rarity.alias("rarity"))).alias("words")).withColumn("dice", F.xxhash64("id")), "search-queries")
+        F.collect_set(F.struct(rarity.alias("rarity"), "term")).alias("words")).withColumn("dice", F.xxhash64("id")), "search-queries")
     groups = (weighted.agg(F.sum(F.size("words"))).first()[0] or 0) // GROUP_WORDS + 1
 
     def searched(group: int) -> DataFrame:
-        rows = weighted.filter(F.pmod("dice", F.lit(groups)) == group).select("id", "words.term", "words.rarity").toArrow().combine_chunks()
+        # Queries of the same language and size stand together: by their most widespread word, then by size.
+        some = weighted.filter(F.pmod("dice", F.lit(groups)) == group).orderBy(F.array_min("words"), F.size("words"))
+        rows = some.select("id", "words.term", "words.rarity").toArrow().combine_chunks()
         terms, rarities = (rows.column(name).combine_chunks() for name in ("term", "rarity"))
         sent = docs.sparkSession.sparkContext.broadcast(Queries(
             rows.column("id").to_numpy(), np.diff(terms.offsets.to_numpy()), terms.flatten().to_numpy(), rarities.flatten().to_numpy()))

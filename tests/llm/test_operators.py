@@ -330,3 +330,26 @@ def test_search_finds_the_best_of_all_documents(docs, texts, empty):
         assert [round(-s, 4) for s, _ in scores] == pytest.approx([s for _, s in found[query]], abs=2e-4)
         assert [i for _, i in scores] == [i for i, _ in found[query]]
     assert search.top_documents(empty, docs).count() == 0
+
+
+def test_search_of_a_block_is_exact_for_common_and_rare_words():
+    """Texts are made up, in two languages that share no word."""
+    rng = np.random.default_rng(5)
+    n, k = 1_200, 5
+    bags = [np.unique(np.append(rng.integers(0, 300, 40), 0)) + 1_000 * (i % 2) for i in range(n)]
+    sizes = np.array([len(bag) for bag in bags])
+    terms = np.concatenate(bags)
+    rarity = np.log1p((n - np.bincount(terms) + 0.5) / (np.bincount(terms) + 0.5))
+    queries = search.Queries(np.arange(n), sizes, terms, rarity[terms])
+    ends = pa.array(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32))
+    lists = [pa.ListArray.from_arrays(ends, pa.array(values)) for values in (terms, np.ones(len(terms), np.int32))]
+    part = pa.RecordBatch.from_arrays([pa.array(np.arange(n)), pa.array(sizes), *lists], ["id", "length", "terms", "counts"])
+    best = search.Best(n, k)
+    for first in range(0, n, 500):
+        search.search_block(search.Block(part.slice(first, 500), queries, sizes.mean()), queries, best)
+    norm = search.K1 * (1 - search.B + search.B * sizes / sizes.mean())
+    held = np.zeros((n, len(rarity)))
+    held[np.repeat(np.arange(n), sizes), terms] = 1
+    scores = np.round(held @ (held * rarity * ((search.K1 + 1) / (1 + norm))[:, None]).T, 6)
+    for row in range(0, n, 7):
+        assert best.scores[row] == pytest.approx(np.sort(scores[row])[::-1][:k], abs=2e-6)
